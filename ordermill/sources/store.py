@@ -112,6 +112,18 @@ class TableStore:
         self.write_text_atomic(self.path(name, POINTER), version)
         return target
 
+    def versions(self, name: str) -> list[str]:
+        """Committed versions of a table, oldest first (by name)."""
+        p = self.path(name)
+        if not self.exists(p):
+            return []
+        out = []
+        for st in self._fs(p).listStatus(self._hpath(p)):
+            v = st.getPath().getName()
+            if st.isDirectory() and not v.startswith("_") and self.committed(self.path(name, v)):
+                out.append(str(v))
+        return sorted(out)
+
     def read(self, name: str) -> DataFrame:
         version = self.current_version(name)
         if version is None:
