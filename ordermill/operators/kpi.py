@@ -86,28 +86,27 @@ def yearly_growth(orders: DataFrame) -> DataFrame:
         F.count_distinct("o_date").alias("n_days"),
         F.count(F.lit(1)).alias("n_orders"),
     )
-    measures = agg.select(
-        "year", "revenue",
-        ratio("revenue", "n_days").alias("daily"),
-        ratio("revenue", "n_orders").alias("check"),
-    )
-    prev = measures.select(
+    cur = agg.select("year", "revenue", "n_days", "n_orders")
+    prev = agg.select(
         (F.col("year") + 1).alias("year"),
-        F.col("revenue").alias("p_revenue"), F.col("daily").alias("p_daily"), F.col("check").alias("p_check"),
+        F.col("revenue").alias("p_revenue"), F.col("n_days").alias("p_days"), F.col("n_orders").alias("p_orders"),
     )
-    j = measures.join(prev, "year", "left")
+    j = cur.join(prev, "year", "left")
 
-    def pct(cur: str, before: str):
-        return F.round((ratio(cur, before) - 1) * 100, 2).cast("decimal(10,2)")
+    def pct(r: str, n: str | None, pr: str, pn: str | None):
+        # (r/n) / (pr/pn) - 1 as one exact fraction: (r*pn - pr*n) / (pr*n).
+        num = F.col(r) * (F.col(pn) if pn else F.lit(1)) - F.col(pr) * (F.col(n) if n else F.lit(1))
+        den = F.col(pr) * (F.col(n) if n else F.lit(1))
+        return F.round(ratio(num * 100, den), 2).cast("decimal(10,2)")
 
     return j.select(
         F.col("year").cast("int"),
         F.col("revenue").cast(SUM_MONEY),
-        F.round("daily", 2).cast(SUM_MONEY).alias("daily_revenue"),
-        F.round("check", 2).cast(SUM_MONEY).alias("average_check"),
-        pct("revenue", "p_revenue").alias("revenue_pct"),
-        pct("daily", "p_daily").alias("daily_revenue_pct"),
-        pct("check", "p_check").alias("average_check_pct"),
+        F.round(ratio("revenue", "n_days"), 2).cast(SUM_MONEY).alias("daily_revenue"),
+        F.round(ratio("revenue", "n_orders"), 2).cast(SUM_MONEY).alias("average_check"),
+        pct("revenue", None, "p_revenue", None).alias("revenue_pct"),
+        pct("revenue", "n_days", "p_revenue", "p_days").alias("daily_revenue_pct"),
+        pct("revenue", "n_orders", "p_revenue", "p_orders").alias("average_check_pct"),
     )
 
 

@@ -230,3 +230,56 @@ def load_order_dump(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_order_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean six-year archive orders, one row per order (written and re-read)."""
     return clean_archive(spark, base_dir).clean
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw extracts registered as views under their names)
+# used by the tests to check the loads independently of Spark.
+# ---------------------------------------------------------------------------
+CLEAN_DUMP_SQL = r"""
+WITH s AS (
+  SELECT id_o, user_id, trim(price) AS tp, trim(o_date) AS td FROM order_dump
+  WHERE id_o IS NOT NULL AND user_id IS NOT NULL
+    AND coalesce(trim(price), '') <> '' AND coalesce(trim(o_date), '') <> ''
+    AND NOT starts_with(trim(price), '0,') AND trim(o_date) <> '00.00.0000'
+), t AS (
+  SELECT id_o, user_id,
+    CASE WHEN regexp_full_match(tp, '-?[0-9]+([.,][0-9]+)?')
+         THEN TRY_CAST(round(TRY_CAST(replace(tp, ',', '.') AS DECIMAL(38,18)), 2) AS DECIMAL(18,2)) END AS price,
+    CASE WHEN regexp_full_match(td, '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
+         THEN CAST(try_strptime(td, '%d.%m.%Y') AS DATE) END AS o_date
+  FROM s
+), v AS (
+  SELECT DISTINCT id_o, user_id, price, o_date FROM t WHERE price IS NOT NULL AND o_date IS NOT NULL
+), u AS (
+  SELECT * FROM v WHERE id_o IN (SELECT id_o FROM v GROUP BY id_o HAVING count(*) = 1)
+), b AS (SELECT * FROM u WHERE price >= 50)
+SELECT id_o, user_id, price, o_date FROM b
+WHERE id_o NOT IN (SELECT id_o FROM b ORDER BY price DESC, id_o LIMIT 1)
+"""
+
+CLEAN_ARCHIVE_SQL = r"""
+WITH t AS (
+  SELECT id_o, user_id, price AS raw_price, o_date AS raw_date,
+    CASE WHEN regexp_full_match(trim(o_date), '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
+         THEN CAST(try_strptime(trim(o_date), '%d.%m.%Y') AS DATE) END AS d
+  FROM order_archive
+), v AS (
+  SELECT DISTINCT id_o, user_id, CAST(round(CAST(raw_price AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS price,
+         d AS o_date
+  FROM t
+  WHERE id_o IS NOT NULL AND user_id IS NOT NULL AND raw_price IS NOT NULL
+    AND coalesce(trim(raw_date), '') <> '00.00.0000'
+    AND d BETWEEN DATE '2013-01-01' AND DATE '2018-12-31'
+), u AS (
+  SELECT * FROM v WHERE id_o IN (SELECT id_o FROM v GROUP BY id_o HAVING count(*) = 1)
+), f AS (
+  SELECT id_o, CAST(round(CAST(price AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS fp FROM (
+    SELECT id_o, price, row_number() OVER (PARTITION BY id_o ORDER BY fixed_at DESC, price DESC) AS rn
+    FROM price_fixes WHERE price IS NOT NULL
+  ) WHERE rn = 1
+), c AS (
+  SELECT u.id_o, u.user_id, coalesce(f.fp, u.price) AS price, u.o_date FROM u LEFT JOIN f USING (id_o)
+)
+SELECT id_o, user_id, price, o_date FROM c WHERE price BETWEEN 50 AND 1000000
+"""

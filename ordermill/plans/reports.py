@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import russian_day_label
+from ordermill.functions.exact_sql import half_up_ratio as _hr
 from ordermill.operators import cleaning, forecast, kpi, retention, segments
 from ordermill.operators.corrections import correction_log
 from ordermill.plans.analysis import build_analysis_orders
-from ordermill.plans.order_loads import clean_archive, clean_dump
+from ordermill.plans.order_loads import CLEAN_ARCHIVE_SQL, CLEAN_DUMP_SQL, clean_archive, clean_dump
 from ordermill.sources.store import TableStore
 from ordermill.sources.tables import read_table
 
@@ -440,3 +441,330 @@ def monthly_buyer_mix(spark: SparkSession, base_dir: str, start: str = "2016-01"
 
 def quarterly_new_share(spark: SparkSession, base_dir: str, start: str = "2016-01", months: int = 36) -> DataFrame:
     return forecast.quarterly_new_share(forecast.monthly_buyer_mix(_filled_archive(spark, base_dir), start, months))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw extracts registered as views under their names).
+# Each statement restates a job's result independently of the Spark code;
+# the tests compare the two.
+# ---------------------------------------------------------------------------
+
+_MONTHS_RU = "['январь','февраль','март','апрель','май','июнь','июль','август','сентябрь','октябрь','ноябрь','декабрь']"
+
+TYPED_DUMP_SQL = r"""
+SELECT id_o, user_id,
+  CASE WHEN regexp_full_match(trim(price), '-?[0-9]+([.,][0-9]+)?')
+       THEN TRY_CAST(round(TRY_CAST(replace(trim(price), ',', '.') AS DECIMAL(38,18)), 2) AS DECIMAL(18,2)) END AS price,
+  CASE WHEN regexp_full_match(trim(o_date), '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
+       THEN CAST(try_strptime(trim(o_date), '%d.%m.%Y') AS DATE) END AS o_date
+FROM order_dump
+"""
+
+ANALYSIS_ORDERS_SQL = f"""
+WITH clean AS ({CLEAN_DUMP_SQL}), b AS (SELECT * FROM clean WHERE price BETWEEN 100 AND 150000)
+SELECT * FROM b WHERE user_id NOT IN (SELECT user_id FROM b GROUP BY user_id HAVING count(*) > 2000)
+"""
+
+
+def _dump_sql(body: str) -> str:
+    return f"WITH clean AS ({CLEAN_DUMP_SQL}) {body}"
+
+
+def _archive_sql(body: str) -> str:
+    return f"WITH clean AS ({CLEAN_ARCHIVE_SQL}) {body}"
+
+
+def _analysis_sql(body: str) -> str:
+    return f"WITH clean AS ({ANALYSIS_ORDERS_SQL}) {body}"
+
+
+PARSE_ORDERS_SQL = TYPED_DUMP_SQL
+
+DROP_INVALID_ORDERS_SQL = """
+SELECT * FROM order_dump
+WHERE id_o IS NOT NULL AND user_id IS NOT NULL
+  AND coalesce(trim(price), '') <> '' AND coalesce(trim(o_date), '') <> ''
+  AND NOT starts_with(trim(price), '0,') AND trim(o_date) <> '00.00.0000'
+"""
+
+FILTER_PRICE_BAND_SQL = f"SELECT * FROM ({TYPED_DUMP_SQL}) WHERE price IS NULL OR price BETWEEN 100 AND 150000"
+
+FUTURE_DATED_ORDERS_SQL = f"SELECT DISTINCT * FROM ({TYPED_DUMP_SQL}) WHERE o_date >= DATE '2019-08-22'"
+
+DROP_TOP_ORDERS_SQL = f"""
+SELECT id_o, user_id, price, o_date FROM (
+  SELECT *, row_number() OVER (ORDER BY price DESC, id_o, o_date, user_id) AS rn
+  FROM ({TYPED_DUMP_SQL}) WHERE price IS NOT NULL
+) WHERE rn > 1
+"""
+
+LOAD_ORDER_DUMP_SQL = CLEAN_DUMP_SQL
+LOAD_ORDER_ARCHIVE_SQL = CLEAN_ARCHIVE_SQL
+BUILD_ANALYSIS_ORDERS_SQL = ANALYSIS_ORDERS_SQL
+
+ROW_COUNT_CHECK_SQL = _dump_sql("""
+SELECT (SELECT count(*) FROM order_dump) AS rows_before, (SELECT count(*) FROM clean) AS rows_after,
+       (SELECT count(*) FROM order_dump) - (SELECT count(*) FROM clean) AS removed,
+       (SELECT count(DISTINCT id_o) FROM order_dump) AS distinct_ids_before
+""")
+
+DROP_HEAVY_USERS_SQL = _dump_sql(
+    "SELECT * FROM clean WHERE user_id NOT IN (SELECT user_id FROM clean GROUP BY user_id HAVING count(*) > 2000)"
+)
+
+ORDER_TOTALS_SQL = _dump_sql(f"""
+SELECT count(*) AS n_orders, count(DISTINCT user_id) AS n_users,
+       {_hr('count(*)', 'count(DISTINCT user_id)', 2)} AS orders_per_user, sum(price) AS revenue
+FROM clean
+""")
+
+MONTHLY_REVENUE_SQL = _dump_sql(f"""
+SELECT year(o_date) AS year, month(o_date) AS month, count(*) AS n_orders,
+       CAST(round(sum(price), 0) AS BIGINT) AS revenue,
+       CAST({_hr('sum(price)', 'count(*)', 0, num_scale=2)} AS BIGINT) AS mean_check
+FROM clean GROUP BY 1, 2
+""")
+
+DAILY_REVENUE_BY_YEAR_SQL = _dump_sql(f"""
+SELECT year(o_date) AS year, count(DISTINCT o_date) AS n_days,
+       CAST({_hr('sum(price)', 'count(DISTINCT o_date)', 0, num_scale=2)} AS BIGINT) AS daily_revenue
+FROM clean GROUP BY 1
+""")
+
+AVERAGE_CHECK_BY_YEAR_SQL = _dump_sql(f"""
+SELECT year(o_date) AS year, count(DISTINCT id_o) AS n_orders,
+       CAST({_hr('sum(price)', 'count(DISTINCT id_o)', 0, num_scale=2)} AS BIGINT) AS average_check
+FROM clean GROUP BY 1
+""")
+
+ORDERS_PER_USER_SQL = _dump_sql("SELECT user_id, count(*) AS n_orders FROM clean GROUP BY 1")
+
+TOP_USERS_SQL = _dump_sql(
+    "SELECT 1 AS place, user_id, count(*) AS n_orders FROM clean GROUP BY user_id ORDER BY n_orders DESC, user_id LIMIT 1"
+)
+
+CHURNED_USERS_SQL = _dump_sql(f"""
+, f AS (SELECT user_id, max(CASE WHEN year(o_date) = 2016 THEN 1 ELSE 0 END) AS y,
+                        max(CASE WHEN year(o_date) = 2017 THEN 1 ELSE 0 END) AS y1 FROM clean GROUP BY 1),
+  a AS (SELECT sum(CASE WHEN y = 1 AND y1 = 0 THEN 1 ELSE 0 END) AS n_churned, count(*) AS n_users FROM f)
+SELECT 2016 AS year, n_churned, n_users, CAST({_hr('n_churned * 100', 'n_users', 0)} AS BIGINT) AS pct FROM a
+""".replace("\n, f AS", "SELECT * FROM (WITH f AS", 1) + ")")
+
+DAILY_ORDER_COUNTS_SQL = _dump_sql(f"""
+SELECT o_date, CAST(day(o_date) AS VARCHAR) || ', ' || list_extract({_MONTHS_RU}, month(o_date)) || ', '
+       || CAST(year(o_date) AS VARCHAR) || ' год' AS label, count(*) AS n_orders
+FROM clean GROUP BY o_date
+""")
+
+ORDER_DATE_LISTS_SQL = _dump_sql("""
+SELECT user_id, count(*) AS n_orders, string_agg(strftime(o_date, '%Y-%m-%d'), ', ' ORDER BY o_date) AS dates
+FROM clean GROUP BY user_id HAVING count(*) BETWEEN 2 AND 10
+""")
+
+_GAPS = """
+SELECT user_id, CAST(max(CASE WHEN rn = 2 THEN o_date END) - max(CASE WHEN rn = 1 THEN o_date END) AS INTEGER)
+       AS difference_of_days
+FROM (SELECT user_id, o_date, row_number() OVER (PARTITION BY user_id ORDER BY o_date) AS rn,
+             count(*) OVER (PARTITION BY user_id) AS n FROM clean)
+WHERE n BETWEEN 2 AND 49 GROUP BY user_id
+"""
+
+SECOND_ORDER_GAP_SQL = _dump_sql(_GAPS)
+
+SECOND_ORDER_GAP_STATS_SQL = _dump_sql(f"""
+SELECT count(*) AS n_users, min(difference_of_days) AS min_days, max(difference_of_days) AS max_days,
+       {_hr('sum(difference_of_days)', 'count(*)', 2)} AS mean_days
+FROM ({_GAPS})
+""")
+
+SECOND_PURCHASE_CURVE_SQL = _dump_sql(f"""
+SELECT gap_days, n_users, n_users / sum(n_users) OVER () AS share,
+       sum(n_users) OVER (ORDER BY gap_days) / sum(n_users) OVER () AS cum_share
+FROM (SELECT difference_of_days AS gap_days, count(*) AS n_users FROM ({_GAPS}) GROUP BY 1)
+""")
+
+PRICE_PROFILE_SQL = """
+SELECT min(price) AS min_price, max(price) AS max_price, count(*) FILTER (WHERE price IS NULL) AS n_null,
+       count(*) FILTER (WHERE price = 0) AS n_zero, count(*) FILTER (WHERE price < 0) AS n_negative,
+       count(*) FILTER (WHERE price > 0 AND price < 50) AS n_under_50,
+       count(*) FILTER (WHERE price > 1000000) AS n_over_1m
+FROM order_archive WHERE o_date IS NULL OR o_date <> '00.00.0000'
+"""
+
+PERIOD_COVERAGE_SQL = _archive_sql("""
+SELECT 'year' AS grain, date_trunc('year', o_date) AS period, count(*) AS n_orders FROM clean GROUP BY 2
+UNION ALL SELECT 'month', date_trunc('month', o_date), count(*) FROM clean GROUP BY 2
+UNION ALL SELECT 'day', o_date, count(*) FROM clean GROUP BY 2
+""")
+
+MISSING_DAYS_SQL = _archive_sql("""
+SELECT CAST(d AS DATE) AS o_date FROM range(DATE '2013-01-01', DATE '2019-01-01', INTERVAL 1 DAY) t(d)
+WHERE CAST(d AS DATE) NOT IN (SELECT o_date FROM clean)
+""")
+
+SAMPLE_PER_PERIOD_SQL = _archive_sql("""
+, r AS (SELECT *, strftime(o_date, '%Y-%m') AS m, CAST(day(o_date) AS VARCHAR) AS dm,
+               strftime(o_date, '%Y-%m-%d') AS d FROM clean)
+SELECT 'month' AS grain, m AS period, arg_min(id_o, (o_date, id_o)) AS id_o, arg_min(user_id, (o_date, id_o)) AS user_id,
+       arg_min(price, (o_date, id_o)) AS price, min(o_date) AS o_date FROM r GROUP BY m
+UNION ALL SELECT 'day_of_month', dm, arg_min(id_o, (o_date, id_o)), arg_min(user_id, (o_date, id_o)),
+       arg_min(price, (o_date, id_o)), min(o_date) FROM r GROUP BY dm
+UNION ALL SELECT 'date', d, arg_min(id_o, (o_date, id_o)), arg_min(user_id, (o_date, id_o)),
+       arg_min(price, (o_date, id_o)), min(o_date) FROM r GROUP BY d
+""".replace("\n, r AS", "SELECT * FROM (WITH r AS", 1) + ")")
+
+USER_HISTORY_SQL = _archive_sql("SELECT id_o, price, o_date FROM clean WHERE user_id = 2987")
+
+MONTHLY_VS_ANNUAL_SQL = _archive_sql(f"""
+SELECT year, month, revenue,
+       {_hr('sum(revenue) OVER (PARTITION BY year)', 'count(*) OVER (PARTITION BY year)', 2, num_scale=2)}
+       AS year_mean_month
+FROM (SELECT year(o_date) AS year, month(o_date) AS month, sum(price) AS revenue FROM clean GROUP BY 1, 2)
+""")
+
+YEARLY_GROWTH_SQL = _archive_sql(f"""
+SELECT c.year, c.r AS revenue,
+       {_hr('c.r', 'c.d', 2, num_scale=2)} AS daily_revenue,
+       {_hr('c.r', 'c.n', 2, num_scale=2)} AS average_check,
+       {_hr('(c.r - p.r) * 100', 'p.r', 2, num_scale=2, den_scale=2)} AS revenue_pct,
+       {_hr('(c.r * p.d - p.r * c.d) * 100', 'p.r * c.d', 2, num_scale=2, den_scale=2)} AS daily_revenue_pct,
+       {_hr('(c.r * p.n - p.r * c.n) * 100', 'p.r * c.n', 2, num_scale=2, den_scale=2)} AS average_check_pct
+FROM (SELECT year(o_date) AS year, sum(price) AS r, count(DISTINCT o_date) AS d, count(*) AS n FROM clean GROUP BY 1) c
+LEFT JOIN (SELECT year(o_date) AS year, sum(price) AS r, count(DISTINCT o_date) AS d, count(*) AS n
+           FROM clean GROUP BY 1) p ON p.year = c.year - 1
+""")
+
+SEASONALITY_INDEX_SQL = _archive_sql("""
+SELECT month, avg(CAST(rev AS DOUBLE) * 12 / CAST(sum(rev) OVER (PARTITION BY year) AS DOUBLE)) AS coefficient
+FROM (
+  SELECT y.year, m.month, coalesce(s.rev, 0) AS rev
+  FROM range(2013, 2018) y(year) CROSS JOIN range(1, 13) m(month)
+  LEFT JOIN (SELECT year(o_date) AS year, month(o_date) AS month, sum(price) AS rev FROM clean GROUP BY 1, 2) s
+    ON s.year = y.year AND s.month = m.month
+) GROUP BY month
+""".replace("avg(CAST(rev AS DOUBLE) * 12 / CAST(sum(rev) OVER (PARTITION BY year) AS DOUBLE)) AS coefficient\nFROM (",
+            "avg(r) AS coefficient FROM (SELECT month, CAST(rev AS DOUBLE) * 12 / CAST(sum(rev) OVER (PARTITION BY year) AS DOUBLE) AS r FROM (", 1)
+  .replace(") GROUP BY month", ")) GROUP BY month", 1))
+
+RETURNING_ORDERS_SQL = _analysis_sql("""
+SELECT * FROM clean WHERE o_date BETWEEN DATE '2017-05-01' AND DATE '2017-05-31'
+  AND user_id IN (SELECT user_id FROM clean WHERE o_date < DATE '2017-05-01')
+""")
+
+_NEW_SHARE = f"""
+SELECT month, new_orders, new_revenue, old_orders, old_revenue,
+       CAST({_hr('new_revenue * 100', 'new_revenue + old_revenue', 0, num_scale=2, den_scale=2)} AS INTEGER) AS new_share_pct
+FROM (
+  SELECT date_trunc('month', o.o_date) AS month,
+         count(*) FILTER (WHERE date_trunc('month', o.o_date) = f.fm) AS new_orders,
+         coalesce(sum(o.price) FILTER (WHERE date_trunc('month', o.o_date) = f.fm), 0) AS new_revenue,
+         count(*) FILTER (WHERE date_trunc('month', o.o_date) <> f.fm) AS old_orders,
+         coalesce(sum(o.price) FILTER (WHERE date_trunc('month', o.o_date) <> f.fm), 0) AS old_revenue
+  FROM clean o JOIN (SELECT user_id, date_trunc('month', min(o_date)) AS fm FROM clean GROUP BY 1) f USING (user_id)
+  GROUP BY 1
+)
+"""
+
+NEW_BUYER_SHARE_SQL = _analysis_sql(_NEW_SHARE)
+
+CUSTOMER_PROFILE_SQL = _analysis_sql("""
+SELECT user_id, count(*) AS n_orders, sum(price) AS revenue, min(o_date) AS first_date, max(o_date) AS last_date,
+       CAST(DATE '2017-12-31' - max(o_date) AS INTEGER) AS recency_days
+FROM clean GROUP BY 1
+""")
+
+COHORT_REVENUE_SQL = _analysis_sql("""
+SELECT strftime(f.fm, '%Y%m') AS cohort, strftime(o.o_date, '%Y%m') AS order_month, count(*) AS n_orders,
+       sum(o.price) AS revenue
+FROM clean o JOIN (SELECT user_id, min(o_date) AS fm FROM clean GROUP BY 1) f USING (user_id)
+GROUP BY 1, 2
+""")
+
+COHORT_ACTIVE_USERS_SQL = _analysis_sql("""
+, f AS (SELECT user_id, strftime(min(o_date), '%Y%m') AS cohort FROM clean GROUP BY 1),
+  s AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY 1),
+  a AS (SELECT f.cohort, strftime(o.o_date, '%Y%m') AS order_month, count(DISTINCT o.user_id) AS users
+        FROM clean o JOIN f USING (user_id) GROUP BY 1, 2)
+SELECT a.cohort, a.order_month, a.users, s.cohort_size, a.users / s.cohort_size AS retention
+FROM a JOIN s USING (cohort)
+""".replace("\n, f AS", "SELECT * FROM (WITH f AS", 1) + ")")
+
+_RFM = """
+SELECT user_id, days, n_orders, spend, code,
+       CASE WHEN code IN ('333', '233', '323') THEN 'VIP' WHEN code LIKE '1%' THEN 'LOST' ELSE 'REGULAR' END AS status
+FROM (
+  SELECT user_id, CAST(DATE '2017-12-31' - max(o_date) AS INTEGER) AS days, count(*) AS n_orders, sum(price) AS spend,
+    (CASE WHEN DATE '2017-12-31' - max(o_date) BETWEEN 0 AND 45 THEN '3'
+          WHEN DATE '2017-12-31' - max(o_date) BETWEEN 46 AND 90 THEN '2' ELSE '1' END) ||
+    (CASE WHEN count(*) >= 5 THEN '3' WHEN count(*) >= 2 THEN '2' ELSE '1' END) ||
+    (CASE WHEN sum(price) > 20000 THEN '3' WHEN sum(price) >= 10000 THEN '2' ELSE '1' END) AS code
+  FROM clean GROUP BY user_id
+)
+"""
+
+RFM_SCORES_SQL = _analysis_sql(_RFM)
+
+RFM_REPORT_SQL = _analysis_sql(f"""
+, c AS (SELECT status, code, count(*) AS users, sum(spend) AS spend FROM ({_RFM}) GROUP BY 1, 2),
+  r AS (SELECT status, code, users,
+               {_hr('users * 100', '(SELECT sum(users) FROM c)', 2)} AS user_pct,
+               CAST(round(spend, 0) AS BIGINT) AS revenue,
+               {_hr('spend * 100', '(SELECT round(sum(spend), 0) FROM c)', 3, num_scale=2)} AS revenue_pct
+        FROM c)
+SELECT *, sum(user_pct) OVER (PARTITION BY status) AS status_user_pct,
+          sum(revenue_pct) OVER (PARTITION BY status) AS status_revenue_pct FROM r
+""".replace("\n, c AS", "SELECT * FROM (WITH c AS", 1) + ")")
+
+RFM_RECONCILIATION_SQL = _analysis_sql(f"""
+SELECT b.u AS base_users, s.u AS segment_users, b.r AS base_revenue, s.r AS segment_revenue,
+       b.u = s.u AS users_match, b.r = s.r AS revenue_match
+FROM (SELECT count(DISTINCT user_id) AS u, sum(price) AS r FROM clean) b,
+     (SELECT count(*) AS u, sum(spend) AS r FROM ({_RFM})) s
+""")
+
+_SNAP_LIST = "('2016-12-31'), ('2017-01-31'), ('2017-02-28'), ('2017-03-31'), ('2017-04-30'), ('2017-05-31')"
+
+_LIFECYCLE = f"""
+SELECT as_of, user_id,
+  CASE WHEN n = 1 AND days <= 90 THEN 'new'
+       WHEN n = 1 THEN 'lost'
+       WHEN p <= 50000 AND days >= 121 THEN 'lost'
+       WHEN p <= 50000 THEN 'regular'
+       WHEN cadence <= 60 THEN 'supervip' ELSE 'vip' END AS category
+FROM (
+  SELECT s.as_of, o.user_id, count(*) AS n, s.as_of - max(o.o_date) AS days,
+         arg_min(o.price, (o.o_date, o.id_o)) AS p,
+         round(CAST(s.as_of - min(o.o_date) AS DECIMAL(18,6)) / count(*) - 1) AS cadence_f,
+         {_hr('(s.as_of - min(o.o_date)) - count(*)', 'count(*)', 0)} AS cadence
+  FROM (SELECT CAST(d AS DATE) AS as_of FROM (VALUES {_SNAP_LIST}) v(d)) s JOIN clean o ON o.o_date <= s.as_of
+  GROUP BY s.as_of, o.user_id
+)
+"""
+
+LIFECYCLE_SEGMENTS_SQL = _analysis_sql(_LIFECYCLE)
+
+LIFECYCLE_COUNTS_SQL = _analysis_sql(f"""
+SELECT s.as_of, c.category, count(l.user_id) AS users
+FROM (SELECT CAST(d AS DATE) AS as_of FROM (VALUES {_SNAP_LIST}) v(d)) s
+CROSS JOIN (VALUES ('new'), ('regular'), ('lost'), ('vip'), ('supervip')) c(category)
+LEFT JOIN ({_LIFECYCLE}) l ON l.as_of = s.as_of AND l.category = c.category
+GROUP BY 1, 2
+""")
+
+PERIOD_REVENUE_SQL = _analysis_sql("""
+SELECT DATE '2017-05-01' AS range_start, DATE '2017-05-31' AS range_end, coalesce(sum(price), 0) AS revenue
+FROM clean WHERE o_date BETWEEN DATE '2017-05-01' AND DATE '2017-05-31'
+""")
+
+FREQUENT_BUYER_REVENUE_SQL = _analysis_sql("""
+SELECT DATE '2017-04-01' AS month, count(*) AS n_users, coalesce(sum(s), 0) AS revenue FROM (
+  SELECT user_id, sum(price) AS s FROM clean WHERE date_trunc('month', o_date) = DATE '2017-04-01'
+  GROUP BY 1 HAVING count(*) >= 3)
+""")
+
+ACTIVE_LIGHT_BUYERS_SQL = _analysis_sql(f"""
+SELECT user_id, CAST(n AS INTEGER) AS n_orders, {_hr('s', 'n', 3, num_scale=2)} AS price, l AS o_date FROM (
+  SELECT user_id, count(*) AS n, sum(price) AS s, min(o_date) AS f, max(o_date) AS l FROM clean
+  WHERE o_date BETWEEN DATE '2016-04-01' AND DATE '2017-04-30' GROUP BY 1
+) WHERE (n = 1 AND f >= DATE '2016-11-01') OR (n = 2 AND f >= DATE '2016-10-01' AND l - f < 60)
+""")
