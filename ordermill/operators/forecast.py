@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_start
 from ordermill.functions.money import MONEY, SUM_MONEY, ratio
-from ordermill.operators.retention import new_buyer_share, user_months
+from ordermill.operators.retention import user_months
 
 
 def _d(s: str) -> Column:
@@ -52,10 +52,21 @@ def light_buyers_for_targets(orders: DataFrame, targets: list[str], window_month
     after target minus ``pair_months`` months and under ``pair_gap_days``
     apart. Returns ``target, user_id, n_orders, price (mean), o_date (last)``.
     """
+    return _light_from_user_months(_user_month_facts(orders), targets, window_months, single_months,
+                                   pair_months, pair_gap_days)
+
+
+def _user_month_facts(orders: DataFrame) -> DataFrame:
+    """One row per (user, month): orders, revenue, first and last date, and the user's first month."""
     um = orders.groupBy("user_id", month_start("o_date").alias("month")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("price").alias("s"),
         F.min("o_date").alias("first"), F.max("o_date").alias("last"),
     )
+    return um.withColumn("first_month", F.min("month").over(Window.partitionBy("user_id")))
+
+
+def _light_from_user_months(um: DataFrame, targets: list[str], window_months: int = 13, single_months: int = 6,
+                            pair_months: int = 7, pair_gap_days: int = 60) -> DataFrame:
     tg = _targets(targets)
     in_window = F.filter(tg, lambda t: (F.col("month") >= F.add_months(t, -window_months)) & (F.col("month") < t))
     per_target = um.select("*", F.explode(in_window).alias("target"))
@@ -120,24 +131,22 @@ def forecast_months(orders: DataFrame, targets: list[str], days: int = 30, min_o
     tlist = sorted({_month(t) for t in targets})
     tg = spark.createDataFrame([(t,) for t in tlist], "t string").select(F.col("t").cast("date").alias("target"))
 
-    light = light_buyers_for_targets(orders, tlist)
+    um = _user_month_facts(orders)
+    light = _light_from_user_months(um, tlist)
     light_daily_sums = (
         light.where(month_start("o_date") == F.add_months("target", -1))
         .groupBy("target", "o_date").agg(F.sum("price").alias("s"))
         .groupBy("target").agg(F.sum("s").alias("s"), F.count(F.lit(1)).alias("n_days"))
         .select("target", F.round(ratio("s", "n_days"), 2).alias("light_daily"))
     )
-    months_needed = F.array(*[_d(t) for t in tlist] + [F.add_months(_d(t), -1) for t in tlist])
-    monthly_users = (
-        orders.select("user_id", "price", month_start("o_date").alias("month"))
-        .where(F.array_contains(months_needed, F.col("month")))
-        .groupBy("month", "user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("s"))
-    )
-    per_month = monthly_users.groupBy("month").agg(
+    per_month = um.groupBy("month").agg(
         F.sum("s").alias("revenue"),
         F.sum(F.when(F.col("n") >= min_orders, F.col("s"))).alias("frequent"),
+        F.sum(F.when(F.col("month") == F.col("first_month"), F.col("s")).otherwise(0)).alias("new_revenue"),
+    )
+    shares = per_month.select(
+        "month", F.round(ratio(F.col("new_revenue") * 100, "revenue"), 0).cast("int").alias("new_share_pct")
     )
-    shares = new_buyer_share(orders).select("month", "new_share_pct")
     s13 = shares.select(F.add_months("month", 13).alias("target"), F.col("new_share_pct").alias("p13"))
     s12 = shares.select(F.add_months("month", 12).alias("target"), F.col("new_share_pct").alias("p12"))
     prev = per_month.select(F.add_months("month", 1).alias("target"), F.col("frequent"))

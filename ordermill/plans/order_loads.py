@@ -86,17 +86,39 @@ def _quarantine_rows(df: DataFrame, rule: str | None = None) -> DataFrame:
     )
 
 
-def _step_counts(spark: SparkSession, rows: list[tuple[int, str, DataFrame]]) -> DataFrame:
-    """One row per step with the rows left after it, from small aggregates."""
-    frames = [
-        df.agg(F.coalesce(F.sum("n_copies"), F.lit(0)).cast("bigint").alias("rows_after"))
-        .select(F.lit(i).alias("step"), F.lit(name).alias("step_name"), "rows_after")
-        for i, name, df in rows
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+MISSING_FIELD_RULES = ["null_id_o", "null_user_id", "blank_price", "blank_o_date", "sub_unit_price", "zero_date"]
+
+
+def _publish_outputs(spark: SparkSession, store: TableStore, prefix: str, fingerprint: str,
+                     staged: DataFrame, resolved: DataFrame, steps: list[tuple[str, object]],
+                     stop_after: str | None) -> LoadResult:
+    """Write clean rows, quarantine and step counts from the two committed stages.
+
+    ``resolved`` holds one row per distinct typed row with its ``outcome``
+    (``kept`` or the rule that removed it). All three outputs are filters or
+    single aggregates over written tables, so no stage is computed twice.
+    """
+    clean_path = store.publish(resolved.where(F.col("outcome") == "kept").select(*ORDER_COLUMNS),
+                               f"{prefix}_clean", fingerprint)
+    if stop_after == f"{prefix}_clean":
+        raise StopRequested(f"{prefix}_clean")
+    quarantine = _quarantine_rows(staged.where(F.col("reject_rule").isNotNull())).unionByName(
+        _quarantine_rows(resolved.where(F.col("outcome") != "kept").withColumnRenamed("outcome", "reject_rule"))
+    )
+    q_path = store.publish(quarantine, f"{prefix}_quarantine", fingerprint)
+    if stop_after == f"{prefix}_quarantine":
+        raise StopRequested(f"{prefix}_quarantine")
+    staged_counts = staged.agg(*[F.sum(F.when(cond, F.col("n_copies")).otherwise(0)).alias(name)
+                                 for name, cond in steps if not name.startswith("~")])
+    resolved_counts = resolved.agg(*[F.count_if(cond).alias(name[1:]) for name, cond in steps if name.startswith("~")])
+    names = [n.lstrip("~") for n, _ in steps]
+    wide = staged_counts.crossJoin(resolved_counts)
+    stack = "stack({n}, {body}) as (step, step_name, rows_after)".format(
+        n=len(names), body=", ".join(f"{i}, '{n}', cast({n} as bigint)" for i, n in enumerate(names))
+    )
+    c_path = store.publish(wide.selectExpr(stack), f"{prefix}_step_counts", fingerprint)
+    return LoadResult(spark.read.parquet(clean_path), spark.read.parquet(q_path), spark.read.parquet(c_path),
+                      clean_path)
 
 
 def load_order_dump_job(spark: SparkSession, raw: DataFrame, store: TableStore, fingerprint: str,
@@ -117,38 +139,30 @@ def load_order_dump_job(spark: SparkSession, raw: DataFrame, store: TableStore,
     )
     valid = staged.where(F.col("reject_rule").isNull())
     resolved = resolve_repeats(valid.select(*ORDER_COLUMNS, "n_copies"), "id_o", ORDER_COLUMNS)
-    unique = resolved.where(~F.col("conflict"))
-    in_band = unique.where(F.col("price") >= F.lit(min_price))
-    dearest = in_band.orderBy(F.col("price").desc(), F.col("id_o")).limit(drop_dearest).select("id_o")
-    clean_rows = in_band.join(F.broadcast(dearest), "id_o", "left_anti")
-    clean = clean_rows.select(*ORDER_COLUMNS)
-
-    clean_path = store.publish(clean, "order_dump_clean", fingerprint)
-    if stop_after == "order_dump_clean":
-        raise StopRequested("order_dump_clean")
-    clean_df = spark.read.parquet(clean_path)
-
-    raw_quarantine = staged.where(F.col("reject_rule").isNotNull())
-    quarantine = (
-        _quarantine_rows(raw_quarantine)
-        .unionByName(_quarantine_rows(resolved.where(F.col("conflict")), "conflicting_id"))
-        .unionByName(_quarantine_rows(unique.where(F.col("price") < F.lit(min_price)), "price_below_min"))
-        .unionByName(_quarantine_rows(in_band.join(F.broadcast(dearest), "id_o", "left_semi"), "dearest_order"))
+    in_band = ~F.col("conflict") & (F.col("price") >= F.lit(min_price))
+    dearest = (
+        resolved.where(in_band).orderBy(F.col("price").desc(), F.col("id_o")).limit(drop_dearest)
+        .select("id_o", F.lit(True).alias("_dearest"))
+    )
+    outcome = (
+        F.when(F.col("conflict"), "conflicting_id")
+        .when(F.col("price") < F.lit(min_price), "price_below_min")
+        .when(F.col("_dearest"), "dearest_order")
+        .otherwise("kept")
     )
-    q_path = store.publish(quarantine, "order_dump_quarantine", fingerprint)
-    counts = _step_counts(spark, [
-        (0, "raw_rows", staged),
-        (1, "fields_present", staged.where(~F.col("reject_rule").isin("null_id_o", "null_user_id", "blank_price",
-                                                                      "blank_o_date", "sub_unit_price", "zero_date")
-                                           | F.col("reject_rule").isNull())),
-        (2, "typed", valid),
-        (3, "distinct_rows", resolved.withColumn("n_copies", F.lit(1))),
-        (4, "unique_ids", unique.withColumn("n_copies", F.lit(1))),
-        (5, "price_band", in_band.withColumn("n_copies", F.lit(1))),
-        (6, "without_dearest", clean_df.withColumn("n_copies", F.lit(1))),
-    ])
-    c_path = store.publish(counts, "order_dump_step_counts", fingerprint)
-    return LoadResult(clean_df, spark.read.parquet(q_path), spark.read.parquet(c_path), clean_path)
+    marked = resolved.join(F.broadcast(dearest), "id_o", "left").withColumn("outcome", outcome).drop("_dearest")
+    resolved_t = _stage(store, marked, "order_dump_resolved", fingerprint, stop_after)
+    rule = F.col("reject_rule")
+    steps = [
+        ("raw_rows", F.lit(True)),
+        ("fields_present", rule.isNull() | ~rule.isin(*MISSING_FIELD_RULES)),
+        ("typed", rule.isNull()),
+        ("~distinct_rows", F.lit(True)),
+        ("~unique_ids", ~F.col("conflict")),
+        ("~price_band", F.col("outcome").isin("kept", "dearest_order")),
+        ("~without_dearest", F.col("outcome") == "kept"),
+    ]
+    return _publish_outputs(spark, store, "order_dump", fingerprint, staged, resolved_t, steps, stop_after)
 
 
 def load_order_archive_job(spark: SparkSession, raw: DataFrame, fixes: DataFrame, store: TableStore,
@@ -170,34 +184,25 @@ def load_order_archive_job(spark: SparkSession, raw: DataFrame, fixes: DataFrame
     )
     valid = staged.where(F.col("reject_rule").isNull())
     resolved = resolve_repeats(valid.select(*ORDER_COLUMNS, "n_copies"), "id_o", ORDER_COLUMNS)
-    unique = resolved.where(~F.col("conflict"))
     fixed = (
-        unique.join(resolve_price_fixes(fixes).select("id_o", F.col("price").alias("_fix")), "id_o", "left")
-        .withColumn("price", F.coalesce(F.col("_fix"), F.col("price")))
+        resolved.join(resolve_price_fixes(fixes).select("id_o", F.col("price").alias("_fix")), "id_o", "left")
+        .withColumn("price", F.when(~F.col("conflict"), F.coalesce(F.col("_fix"), F.col("price")))
+                    .otherwise(F.col("price")))
         .drop("_fix")
     )
-    in_band = fixed.where(F.col("price").between(F.lit(lo), F.lit(hi)))
-    clean_path = store.publish(in_band.select(*ORDER_COLUMNS), "order_archive_clean", fingerprint)
-    if stop_after == "order_archive_clean":
-        raise StopRequested("order_archive_clean")
-    clean_df = spark.read.parquet(clean_path)
-
-    quarantine = (
-        _quarantine_rows(staged.where(F.col("reject_rule").isNotNull()).withColumn("raw_price", F.col("raw_price").cast("string")))
-        .unionByName(_quarantine_rows(resolved.where(F.col("conflict")), "conflicting_id"))
-        .unionByName(_quarantine_rows(fixed.where(~F.col("price").between(F.lit(lo), F.lit(hi))), "price_out_of_band"))
+    outcome = (
+        F.when(F.col("conflict"), "conflicting_id")
+        .when(~F.col("price").between(F.lit(lo), F.lit(hi)), "price_out_of_band")
+        .otherwise("kept")
     )
-    q_path = store.publish(quarantine, "order_archive_quarantine", fingerprint)
-    if stop_after == "order_archive_quarantine":
-        raise StopRequested("order_archive_quarantine")
-    counts = _step_counts(spark, [
-        (0, "raw_rows", staged),
-        (1, "valid_rows", valid),
-        (2, "unique_ids", unique.withColumn("n_copies", F.lit(1))),
-        (3, "price_band", clean_df.withColumn("n_copies", F.lit(1))),
-    ])
-    c_path = store.publish(counts, "order_archive_step_counts", fingerprint)
-    return LoadResult(clean_df, spark.read.parquet(q_path), spark.read.parquet(c_path), clean_path)
+    resolved_t = _stage(store, fixed.withColumn("outcome", outcome), "order_archive_resolved", fingerprint, stop_after)
+    steps = [
+        ("raw_rows", F.lit(True)),
+        ("valid_rows", F.col("reject_rule").isNull()),
+        ("~unique_ids", ~F.col("conflict")),
+        ("~price_band", F.col("outcome") == "kept"),
+    ]
+    return _publish_outputs(spark, store, "order_archive", fingerprint, staged, resolved_t, steps, stop_after)
 
 
 # ---------------------------------------------------------------------------
@@ -206,7 +211,7 @@ def load_order_archive_job(spark: SparkSession, raw: DataFrame, fixes: DataFrame
 # ---------------------------------------------------------------------------
 def clean_dump(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> LoadResult:
     store = store or TableStore(spark)
-    params = {"job": "order_dump", "min_price": 50, "drop_dearest": 1, "v": 1}
+    params = {"job": "order_dump", "min_price": 50, "drop_dearest": 1, "v": 2}
     fp = input_fingerprint(spark, [table_path(base_dir, "order_dump")], params)
     return load_order_dump_job(spark, read_table(spark, base_dir, "order_dump"), store, fp)
 
@@ -214,7 +219,7 @@ def clean_dump(spark: SparkSession, base_dir: str, store: TableStore | None = No
 def clean_archive(spark: SparkSession, base_dir: str, store: TableStore | None = None,
                   stop_after: str | None = None) -> LoadResult:
     store = store or TableStore(spark)
-    params = {"job": "order_archive", "lo": 50, "hi": 1_000_000, "v": 1}
+    params = {"job": "order_archive", "lo": 50, "hi": 1_000_000, "v": 2}
     fp = input_fingerprint(spark, [table_path(base_dir, "order_archive"), table_path(base_dir, "price_fixes")], params)
     return load_order_archive_job(
         spark, read_table(spark, base_dir, "order_archive"), read_table(spark, base_dir, "price_fixes"),

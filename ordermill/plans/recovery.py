@@ -1,7 +1,8 @@
 """Restarting the archive load after it stopped partway.
 
-The load commits its work in stages: the classified raw rows, then the
-clean table, then the quarantine and step counts. Each stage is a table
+The load commits its work in stages: the classified raw rows, the resolved
+distinct rows with their outcome, then the clean table, the quarantine and
+the step counts. Each stage is a table
 version named by the fingerprint of the inputs and parameters, and a version
 counts as committed only once Spark's job commit has written its
 ``_SUCCESS`` marker. A restarted run on the same inputs therefore skips the
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.plans.order_loads import StopRequested, clean_archive
 from ordermill.sources.store import TableStore
 
-STAGES = ["order_archive_staged", "order_archive_clean", "order_archive_quarantine"]
+STAGES = ["order_archive_staged", "order_archive_resolved", "order_archive_clean", "order_archive_quarantine"]
 
 
 def reload_archive(spark: SparkSession, base_dir: str, store: TableStore | None = None,

@@ -109,7 +109,8 @@ class TableStore:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(target)
-        self.write_text_atomic(self.path(name, POINTER), version)
+        if self.current_version(name) != version:
+            self.write_text_atomic(self.path(name, POINTER), version)
         return target
 
     def versions(self, name: str) -> list[str]:
