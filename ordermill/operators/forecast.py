@@ -42,7 +42,7 @@ def _targets(targets: list[str]) -> Column:
     return F.array(*[_d(_month(t)) for t in sorted(set(targets))])
 
 
-def light_buyers_for_targets(orders: DataFrame, targets: list[str], window_months: int = 13,
+def light_buyers_for_targets(orders: DataFrame | None, targets: list[str], window_months: int = 13,
                              single_months: int = 6, pair_months: int = 7, pair_gap_days: int = 60) -> DataFrame:
     """Recent one- and two-order buyers for each target month.
 
@@ -52,26 +52,18 @@ def light_buyers_for_targets(orders: DataFrame, targets: list[str], window_month
     after target minus ``pair_months`` months and under ``pair_gap_days``
     apart. Returns ``target, user_id, n_orders, price (mean), o_date (last)``.
     """
-    return _light_from_user_months(_user_month_facts(orders), targets, window_months, single_months,
+    return _light_from_user_months(user_months(orders), targets, window_months, single_months,
                                    pair_months, pair_gap_days)
 
 
-def _user_month_facts(orders: DataFrame) -> DataFrame:
-    """One row per (user, month): orders, revenue, first and last date, and the user's first month."""
-    um = orders.groupBy("user_id", month_start("o_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("price").alias("s"),
-        F.min("o_date").alias("first"), F.max("o_date").alias("last"),
-    )
-    return um.withColumn("first_month", F.min("month").over(Window.partitionBy("user_id")))
-
-
 def _light_from_user_months(um: DataFrame, targets: list[str], window_months: int = 13, single_months: int = 6,
                             pair_months: int = 7, pair_gap_days: int = 60) -> DataFrame:
     tg = _targets(targets)
     in_window = F.filter(tg, lambda t: (F.col("month") >= F.add_months(t, -window_months)) & (F.col("month") < t))
-    per_target = um.select("*", F.explode(in_window).alias("target"))
+    per_target = um.select("user_id", "n", "revenue", "first_date", "last_date", F.explode(in_window).alias("target"))
     agg = per_target.groupBy("target", "user_id").agg(
-        F.sum("n").alias("n_orders"), F.sum("s").alias("s"), F.min("first").alias("first"), F.max("last").alias("last")
+        F.sum("n").alias("n_orders"), F.sum("revenue").alias("s"),
+        F.min("first_date").alias("first"), F.max("last_date").alias("last"),
     )
     keep = (
         ((F.col("n_orders") == 1) & (F.col("first") >= F.add_months("target", -single_months)))
@@ -117,7 +109,8 @@ def frequent_buyer_revenue(orders: DataFrame, month: str, min_orders: int = 3) -
     )
 
 
-def forecast_months(orders: DataFrame, targets: list[str], days: int = 30, min_orders: int = 3) -> DataFrame:
+def forecast_months(orders: DataFrame | None, targets: list[str], days: int = 30, min_orders: int = 3,
+                    facts: DataFrame | None = None) -> DataFrame:
     """Next-month forecast for each target month, compared with its actual.
 
     ``light`` is the run rate of the target's light buyers in the month
@@ -125,13 +118,14 @@ def forecast_months(orders: DataFrame, targets: list[str], days: int = 30, min_o
     orders within that month; ``share`` the mean new-buyer revenue share of
     the months 13 and 12 before the target, over 100. ``forecast =
     round((light + frequent) * (1 + share), 2)``; ``pct`` compares it with
-    the target month's revenue.
+    the target month's revenue. ``facts`` may pass precomputed
+    ``user_months`` rows, read once by all branches, instead of ``orders``.
     """
-    spark = orders.sparkSession
+    um = facts if facts is not None else user_months(orders)
+    spark = um.sparkSession
     tlist = sorted({_month(t) for t in targets})
     tg = spark.createDataFrame([(t,) for t in tlist], "t string").select(F.col("t").cast("date").alias("target"))
 
-    um = _user_month_facts(orders)
     light = _light_from_user_months(um, tlist)
     light_daily_sums = (
         light.where(month_start("o_date") == F.add_months("target", -1))
@@ -140,9 +134,9 @@ def forecast_months(orders: DataFrame, targets: list[str], days: int = 30, min_o
         .select("target", F.round(ratio("s", "n_days"), 2).alias("light_daily"))
     )
     per_month = um.groupBy("month").agg(
-        F.sum("s").alias("revenue"),
-        F.sum(F.when(F.col("n") >= min_orders, F.col("s"))).alias("frequent"),
-        F.sum(F.when(F.col("month") == F.col("first_month"), F.col("s")).otherwise(0)).alias("new_revenue"),
+        F.sum("revenue").alias("revenue"),
+        F.sum(F.when(F.col("n") >= min_orders, F.col("revenue"))).alias("frequent"),
+        F.sum(F.when(F.col("month") == F.col("first_month"), F.col("revenue")).otherwise(0)).alias("new_revenue"),
     )
     shares = per_month.select(
         "month", F.round(ratio(F.col("new_revenue") * 100, "revenue"), 0).cast("int").alias("new_share_pct")
@@ -173,13 +167,14 @@ def forecast_months(orders: DataFrame, targets: list[str], days: int = 30, min_o
     )
 
 
-def next_month_forecast(orders: DataFrame, target: str, days: int = 30, min_orders: int = 3) -> DataFrame:
+def next_month_forecast(orders: DataFrame | None, target: str, days: int = 30, min_orders: int = 3,
+                        facts: DataFrame | None = None) -> DataFrame:
     """Forecast of one target month (``yyyy-MM``), one row."""
-    return forecast_months(orders, [target], days, min_orders)
+    return forecast_months(orders, [target], days, min_orders, facts)
 
 
-def forecast_backtest(orders: DataFrame, first_target: str, last_target: str,
-                      days: int = 30, min_orders: int = 3) -> DataFrame:
+def forecast_backtest(orders: DataFrame | None, first_target: str, last_target: str,
+                      days: int = 30, min_orders: int = 3, facts: DataFrame | None = None) -> DataFrame:
     """The next-month forecast for every month from ``first_target`` to ``last_target``."""
     y0, m0 = int(first_target[:4]), int(first_target[5:7])
     y1, m1 = int(last_target[:4]), int(last_target[5:7])
@@ -188,7 +183,7 @@ def forecast_backtest(orders: DataFrame, first_target: str, last_target: str,
     while (y, m) <= (y1, m1):
         targets.append(f"{y:04d}-{m:02d}")
         y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return forecast_months(orders, targets, days, min_orders).select("target", "forecast", "actual", "pct")
+    return forecast_months(orders, targets, days, min_orders, facts).select("target", "forecast", "actual", "pct")
 
 
 # ---------------------------------------------------------------------------

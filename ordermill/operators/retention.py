@@ -24,9 +24,15 @@ def user_days(orders: DataFrame) -> DataFrame:
 
 
 def user_months(orders: DataFrame) -> DataFrame:
-    """One row per (user, month) with order count and revenue, plus the user's first month."""
+    """One row per (user, month): order count ``n``, ``revenue``, first and last order date, and the
+    user's first month over all the input (``first_month``).
+
+    This is the shared intermediate of the cohort, new-buyer and forecast
+    jobs; the per-user window runs over at most one row per month.
+    """
     um = orders.groupBy("user_id", month_start("o_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("price").alias("revenue")
+        F.count(F.lit(1)).alias("n"), F.sum("price").alias("revenue"),
+        F.min("o_date").alias("first_date"), F.max("o_date").alias("last_date"),
     )
     return um.withColumn("first_month", F.min("month").over(Window.partitionBy("user_id")))
 
@@ -104,13 +110,14 @@ def returning_orders(orders: DataFrame, start: str, end: str) -> DataFrame:
     return period.join(earlier, "user_id", "left_semi").select("id_o", "user_id", "price", "o_date")
 
 
-def new_buyer_share(orders: DataFrame) -> DataFrame:
+def new_buyer_share(orders: DataFrame | None, facts: DataFrame | None = None) -> DataFrame:
     """Orders and revenue of first-month versus returning buyers per month, and the new revenue share.
 
     An order is new when its user has no order before the first day of the
-    order's month, so every order of a user's first month is new.
+    order's month, so every order of a user's first month is new. ``facts``
+    may pass precomputed ``user_months`` rows instead of ``orders``.
     """
-    um = user_months(orders)
+    um = facts if facts is not None else user_months(orders)
     is_new = F.col("month") == F.col("first_month")
     agg = um.groupBy("month").agg(
         F.sum(F.when(is_new, F.col("n")).otherwise(0)).alias("new_orders"),
@@ -127,9 +134,9 @@ def new_buyer_share(orders: DataFrame) -> DataFrame:
     )
 
 
-def cohort_revenue(orders: DataFrame) -> DataFrame:
+def cohort_revenue(orders: DataFrame | None, facts: DataFrame | None = None) -> DataFrame:
     """Orders and revenue by first-order month cohort and order month (both ``yyyyMM``)."""
-    um = user_months(orders)
+    um = facts if facts is not None else user_months(orders)
     agg = um.groupBy("first_month", "month").agg(F.sum("n").alias("n_orders"), F.sum("revenue").alias("revenue"))
     return agg.select(
         yyyymm("first_month").alias("cohort"), yyyymm("month").alias("order_month"),
@@ -167,9 +174,9 @@ def cohort_coefficients(cohorts: DataFrame, months: int = 12) -> DataFrame:
     return coef.unionByName(means)
 
 
-def cohort_active_users(orders: DataFrame) -> DataFrame:
+def cohort_active_users(orders: DataFrame | None, facts: DataFrame | None = None) -> DataFrame:
     """Distinct active buyers by cohort and order month, with cohort size and retention."""
-    um = user_months(orders)
+    um = facts if facts is not None else user_months(orders)
     active = um.groupBy("first_month", "month").agg(F.count(F.lit(1)).alias("users"))
     sizes = um.where(F.col("month") == F.col("first_month")).groupBy("first_month").agg(
         F.count(F.lit(1)).alias("cohort_size")

@@ -158,11 +158,17 @@ def lifecycle_segments(orders: DataFrame, as_of_dates: list[str], rules: Lifecyc
     tagged = orders.select("user_id", "id_o", "price", "o_date", first_snap.alias("bucket")).where(
         F.col("bucket").isNotNull()
     )
-    per_bucket = tagged.groupBy("user_id", "bucket").agg(
-        F.count(F.lit(1)).alias("n"),
+    # Earliest order by (o_date, id_o): first the cheapest id per day, then the
+    # earliest day. Both steps are min_by on primitive keys, so they stay hash
+    # aggregates (a struct key would force a sort-based aggregate).
+    daily = tagged.groupBy("user_id", "bucket", "o_date").agg(
+        F.count(F.lit(1)).alias("n"), F.min_by("price", "id_o").alias("p_day"),
+    )
+    per_bucket = daily.groupBy("user_id", "bucket").agg(
+        F.sum("n").alias("n"),
         F.min("o_date").alias("first_date"),
         F.max("o_date").alias("last_date"),
-        F.min(F.struct("o_date", "id_o", "price")).alias("earliest"),
+        F.min_by("p_day", "o_date").alias("p_first"),
     )
     w = Window.partitionBy("user_id").orderBy("bucket")
     running = w.rowsBetween(Window.unboundedPreceding, 0)
@@ -170,7 +176,7 @@ def lifecycle_segments(orders: DataFrame, as_of_dates: list[str], rules: Lifecyc
         "user_id", "bucket", "last_date",
         F.sum("n").over(running).alias("n"),
         F.min("first_date").over(running).alias("first_date"),
-        F.min("earliest").over(running)["price"].alias("p"),
+        F.first("p_first").over(running).alias("p"),
         F.lead("bucket").over(w).alias("next_bucket"),
     )
     valid = F.filter(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.cleaning import ORDER_COLUMNS, drop_heavy_users, filter_price_band
+from ordermill.operators.retention import user_months
 from ordermill.plans.order_loads import clean_dump
 from ordermill.sources.store import TableStore
 
@@ -20,10 +21,27 @@ def analysis_orders_from(clean: DataFrame, lo: float = 100, hi: float = 150_000,
     return drop_heavy_users(banded, max_orders).select(*ORDER_COLUMNS)
 
 
-def build_analysis_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the analysis order table for the export under ``base_dir`` and return it."""
-    store = TableStore(spark)
+def _analysis_version(spark: SparkSession, base_dir: str, store: TableStore) -> tuple[str, str]:
     load = clean_dump(spark, base_dir, store)
     version = load.clean_path.rstrip("/").rsplit("/", 1)[1] + "-a1"
     path = store.publish(analysis_orders_from(load.clean), "analysis_orders", version)
+    return path, version
+
+
+def build_analysis_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the analysis order table for the export under ``base_dir`` and return it."""
+    path, _ = _analysis_version(spark, base_dir, TableStore(spark))
     return spark.read.parquet(path)
+
+
+def analysis_user_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(user, month) facts of the analysis orders, written once per analysis table.
+
+    The cohort, new-buyer and forecast jobs all start from these rows; a
+    written table is read by each of their branches instead of every branch
+    re-aggregating the orders.
+    """
+    store = TableStore(spark)
+    path, version = _analysis_version(spark, base_dir, store)
+    facts = store.publish(user_months(spark.read.parquet(path)), "analysis_user_months", version)
+    return spark.read.parquet(facts)

@@ -16,7 +16,7 @@ from ordermill.functions.dates import russian_day_label
 from ordermill.functions.exact_sql import half_up_ratio as _hr
 from ordermill.operators import cleaning, forecast, kpi, retention, segments
 from ordermill.operators.corrections import correction_log
-from ordermill.plans.analysis import build_analysis_orders
+from ordermill.plans.analysis import analysis_user_months, build_analysis_orders
 from ordermill.plans.order_loads import CLEAN_ARCHIVE_SQL, CLEAN_DUMP_SQL, clean_archive, clean_dump
 from ordermill.sources.store import TableStore
 from ordermill.sources.tables import read_table
@@ -201,12 +201,20 @@ def missing_days(spark: SparkSession, base_dir: str, first_day: str = "2013-01-0
 
 
 def sample_per_period(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The earliest order by ``(o_date, id_o)`` per month, per day of month and per date."""
+    """The earliest order by ``(o_date, id_o)`` per month, per day of month and per date.
+
+    The earliest order of each date comes from one hash aggregate (``min(id_o)``
+    per date) and a join back on ``(o_date, id_o)`` whose small side has one
+    row per calendar day; months and days of month then pick from those
+    daily rows only.
+    """
     orders = _archive(spark, base_dir)
+    first_ids = orders.groupBy("o_date").agg(F.min("id_o").alias("id_o"))
+    daily = orders.join(first_ids, ["o_date", "id_o"]).select("id_o", "user_id", "price", "o_date")
     key = F.struct("o_date", "id_o", "user_id", "price")
 
     def pick(grain: str, period) -> DataFrame:
-        g = orders.groupBy(period.alias("period")).agg(F.min(key).alias("r"))
+        g = daily.groupBy(period.alias("period")).agg(F.min(key).alias("r"))
         return g.select(F.lit(grain).alias("grain"), "period", "r.id_o", "r.user_id", "r.price", "r.o_date")
 
     return (
@@ -241,7 +249,7 @@ def returning_orders(spark: SparkSession, base_dir: str, start: str = "2017-05-0
 
 
 def new_buyer_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return retention.new_buyer_share(build_analysis_orders(spark, base_dir))
+    return retention.new_buyer_share(None, facts=analysis_user_months(spark, base_dir))
 
 
 def customer_profile(spark: SparkSession, base_dir: str, as_of: str = "2017-12-31") -> DataFrame:
@@ -251,17 +259,17 @@ def customer_profile(spark: SparkSession, base_dir: str, as_of: str = "2017-12-3
 
 def cohort_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue by cohort and order month; the matrix is exported as CSV."""
-    out = retention.cohort_revenue(build_analysis_orders(spark, base_dir))
+    out = retention.cohort_revenue(None, facts=analysis_user_months(spark, base_dir))
     TableStore(spark).export_csv(out.orderBy("cohort", "order_month"), "cohort_revenue")
     return out
 
 
 def cohort_coefficients(spark: SparkSession, base_dir: str, months: int = 12) -> DataFrame:
-    return retention.cohort_coefficients(retention.cohort_revenue(build_analysis_orders(spark, base_dir)), months)
+    return retention.cohort_coefficients(retention.cohort_revenue(None, facts=analysis_user_months(spark, base_dir)), months)
 
 
 def cohort_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return retention.cohort_active_users(build_analysis_orders(spark, base_dir))
+    return retention.cohort_active_users(None, facts=analysis_user_months(spark, base_dir))
 
 
 def rfm_scores(spark: SparkSession, base_dir: str, as_of: str = "2017-12-31") -> DataFrame:
@@ -401,12 +409,13 @@ def next_month_forecast(spark: SparkSession, base_dir: str, target: str = "2017-
     orders = build_analysis_orders(spark, base_dir)
     store = TableStore(spark)
     store.publish(forecast.active_light_buyers(orders, target), "light_buyers")
-    return _publish(spark, forecast.next_month_forecast(orders, target), "next_month_forecast")
+    facts = analysis_user_months(spark, base_dir)
+    return _publish(spark, forecast.next_month_forecast(None, target, facts=facts), "next_month_forecast")
 
 
 def forecast_backtest(spark: SparkSession, base_dir: str, first_target: str = "2017-02",
                       last_target: str = "2017-12") -> DataFrame:
-    return forecast.forecast_backtest(build_analysis_orders(spark, base_dir), first_target, last_target)
+    return forecast.forecast_backtest(None, first_target, last_target, facts=analysis_user_months(spark, base_dir))
 
 
 def impute_period(spark: SparkSession, base_dir: str, year: int = 2018) -> DataFrame:
