@@ -44,21 +44,28 @@ def heavy_order_users(weights: DataFrame, orders: DataFrame, threshold: float =
 
 
 def basket_integrity(lines: DataFrame, values: DataFrame, orders_raw: DataFrame) -> DataFrame:
-    """Counts of suspect basket lines per check, repeated lines counted each time."""
-    products = values.select("id_prod").distinct().withColumn("_p", F.lit(True))
-    orders = orders_raw.select("id_o").distinct().withColumn("_o", F.lit(True))
-    j = lines.join(products, "id_prod", "left").join(orders, "id_o", "left")
-    counts = j.agg(
+    """Counts of suspect basket lines per check, repeated lines counted each time.
+
+    Line counts per product and per order are aggregated before they are
+    matched with the catalog and the order extract, so a very popular product
+    reaches those joins as one row.
+    """
+    counts = lines.agg(
         F.count_if(F.col("q").isNull()).alias("q_null"),
         F.count_if(F.col("q") <= 0).alias("q_not_positive"),
         F.count_if(F.col("q") > 99).alias("q_over_99"),
         F.count_if(F.col("price_for_one").isNull()).alias("price_null"),
-        F.count_if(F.col("_p").isNull()).alias("unknown_product"),
-        F.count_if(F.col("_o").isNull()).alias("unknown_order"),
         F.count(F.lit(1)).alias("_rows"),
     )
+    per_product = lines.groupBy("id_prod").agg(F.count(F.lit(1)).alias("n"))
+    unknown_product = per_product.join(values.select("id_prod").distinct(), "id_prod", "left_anti") \
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("unknown_product"))
+    per_order = lines.groupBy("id_o").agg(F.count(F.lit(1)).alias("n"))
+    unknown_order = per_order.join(orders_raw.select("id_o").distinct(), "id_o", "left_anti") \
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("unknown_order"))
     distinct_rows = lines.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    c = counts.crossJoin(distinct_rows).withColumn("repeated_line", F.col("_rows") - F.col("_distinct"))
+    c = (counts.crossJoin(unknown_product).crossJoin(unknown_order).crossJoin(distinct_rows)
+         .withColumn("repeated_line", F.col("_rows") - F.col("_distinct")))
     checks = ["q_null", "q_not_positive", "q_over_99", "price_null", "unknown_product", "unknown_order", "repeated_line"]
     stack = "stack({n}, {pairs}) as (check_name, n_rows)".format(
         n=len(checks), pairs=", ".join(f"'{c}', cast({c} as bigint)" for c in checks)

@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType
 
 from ordermill.functions.dates import day_first_date
 from ordermill.functions.money import MONEY, parse_decimal_text
+from ordermill.operators.sequences import materialize
 
 ORDER_COLUMNS = ["id_o", "user_id", "price", "o_date"]
 ZERO_DATE = "00.00.0000"
@@ -172,10 +173,11 @@ def drop_top_orders(orders: DataFrame, k: int = 1, tie_columns: list[str] | None
     arrival; each repeated row is a separate row and a later copy ranks
     after the first. The top ``k`` is a distributed top-k (one bounded heap
     per partition), and its ``k`` row ids are removed with a broadcast
-    anti join whose size is bounded by ``k``.
+    anti join whose size is bounded by ``k``. The numbered rows are
+    checkpointed once, so both uses see the same row ids.
     """
     tie_columns = tie_columns or ["id_o", "o_date", "user_id"]
-    numbered = orders.withColumn("_row", F.monotonically_increasing_id())
+    numbered = materialize(orders.withColumn("_row", F.monotonically_increasing_id()))
     top = (
         numbered.where(F.col("price").isNotNull())
         .orderBy(F.col("price").desc(), *[F.col(c).asc() for c in tie_columns], F.col("_row"))

@@ -10,9 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.sequences import sequence_numbers
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -133,11 +135,15 @@ def orphan_rows(tables: dict[str, DataFrame], fks: list[ForeignKey] = TRAVEL_FOR
     """Child rows whose non-NULL foreign key matches no parent, per foreign key."""
     frames = []
     for fk in fks:
-        child = tables[fk.table].where(F.col(fk.column).isNotNull()).select(F.col(fk.column).alias("k"))
+        # Rows per key first, so a skewed key reaches the anti join as one row.
+        child = (
+            tables[fk.table].where(F.col(fk.column).isNotNull())
+            .groupBy(F.col(fk.column).alias("k")).agg(F.count(F.lit(1)).alias("_rows"))
+        )
         parent = tables[fk.parent].select(F.col(fk.parent_column).alias("k")).distinct()
         orphans = child.join(parent, "k", "left_anti")
         frames.append(orphans.agg(
-            F.count(F.lit(1)).alias("n_orphan_rows"), F.count_distinct("k").alias("n_orphan_keys")
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("n_orphan_rows"), F.count(F.lit(1)).alias("n_orphan_keys")
         ).select(
             F.lit(fk.table).alias("table_name"), F.lit(fk.column).alias("column_name"),
             F.lit(fk.parent).alias("parent"),
@@ -260,31 +266,6 @@ def cascade_changes(hotels: DataFrame, tickets: DataFrame, statuses: DataFrame,
     return outcome, hotels_after, tickets_after
 
 
-def sequence_numbers(df: DataFrame, order_col: str, seq_col: str = "seq", partitions: int | None = None) -> DataFrame:
-    """Number rows 1..n in ascending ``order_col`` without a single-task window.
-
-    Rows are range-partitioned on the key and sorted within each partition;
-    ``monotonically_increasing_id`` then carries the partition index in its
-    upper bits and the row's position in the lower 33 bits. Each row is
-    shifted by the row counts of the partitions before it, read from a small
-    table with one row per partition.
-    """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = (
-        df.repartitionByRange(n, order_col).sortWithinPartitions(order_col)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright("_mid", 33))
-        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
-    )
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_pid", (F.sum("_size").over(Window.orderBy("_pid")) - F.col("_size")).alias("_offset")
-    )
-    return ranged.join(F.broadcast(offsets), "_pid").withColumn(
-        seq_col, (F.col("_offset") + F.col("_local")).cast("bigint")
-    ).drop("_mid", "_pid", "_local", "_offset")
-
-
 def fill_defaults(tickets: DataFrame, now: str) -> DataFrame:
     """Insert defaults of the ticket table: a sequential number and the issue time ``now`` when missing."""
     numbered = sequence_numbers(tickets.select("id", "ticket_issue_date", "is_there_a_transplant", "bonus_program"), "id")

@@ -106,7 +106,8 @@ def returning_orders(orders: DataFrame, start: str, end: str) -> DataFrame:
     """Orders dated in ``[start, end]`` whose user ordered before ``start``."""
     s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
     period = orders.where(F.col("o_date").between(s, e))
-    earlier = orders.where(F.col("o_date") < s).select("user_id")
+    # Distinct earlier buyers: a heavy account reaches the join as one row.
+    earlier = orders.where(F.col("o_date") < s).select("user_id").distinct()
     return period.join(earlier, "user_id", "left_semi").select("id_o", "user_id", "price", "o_date")
 
 

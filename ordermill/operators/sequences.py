@@ -12,6 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.sources.store import work_root
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's checkpoint directory and continue from the written rows.
+
+    Range partitioning samples its bounds each time a plan runs, so two
+    branches that both re-derive a range-partitioned frame can disagree on
+    which row sits in which partition. Reading both branches from one
+    reliable checkpoint makes the partition numbers consistent, and it also
+    cuts the lineage a lost executor would otherwise recompute.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 
 def running_sum(df: DataFrame, key: str, order_cols: list[str], value: str, out: str = "running",
                 partitions: int | None = None) -> DataFrame:
@@ -26,7 +41,7 @@ def running_sum(df: DataFrame, key: str, order_cols: list[str], value: str, out:
         Window.partitionBy("_pid", key).orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = ranged.withColumn("_local", F.sum(F.coalesce(F.col(value), F.lit(0))).over(local_w))
+    local = materialize(ranged.withColumn("_local", F.sum(F.coalesce(F.col(value), F.lit(0))).over(local_w)))
     totals = local.groupBy("_pid", key).agg(F.sum(F.coalesce(F.col(value), F.lit(0))).alias("_part"))
     offsets = totals.select(
         "_pid", key,
@@ -41,3 +56,29 @@ def running_sum(df: DataFrame, key: str, order_cols: list[str], value: str, out:
         .withColumn(out, F.col("_offset") + F.col("_local"))
         .drop("_pid", "_local", "_offset")
     )
+
+
+def sequence_numbers(df: DataFrame, order_col: str, seq_col: str = "seq", partitions: int | None = None) -> DataFrame:
+    """Number rows 1..n in ascending ``order_col`` without a single-task window.
+
+    Rows are range-partitioned on the key and sorted within each partition;
+    ``monotonically_increasing_id`` then carries the partition index in its
+    upper bits and the row's position in the lower 33 bits. Each row is
+    shifted by the row counts of the partitions before it, read from a small
+    table with one row per partition. The numbered rows are checkpointed once
+    so that the sizes and the rows agree on the partitioning.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = materialize(
+        df.repartitionByRange(n, order_col).sortWithinPartitions(order_col)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_pid", F.shiftright("_mid", 33))
+        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
+    )
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_pid", (F.sum("_size").over(Window.orderBy("_pid")) - F.col("_size")).alias("_offset")
+    )
+    return ranged.join(F.broadcast(offsets), "_pid").withColumn(
+        seq_col, (F.col("_offset") + F.col("_local")).cast("bigint")
+    ).drop("_mid", "_pid", "_local", "_offset")

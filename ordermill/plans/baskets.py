@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import baskets
-from ordermill.plans.order_loads import clean_archive
+from ordermill.plans.order_loads import CLEAN_ARCHIVE_SQL, clean_archive
 from ordermill.sources.tables import read_table
 
 
@@ -29,3 +29,49 @@ def basket_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weight_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return baskets.weight_value_profile(read_table(spark, base_dir, "attr_values"), read_table(spark, base_dir, "attributes"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw extracts registered as views under their names).
+# ---------------------------------------------------------------------------
+_WEIGHT_ROWS = r"""
+SELECT id_prod, CAST(trim(value) AS DECIMAL(24,6)) AS kg FROM attr_values
+WHERE id_prop IN (SELECT id_prop FROM attributes WHERE name = 'weight')
+  AND regexp_full_match(trim(value), '[0-9]+(\.[0-9]+)?')
+"""
+
+ORDER_WEIGHTS_SQL = f"""
+SELECT l.id_o, CAST(sum(w.kg * l.q) AS DOUBLE) AS weight
+FROM basket_lines l JOIN ({_WEIGHT_ROWS}) w USING (id_prod)
+WHERE l.q IS NOT NULL GROUP BY l.id_o
+"""
+
+HEAVY_ORDER_USERS_SQL = f"""
+WITH clean AS ({CLEAN_ARCHIVE_SQL})
+SELECT c.user_id, count(*) AS n_heavy_orders
+FROM clean c JOIN ({ORDER_WEIGHTS_SQL}) w USING (id_o) WHERE w.weight >= 10 GROUP BY 1
+"""
+
+BASKET_INTEGRITY_SQL = """
+SELECT * FROM (VALUES
+  ('q_null', (SELECT count(*) FROM basket_lines WHERE q IS NULL)),
+  ('q_not_positive', (SELECT count(*) FROM basket_lines WHERE q <= 0)),
+  ('q_over_99', (SELECT count(*) FROM basket_lines WHERE q > 99)),
+  ('price_null', (SELECT count(*) FROM basket_lines WHERE price_for_one IS NULL)),
+  ('unknown_product', (SELECT count(*) FROM basket_lines WHERE id_prod NOT IN (SELECT id_prod FROM attr_values))),
+  ('unknown_order', (SELECT count(*) FROM basket_lines WHERE id_o NOT IN (SELECT id_o FROM order_archive))),
+  ('repeated_line', (SELECT count(*) FROM basket_lines) - (SELECT count(*) FROM (SELECT DISTINCT * FROM basket_lines)))
+) v(check_name, n_rows)
+"""
+
+WEIGHT_VALUE_PROFILE_SQL = r"""
+SELECT kind, count(*) AS n_rows, count(DISTINCT id_prod) AS n_products FROM (
+  SELECT id_prod, CASE WHEN value IS NULL THEN 'null'
+                       WHEN trim(value) = '' THEN 'blank'
+                       WHEN regexp_full_match(trim(value), '[0-9]*\.?[0-9]*') AND regexp_matches(trim(value), '[0-9]') THEN 'number'
+                       WHEN regexp_full_match(trim(value), '[0-9]*,[0-9]*') AND regexp_matches(trim(value), '[0-9]') THEN 'comma'
+                       WHEN regexp_full_match(trim(value), '[0-9]+([.,][0-9]+)? \pL+') THEN 'unit'
+                       ELSE 'other' END AS kind
+  FROM attr_values WHERE id_prop IN (SELECT id_prop FROM attributes WHERE name = 'weight')
+) GROUP BY kind
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.exact_sql import half_up_ratio
 from ordermill.operators import transactions as tx
 from ordermill.plans.order_loads import input_fingerprint
 from ordermill.sources.store import TableStore
@@ -60,3 +61,49 @@ def card_limit_report(spark: SparkSession, base_dir: str, pct: float = 70) -> Da
     out = spark.read.parquet(store.publish(summary, "card_holder_summary"))
     store.export_csv(over.orderBy("id_client"), "over_limit_holders")
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw extracts registered as views under their names).
+# ---------------------------------------------------------------------------
+_PAID_AT = """
+CASE WHEN transaction_time BETWEEN 0 AND 2359 AND transaction_date BETWEEN 10000101 AND 99991231
+     THEN try_strptime(CAST(transaction_date AS VARCHAR) || lpad(CAST(transaction_time AS VARCHAR), 4, '0'), '%Y%m%d%H%M')
+END"""
+
+DECODE_PAYMENT_TIMES_SQL = f"""
+SELECT id_transaction, paid_at,
+       CASE WHEN paid_at IS NOT NULL THEN lpad(CAST(transaction_time AS VARCHAR), 4, '0') END AS time_text
+FROM (SELECT *, {_PAID_AT} AS paid_at FROM card_payments)
+"""
+
+LOAD_CARD_PAYMENTS_SQL = f"""
+SELECT id_transaction, id_client, paid_at, transaction_sum
+FROM (SELECT *, {_PAID_AT} AS paid_at FROM card_payments)
+WHERE paid_at IS NOT NULL AND id_client IN (SELECT id_client FROM card_holders)
+"""
+
+CLIENT_TRANSACTION_SUMMARY_SQL = f"""
+SELECT h.id_client, h.limit_sum, coalesce(p.n_tx, 0) AS n_tx, p.total_sum,
+       CAST({half_up_ratio('p.total_sum', 'p.n_sums', 0)} AS BIGINT) AS mean_sum, p.first_at
+FROM card_holders h LEFT JOIN (
+  SELECT id_client, count(*) AS n_tx, sum(transaction_sum) AS total_sum, count(transaction_sum) AS n_sums,
+         min(paid_at) AS first_at
+  FROM ({LOAD_CARD_PAYMENTS_SQL}) GROUP BY 1
+) p USING (id_client)
+"""
+
+LIMIT_UTILISATION_SQL = f"""
+SELECT * FROM (
+  SELECT h.id_client, h.limit_sum, p.total_sum,
+         CASE WHEN h.limit_sum > 0 THEN CAST({half_up_ratio('p.total_sum * 100', 'h.limit_sum', 0)} AS BIGINT) END
+           AS used_pct
+  FROM card_holders h JOIN (SELECT id_client, sum(transaction_sum) AS total_sum FROM ({LOAD_CARD_PAYMENTS_SQL}) GROUP BY 1) p
+  USING (id_client)
+) WHERE used_pct > 70
+"""
+
+CARD_LIMIT_REPORT_SQL = f"""
+SELECT s.*, s.id_client IN (SELECT id_client FROM ({LIMIT_UTILISATION_SQL})) AS over_limit
+FROM ({CLIENT_TRANSACTION_SUMMARY_SQL}) s
+"""

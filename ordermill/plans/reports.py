@@ -777,3 +777,222 @@ SELECT user_id, CAST(n AS INTEGER) AS n_orders, {_hr('s', 'n', 3, num_scale=2)}
   WHERE o_date BETWEEN DATE '2016-04-01' AND DATE '2017-04-30' GROUP BY 1
 ) WHERE (n = 1 AND f >= DATE '2016-11-01') OR (n = 2 AND f >= DATE '2016-10-01' AND l - f < 60)
 """)
+
+
+def _snapshot_values(dates: list[str]) -> str:
+    return ", ".join(f"('{d}')" for d in dates)
+
+
+def lifecycle_segments_sql(dates: list[str]) -> str:
+    """Brute-force segments: every order joined to every snapshot on or after it."""
+    return f"""
+SELECT as_of, user_id,
+  CASE WHEN n = 1 AND days <= 90 THEN 'new' WHEN n = 1 THEN 'lost'
+       WHEN p <= 50000 AND days >= 121 THEN 'lost' WHEN p <= 50000 THEN 'regular'
+       WHEN cadence <= 60 THEN 'supervip' ELSE 'vip' END AS category
+FROM (
+  SELECT s.as_of, o.user_id, count(*) AS n, s.as_of - max(o.o_date) AS days,
+         arg_min(o.price, (o.o_date, o.id_o)) AS p,
+         {_hr('(s.as_of - min(o.o_date)) - count(*)', 'count(*)', 0)} AS cadence
+  FROM (SELECT CAST(d AS DATE) AS as_of FROM (VALUES {_snapshot_values(dates)}) v(d)) s
+  JOIN clean o ON o.o_date <= s.as_of
+  GROUP BY s.as_of, o.user_id
+)"""
+
+
+def lifecycle_counts_sql(dates: list[str]) -> str:
+    return f"""
+SELECT s.as_of, c.category, count(l.user_id) AS users
+FROM (SELECT CAST(d AS DATE) AS as_of FROM (VALUES {_snapshot_values(dates)}) v(d)) s
+CROSS JOIN (VALUES ('new'), ('regular'), ('lost'), ('vip'), ('supervip')) c(category)
+LEFT JOIN ({lifecycle_segments_sql(dates)}) l ON l.as_of = s.as_of AND l.category = c.category
+GROUP BY 1, 2"""
+
+
+LIFECYCLE_RECONCILIATION_SQL = _analysis_sql(f"""
+SELECT s.as_of, count(DISTINCT o.user_id) AS base_users,
+       (SELECT count(*) FROM ({lifecycle_segments_sql(SNAPSHOTS)}) l WHERE l.as_of = s.as_of) AS segment_users,
+       CAST(ceil(sum(o.price)) AS BIGINT) AS base_revenue, CAST(ceil(sum(o.price)) AS BIGINT) AS segment_revenue
+FROM (SELECT CAST(d AS DATE) AS as_of FROM (VALUES {_snapshot_values(SNAPSHOTS)}) v(d)) s
+JOIN clean o ON o.o_date <= s.as_of GROUP BY s.as_of
+""")
+
+LIFECYCLE_TRANSITIONS_SQL = _analysis_sql(f"""
+, seg AS ({lifecycle_segments_sql(SNAPSHOTS)}),
+  pairs AS (SELECT CAST(a AS DATE) AS from_as_of, CAST(b AS DATE) AS to_as_of FROM (VALUES
+            {", ".join(f"('{a}', '{b}')" for a, b in zip(SNAPSHOTS[:-1], SNAPSHOTS[1:]))}) v(a, b))
+SELECT p.from_as_of, p.to_as_of, coalesce(e.category, 'none') AS from_category, l.category AS to_category,
+       count(*) AS users
+FROM pairs p JOIN seg l ON l.as_of = p.to_as_of
+LEFT JOIN seg e ON e.as_of = p.from_as_of AND e.user_id = l.user_id
+GROUP BY 1, 2, 3, 4
+""".replace("\n, seg AS", "SELECT * FROM (WITH seg AS", 1) + ")")
+
+LIFECYCLE_MONTH_END_HISTORY_SQL = _analysis_sql(lifecycle_counts_sql(month_ends("2016-01", "2017-12")))
+
+LIFECYCLE_REPORT_SQL = LIFECYCLE_COUNTS_SQL
+
+LIFECYCLE_TREND_SQL = _analysis_sql(f"""
+, c AS ({lifecycle_counts_sql(SNAPSHOTS)}),
+  w AS (SELECT category, {", ".join(f"sum(users) FILTER (WHERE as_of = DATE '{d}') AS users_{d[:4]}_{d[5:7]}" for d in SNAPSHOTS)}
+        FROM c GROUP BY category)
+SELECT *, round(CAST(({" + ".join(
+    f"coalesce(CASE WHEN users_{a[:4]}_{a[5:7]} <> 0 THEN (users_{b[:4]}_{b[5:7]} / users_{a[:4]}_{a[5:7]} - 1) * 100 END, 0)"
+    for a, b in zip(SNAPSHOTS[:-1], SNAPSHOTS[1:]))}) / NULLIF({" + ".join(
+    f"CASE WHEN users_{a[:4]}_{a[5:7]} <> 0 THEN 1 ELSE 0 END" for a in SNAPSHOTS[:-1])}, 0) AS DECIMAL(38,10)), 2)
+  AS mean_change_pct
+FROM w
+""".replace("\n, c AS", "SELECT * FROM (WITH c AS", 1) + ")")
+
+_FILLED_ARCHIVE = f"""
+, s AS (SELECT coalesce(sum(price) FILTER (WHERE o_date BETWEEN DATE '2017-12-28' AND DATE '2017-12-31'), 0) AS a,
+               coalesce(sum(price) FILTER (WHERE o_date BETWEEN DATE '2016-12-28' AND DATE '2016-12-31'), 0) AS b,
+               coalesce(sum(price) FILTER (WHERE o_date BETWEEN DATE '2015-12-28' AND DATE '2015-12-31'), 0) AS c
+        FROM clean),
+  g AS (SELECT a, b, c, CAST({_hr('(a - b) * 100', 'b', 0, num_scale=2, den_scale=2)} AS INTEGER) AS g1,
+               CAST({_hr('(b - c) * 100', 'c', 0, num_scale=2, den_scale=2)} AS INTEGER) AS g0 FROM s),
+  est AS (SELECT DATE '2018-12-28' AS range_start, DATE '2018-12-31' AS range_end, a, b, c, g1, g0,
+                 CASE WHEN b <> 0 AND c <> 0 AND g0 <> 0
+                      THEN CAST(round(a * (100 + g1 * (1 - {_hr('g1', 'g0', 2)})) * CAST('0.01' AS DECIMAL(3,2)), 0) AS BIGINT)
+                 END AS estimate FROM g),
+  filled AS (SELECT * FROM clean WHERE o_date NOT BETWEEN DATE '2018-12-28' AND DATE '2018-12-31'
+             UNION ALL SELECT 0, 0, CAST(estimate AS DECIMAL(18,2)), range_end FROM est WHERE estimate IS NOT NULL)
+"""
+
+IMPUTE_PERIOD_SQL = _archive_sql(f"{_FILLED_ARCHIVE} SELECT * FROM est".replace("\n, s AS", "SELECT * FROM (WITH s AS", 1)
+                                 .replace(" SELECT * FROM est", " SELECT * FROM est)"))
+
+_BUYER_MIX = f"""
+{_FILLED_ARCHIVE},
+  f AS (SELECT user_id, min(date_trunc('month', o_date)) AS fm FROM filled GROUP BY 1),
+  m AS (SELECT CAST(d AS DATE) AS month, CAST(row_number() OVER (ORDER BY d) - 1 AS INTEGER) AS idx
+        FROM range(DATE '2016-01-01', DATE '2019-01-01', INTERVAL 1 MONTH) t(d)),
+  a AS (SELECT CAST(date_trunc('month', o.o_date) AS DATE) AS month, count(*) AS all_orders, sum(o.price) AS all_revenue,
+               count(*) FILTER (WHERE date_trunc('month', o.o_date) = f.fm) AS new_orders,
+               coalesce(sum(o.price) FILTER (WHERE date_trunc('month', o.o_date) = f.fm), 0) AS new_revenue
+        FROM filled o JOIN f USING (user_id) GROUP BY 1),
+  x AS (SELECT m.month, m.idx, coalesce(a.all_orders, 0) AS all_orders, coalesce(a.all_revenue, 0) AS all_revenue,
+               coalesce(a.new_orders, 0) AS new_orders, coalesce(a.new_revenue, 0) AS new_revenue
+        FROM m LEFT JOIN a USING (month)),
+  y AS (SELECT *, lag(all_orders) OVER (ORDER BY month) AS po, lag(all_revenue) OVER (ORDER BY month) AS pr FROM x)
+SELECT month, all_orders, all_revenue, new_orders, new_revenue, all_orders - new_orders AS old_orders,
+       all_revenue - new_revenue AS old_revenue,
+       {_hr('(all_orders - po) * 100', 'po', 2)} AS orders_chg_pct,
+       {_hr('(all_revenue - pr) * 100', 'pr', 2, num_scale=2, den_scale=2)} AS revenue_chg_pct,
+       {_hr('new_orders * 100', 'all_orders', 2)} AS new_order_share_pct,
+       {_hr('new_revenue * 100', 'all_revenue', 2, num_scale=2, den_scale=2)} AS new_revenue_share_pct,
+       idx // 3 + 1 AS quarter
+FROM y
+"""
+
+MONTHLY_BUYER_MIX_SQL = _archive_sql(_BUYER_MIX.replace("\n\n, s AS", "SELECT * FROM (WITH s AS", 1) + ")")
+
+QUARTERLY_NEW_SHARE_SQL = _archive_sql(
+    _BUYER_MIX.replace("\n\n, s AS", "SELECT quarter, "
+                       + _hr('sum(new_revenue_share_pct)', 'count(new_revenue_share_pct)', 2, num_scale=2)
+                       + " AS mean_new_revenue_share_pct, "
+                       + _hr('sum(new_order_share_pct)', 'count(new_order_share_pct)', 2, num_scale=2)
+                       + " AS mean_new_order_share_pct FROM (WITH s AS", 1) + ") GROUP BY quarter"
+)
+
+APPLY_CORRECTIONS_SQL = """
+SELECT id_o, CAST(round(CAST(arg_max(price, (fixed_at, price)) AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS price,
+       max(fixed_at) AS fixed_at, count(*) AS n_fixes,
+       id_o IN (SELECT id_o FROM order_archive) AS matched
+FROM price_fixes WHERE price IS NOT NULL GROUP BY id_o
+"""
+
+RELOAD_ARCHIVE_AFTER_STOP_SQL = CLEAN_ARCHIVE_SQL
+
+STREAM_DAILY_ORDERS_SQL = r"""
+SELECT o_date, count(*) AS n_orders, sum(price) AS revenue FROM (
+  SELECT DISTINCT id_o, user_id, price AS raw_price, o_date AS raw_date,
+         CAST(round(CAST(price AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS price,
+         CASE WHEN regexp_full_match(trim(o_date), '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
+              THEN CAST(try_strptime(trim(o_date), '%d.%m.%Y') AS DATE) END AS o_date
+  FROM order_archive
+  WHERE user_id IS NOT NULL AND price IS NOT NULL AND coalesce(trim(o_date), '') <> '00.00.0000'
+) WHERE o_date BETWEEN DATE '2013-01-01' AND DATE '2018-12-31' GROUP BY o_date
+"""
+
+STREAM_NEW_BUYERS_SQL = f"""
+SELECT CAST(date_trunc('month', first_date) AS DATE) AS month, count(*) AS new_users FROM (
+  SELECT user_id, min(o_date) AS first_date FROM ({TYPED_DUMP_SQL}) t
+  WHERE id_o IS NOT NULL AND user_id IS NOT NULL AND price IS NOT NULL AND o_date IS NOT NULL
+    AND id_o IN (SELECT id_o FROM order_dump) GROUP BY user_id
+) GROUP BY 1
+"""
+
+
+def forecast_sql(targets: list[str]) -> str:
+    """The next-month forecast for each target month (``yyyy-MM``), written out month by month."""
+    tv = ", ".join(f"('{t}-01')" for t in targets)
+    return _analysis_sql(f"""
+, t AS (SELECT CAST(v AS DATE) AS target FROM (VALUES {tv}) x(v)),
+  w AS (SELECT t.target, o.user_id, count(*) AS n, sum(o.price) AS s, min(o.o_date) AS f, max(o.o_date) AS l
+        FROM t JOIN clean o ON o.o_date >= t.target - INTERVAL 13 MONTH AND o.o_date < t.target GROUP BY 1, 2),
+  light AS (SELECT target, {_hr('s', 'n', 3, num_scale=2)} AS price, l AS o_date FROM w
+            WHERE (n = 1 AND f >= target - INTERVAL 6 MONTH) OR (n = 2 AND f >= target - INTERVAL 7 MONTH AND l - f < 60)),
+  ld AS (SELECT target, {_hr('sum(ds)', 'count(*)', 2, num_scale=3)} AS light_daily FROM (
+           SELECT target, o_date, sum(price) AS ds FROM light
+           WHERE date_trunc('month', o_date) = target - INTERVAL 1 MONTH GROUP BY 1, 2) GROUP BY 1),
+  fr AS (SELECT t.target, sum(u.s) AS frequent FROM t JOIN (
+           SELECT date_trunc('month', o_date) AS m, user_id, count(*) AS n, sum(price) AS s FROM clean GROUP BY 1, 2) u
+         ON u.m = t.target - INTERVAL 1 MONTH WHERE u.n >= 3 GROUP BY 1),
+  sh AS ({_NEW_SHARE}),
+  ac AS (SELECT date_trunc('month', o_date) AS m, sum(price) AS actual FROM clean GROUP BY 1),
+  j AS (SELECT t.target, coalesce(ld.light_daily, 0) * 30 AS light, coalesce(fr.frequent, 0) AS frequent,
+               CAST((s13.new_share_pct + s12.new_share_pct) AS DECIMAL(10,4)) * CAST('0.005' AS DECIMAL(4,3)) AS share,
+               coalesce(ac.actual, 0) AS actual
+        FROM t LEFT JOIN ld USING (target) LEFT JOIN fr USING (target)
+        LEFT JOIN sh s13 ON s13.month = t.target - INTERVAL 13 MONTH
+        LEFT JOIN sh s12 ON s12.month = t.target - INTERVAL 12 MONTH
+        LEFT JOIN ac ON ac.m = t.target),
+  k AS (SELECT *, round((light + frequent) * (1 + share), 2) AS forecast FROM j)
+SELECT target, light, frequent, CAST(share AS DECIMAL(10,4)) AS share, forecast, actual,
+       {_hr('forecast * 100', 'actual', 2, num_scale=2, den_scale=2)} AS pct
+FROM k
+""".replace("\n, t AS", "SELECT * FROM (WITH t AS", 1) + ")")
+
+
+NEXT_MONTH_FORECAST_SQL = forecast_sql(["2017-05"])
+
+FORECAST_BACKTEST_SQL = (
+    "SELECT target, forecast, actual, pct FROM ("
+    + forecast_sql([f"2017-{m:02d}" for m in range(2, 13)]) + ")"
+)
+
+LIGHT_BUYER_RUN_RATE_SQL = _analysis_sql(f"""
+SELECT DATE '2017-04-01' AS month, coalesce(light_daily, 0) AS light_daily, coalesce(light_daily, 0) * 30 AS light FROM (
+  SELECT {_hr('sum(ds)', 'count(*)', 2, num_scale=3)} AS light_daily FROM (
+    SELECT o_date, sum(price) AS ds FROM (
+    SELECT * FROM (SELECT user_id, {_hr('s', 'n', 3, num_scale=2)} AS price, l AS o_date FROM (
+      SELECT user_id, count(*) AS n, sum(price) AS s, min(o_date) AS f, max(o_date) AS l FROM clean
+      WHERE o_date BETWEEN DATE '2016-04-01' AND DATE '2017-04-30' GROUP BY 1
+    ) WHERE (n = 1 AND f >= DATE '2016-11-01') OR (n = 2 AND f >= DATE '2016-10-01' AND l - f < 60))
+    ) WHERE o_date BETWEEN DATE '2017-04-01' AND DATE '2017-04-30' GROUP BY o_date))
+""")
+
+LINEAR_TREND_FORECAST_SQL = _archive_sql("""
+, mon AS (SELECT date_trunc('month', o_date) AS m, sum(price) AS y FROM clean GROUP BY 1),
+  span AS (SELECT min(m) AS f, max(m) AS l FROM mon),
+  ser AS (SELECT CAST(datediff('month', span.f, CAST(d AS DATE)) AS DOUBLE) AS x, CAST(coalesce(mon.y, 0) AS DOUBLE) AS y
+          FROM span, range(span.f, span.l + INTERVAL 1 MONTH, INTERVAL 1 MONTH) r(d) LEFT JOIN mon ON mon.m = d),
+  fit AS (SELECT regr_slope(y, x) AS b, regr_intercept(y, x) AS a, max(x) AS lx FROM ser)
+SELECT CAST(span.l + k * INTERVAL 1 MONTH AS DATE) AS month, CAST(lx + k AS INTEGER) AS x, a + b * (lx + k) AS predicted
+FROM fit, span, range(1, 13) r(k)
+""".replace("\n, mon AS", "SELECT * FROM (WITH mon AS", 1) + ")")
+
+COHORT_COEFFICIENTS_SQL = _analysis_sql(f"""
+, cr AS (SELECT strftime(f.fm, '%Y%m') AS cohort,
+               strptime(strftime(f.fm, '%Y%m') || '01', '%Y%m%d') AS cm, date_trunc('month', o.o_date) AS om,
+               sum(o.price) AS revenue
+        FROM clean o JOIN (SELECT user_id, min(o_date) AS fm FROM clean GROUP BY 1) f USING (user_id) GROUP BY 1, 2, 3),
+  last AS (SELECT max(om) AS lm FROM cr),
+  base AS (SELECT cohort, cm, revenue AS base FROM cr WHERE cm = om),
+  ages AS (SELECT b.cohort, b.cm, b.base, a.age FROM base b, last, range(0, 12) a(age)
+           WHERE b.cm + a.age * INTERVAL 1 MONTH <= last.lm),
+  co AS (SELECT a.cohort, CAST(a.age AS INTEGER) AS age, CAST(coalesce(c.revenue, 0) AS DOUBLE) / CAST(a.base AS DOUBLE) AS coefficient
+         FROM ages a LEFT JOIN cr c ON c.cohort = a.cohort AND c.om = a.cm + a.age * INTERVAL 1 MONTH)
+SELECT * FROM co UNION ALL SELECT 'all', age, avg(coefficient) FROM co GROUP BY age
+""".replace("\n, cr AS", "SELECT * FROM (WITH cr AS", 1) + ")")

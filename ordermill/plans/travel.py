@@ -102,3 +102,101 @@ def quarantine_travel_rows(spark: SparkSession, tables: dict[str, DataFrame], st
         flagged = df.withColumn("broken_rules", broken).where(F.size("broken_rules") > 0)
         flagged = flagged.drop(*[c for c in flagged.columns if c.startswith("_has_")])
         store.publish(flagged, f"{name}_quarantine")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw extracts registered as views under their names).
+# ---------------------------------------------------------------------------
+KEY_UNIQUENESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{k}' AS key_column, count(*) AS n_rows, count(*) FILTER (WHERE {k} IS NULL) AS n_null, "
+    f"count(DISTINCT {k}) AS n_distinct, count(*) = count(DISTINCT {k}) AND count(*) FILTER (WHERE {k} IS NULL) = 0 "
+    f"AS is_unique FROM {t}"
+    for t, k in [("order_archive", "id_o"), ("order_dump", "id_o"), ("price_fixes", "id_o"), ("basket_lines", "id_b"),
+                 ("attributes", "id_prop"), ("attr_values", "id_pv"), ("card_holders", "id_client"),
+                 ("card_payments", "id_transaction"), ("travellers", "id"), ("hotels", "id"), ("tickets", "id"),
+                 ("ticket_statuses", "id_ticket")]
+)
+
+MISSING_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    f"{blank} AS n_blank, {sentinel} AS n_sentinel FROM {t}"
+    for t, c, blank, sentinel in [
+        ("order_dump", "id_o", "0", "0"), ("order_dump", "user_id", "0", "0"),
+        ("order_dump", "price", "count(*) FILTER (WHERE trim(price) = '')",
+         "count(*) FILTER (WHERE starts_with(trim(price), '0,'))"),
+        ("order_dump", "o_date", "count(*) FILTER (WHERE trim(o_date) = '')",
+         "count(*) FILTER (WHERE o_date = '00.00.0000')"),
+        ("order_archive", "id_o", "0", "0"), ("order_archive", "user_id", "0", "0"),
+        ("order_archive", "price", "0", "count(*) FILTER (WHERE price = 0)"),
+        ("order_archive", "o_date", "count(*) FILTER (WHERE trim(o_date) = '')",
+         "count(*) FILTER (WHERE o_date = '00.00.0000')"),
+    ]
+)
+
+KEY_VIOLATIONS_SQL = """
+SELECT 'travellers' AS table_name, 'id' AS column_name, CAST(id AS VARCHAR) AS key_value, count(*) AS n_rows
+FROM travellers GROUP BY id HAVING count(*) > 1 OR id IS NULL
+UNION ALL SELECT 'hotels', 'id', CAST(id AS VARCHAR), count(*) FROM hotels GROUP BY id HAVING count(*) > 1 OR id IS NULL
+UNION ALL SELECT 'tickets', 'id', CAST(id AS VARCHAR), count(*) FROM tickets GROUP BY id HAVING count(*) > 1 OR id IS NULL
+UNION ALL SELECT 'travellers', 'phone', CAST(phone AS VARCHAR), count(*) FROM travellers WHERE phone IS NOT NULL
+  GROUP BY phone HAVING count(*) > 1
+UNION ALL SELECT 'travellers', 'email', lower(email), count(*) FROM travellers WHERE email IS NOT NULL
+  GROUP BY lower(email) HAVING count(*) > 1
+"""
+
+ORPHAN_ROWS_SQL = """
+SELECT 'tickets' AS table_name, 'client_id' AS column_name, 'travellers' AS parent, count(*) AS n_orphan_rows,
+       count(DISTINCT client_id) AS n_orphan_keys
+FROM tickets WHERE client_id IS NOT NULL AND client_id NOT IN (SELECT id FROM travellers WHERE id IS NOT NULL)
+UNION ALL SELECT 'tickets', 'hotel', 'hotels', count(*), count(DISTINCT hotel) FROM tickets
+  WHERE hotel IS NOT NULL AND hotel NOT IN (SELECT id FROM hotels WHERE id IS NOT NULL)
+UNION ALL SELECT 'ticket_statuses', 'id_ticket', 'tickets', count(*), count(DISTINCT id_ticket) FROM ticket_statuses
+  WHERE id_ticket IS NOT NULL AND id_ticket NOT IN (SELECT id FROM tickets WHERE id IS NOT NULL)
+"""
+
+PATTERN_VIOLATIONS_SQL = r"""
+SELECT DISTINCT id, 'phone' AS column_name, CAST(phone AS VARCHAR) AS value FROM travellers
+WHERE phone IS NOT NULL AND NOT regexp_full_match(CAST(phone AS VARCHAR), '[0-9]{11}')
+UNION
+SELECT DISTINCT id, 'email', email FROM travellers
+WHERE email IS NOT NULL AND NOT regexp_full_match(email,
+  '(?:[A-Za-z0-9](?:[A-Za-z0-9.-]{0,30}[A-Za-z0-9])?|[А-Яа-яЁё0-9](?:[А-Яа-яЁё0-9.-]{0,30}[А-Яа-яЁё0-9])?)@(?:[A-Za-z-]+\.)+[A-Za-z]{2,}')
+"""
+
+_DOMAIN_RULES = (
+    [(t, c, "not_null", f"{c} IS NULL") for t, cs in quality.NOT_NULL.items() for c in cs]
+    + [(t, c, "enum", f"{c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in vals)})")
+       for (t, c), vals in quality.ENUMS.items()]
+    + [(t, c, "length", f"length({c}) > {n}") for (t, c), n in quality.MAX_LENGTH.items()]
+    + [(t, c, "unsigned", f"{c} < 0") for t, cs in quality.UNSIGNED.items() for c in cs]
+)
+
+DOMAIN_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{r}' AS rule, count(*) FILTER (WHERE {cond}) AS n_violations "
+    f"FROM {t}"
+    for t, c, r, cond in _DOMAIN_RULES
+)
+
+TRAVELLER_DEDUP_SQL = """
+SELECT id, sum(copies) AS n_rows, count(*) AS n_versions, count(*) > 1 AS conflicting,
+       CASE WHEN count(*) = 1 THEN any_value(firstname) END AS firstname,
+       CASE WHEN count(*) = 1 THEN any_value(phone) END AS phone,
+       CASE WHEN count(*) = 1 THEN any_value(email) END AS email
+FROM (SELECT *, count(*) AS copies FROM travellers GROUP BY ALL) GROUP BY id
+"""
+
+FILL_DEFAULTS_SQL = """
+SELECT id, row_number() OVER (ORDER BY id) AS seq,
+       coalesce(ticket_issue_date, TIMESTAMP '2020-12-31 00:00:00') AS ticket_issue_date,
+       is_there_a_transplant, bonus_program, ticket_issue_date IS NULL AS defaulted
+FROM tickets
+"""
+
+CASCADE_CHANGES_SQL = """
+WITH listed AS (SELECT DISTINCT id AS hotel_id FROM hotels WHERE id % 50 = 0),
+t AS (SELECT t.id, t.hotel, (SELECT count(*) FROM ticket_statuses s WHERE s.id_ticket = t.id) AS n_status
+      FROM tickets t WHERE t.hotel IN (SELECT hotel_id FROM listed))
+SELECT l.hotel_id, CASE WHEN coalesce(sum(t.n_status), 0) > 0 THEN 'blocked' ELSE 'deleted' END AS outcome,
+       count(t.id) AS n_tickets, coalesce(sum(t.n_status), 0) AS n_blocking_rows
+FROM listed l LEFT JOIN t ON t.hotel = l.hotel_id GROUP BY l.hotel_id
+"""
