@@ -220,17 +220,17 @@ def impute_period(orders: DataFrame, start_md: str = "12-28", end_md: str = "12-
     )
 
 
-def with_imputed_period(orders: DataFrame, imputed: DataFrame, id_o: int = 0, user_id: int = 0) -> DataFrame:
-    """Orders without those in the imputed range, plus the estimate as one order dated at its end."""
-    bounds = imputed.select("range_start", "range_end", "estimate")
-    kept = orders.join(
-        F.broadcast(bounds.select("range_start", "range_end")),
-        F.col("o_date").between(F.col("range_start"), F.col("range_end")),
-        "left_anti",
-    )
-    added = bounds.where(F.col("estimate").isNotNull()).select(
+def with_imputed_period(orders: DataFrame, imputed: DataFrame, range_start: str, range_end: str,
+                        id_o: int = 0, user_id: int = 0) -> DataFrame:
+    """Orders outside ``[range_start, range_end]`` plus the estimate of ``impute_period`` as one order.
+
+    The range is a plain date filter that reaches the scan; the estimate is
+    appended dated ``range_end`` when it exists.
+    """
+    kept = orders.where(~F.col("o_date").between(_d(range_start), _d(range_end)))
+    added = imputed.where(F.col("estimate").isNotNull()).select(
         F.lit(id_o).cast("bigint").alias("id_o"), F.lit(user_id).cast("bigint").alias("user_id"),
-        F.col("estimate").cast(MONEY).alias("price"), F.col("range_end").alias("o_date"),
+        F.col("estimate").cast(MONEY).alias("price"), _d(range_end).alias("o_date"),
     )
     return kept.select("id_o", "user_id", "price", "o_date").unionByName(added)
 

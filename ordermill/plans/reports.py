@@ -423,13 +423,16 @@ def impute_period(spark: SparkSession, base_dir: str, year: int = 2018) -> DataF
     orders = _archive(spark, base_dir)
     est = forecast.impute_period(orders, "12-28", "12-31", year)
     est = _publish(spark, est, "year_end_estimate")
-    TableStore(spark).publish(forecast.with_imputed_period(orders, est), "archive_filled")
+    TableStore(spark).publish(
+        forecast.with_imputed_period(orders, est, f"{year}-12-28", f"{year}-12-31"), "archive_filled"
+    )
     return est
 
 
 def _filled_archive(spark: SparkSession, base_dir: str, year: int = 2018) -> DataFrame:
     orders = _archive(spark, base_dir)
-    return forecast.with_imputed_period(orders, forecast.impute_period(orders, "12-28", "12-31", year))
+    est = forecast.impute_period(orders, "12-28", "12-31", year)
+    return forecast.with_imputed_period(orders, est, f"{year}-12-28", f"{year}-12-31")
 
 
 def annual_forecast(spark: SparkSession, base_dir: str, base_year: int = 2018) -> DataFrame:

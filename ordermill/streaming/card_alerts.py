@@ -7,7 +7,7 @@ is the first payment whose running sum makes ``round(sum / limit * 100)``
 exceed the threshold.
 
 Every micro-batch appends its accepted payments to the holder history (the
-per-holder state, kept as a table) and then recomputes the alert only for
+per-holder state, kept as a table partitioned by holder bucket) and then recomputes the alert only for
 holders whose alert can change: holders without an alert yet, and holders
 that received a payment dated before their current alert. Payments after an
 existing alert cannot move it, so a busy card that crossed long ago costs
@@ -55,14 +55,31 @@ def first_limit_crossing(payments: DataFrame, holders: DataFrame, pct: float = 7
     )
 
 
+HISTORY_BUCKETS = 64
+
+
 def merge_alerts(store: TableStore, name: str, history: str, holders: DataFrame, pct: float):
-    """``foreachBatch`` sink: extend the history and refresh the alerts that can change."""
+    """``foreachBatch`` sink: extend the history and refresh the alerts that can change.
+
+    The history is partitioned by a hash bucket of the holder and by batch.
+    A replayed batch overwrites only its own partitions (dynamic partition
+    overwrite), and a refresh reads only the buckets of the holders it
+    recomputes, so the cost of a batch follows the holders it touches, not
+    the length of the history.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         accepted = batch.where(F.col("reject_rule").isNull()).select(
             "id_transaction", "id_client", "paid_at", "transaction_sum"
         )
-        accepted.write.mode("overwrite").parquet(f"{history}/batch={batch_id}")
+        bucket = F.pmod(F.xxhash64("id_client"), F.lit(HISTORY_BUCKETS))
+        prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            (accepted.withColumn("bucket", bucket).withColumn("batch", F.lit(batch_id))
+             .write.mode("overwrite").partitionBy("bucket", "batch").parquet(history))
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
         prev = previous_version(store, name, batch_id)
         alerts = spark.read.parquet(store.path(name, prev)) if prev else spark.createDataFrame([], ALERT_SCHEMA)
         touched = accepted.groupBy("id_client").agg(F.min(F.struct("paid_at", "id_transaction")).alias("earliest"))
@@ -70,11 +87,20 @@ def merge_alerts(store: TableStore, name: str, history: str, holders: DataFrame,
                              "id_client", "left").where(
             F.col("crossed_at").isNull()
             | (F.col("earliest") < F.struct(F.col("crossed_at"), F.col("a_tx")))
-        ).select("id_client")
-        all_payments = spark.read.parquet(history).where(F.col("batch") <= batch_id).drop("batch")
-        redo = first_limit_crossing(all_payments.join(stale, "id_client", "left_semi"), holders, pct)
-        kept = alerts.join(stale, "id_client", "left_anti")
-        store.publish(kept.unionByName(redo), name, batch_version(batch_id))
+        ).select("id_client", bucket.alias("bucket"))
+        # At most HISTORY_BUCKETS values: the partitions this batch must read.
+        buckets = [r.bucket for r in stale.select("bucket").distinct().collect()]
+        kept = alerts.join(stale.select("id_client"), "id_client", "left_anti")
+        if buckets:
+            history_rows = (
+                spark.read.parquet(history)
+                .where(F.col("bucket").isin(*buckets) & (F.col("batch") <= batch_id))
+                .drop("bucket", "batch")
+            )
+            redo = first_limit_crossing(history_rows.join(stale.select("id_client"), "id_client", "left_semi"),
+                                        holders, pct)
+            kept = kept.unionByName(redo)
+        store.publish(kept, name, batch_version(batch_id))
     return merge
 
 

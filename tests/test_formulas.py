@@ -24,7 +24,8 @@ def test_impute_period_golden(spark):
     r = forecast.impute_period(df, "12-28", "12-31", 2018).first()
     assert (r.a, r.b, r.c, r.g1, r.g0, r.estimate) == (Decimal("1740.00"), Decimal("1450.00"), Decimal("1000.00"),
                                                        20, 45, 1935)
-    filled = forecast.with_imputed_period(df, forecast.impute_period(df, "12-28", "12-31", 2018))
+    filled = forecast.with_imputed_period(df, forecast.impute_period(df, "12-28", "12-31", 2018),
+                                          "2018-12-28", "2018-12-31")
     last = filled.where("o_date = DATE'2018-12-31'").collect()
     assert [(x.id_o, x.user_id, x.price) for x in last] == [(0, 0, Decimal("1935.00"))]
 
