@@ -43,6 +43,26 @@ def heavy_order_users(weights: DataFrame, orders: DataFrame, threshold: float =
     return j.groupBy("user_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_heavy_orders"))
 
 
+def basket_value_check(lines: DataFrame, orders: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Orders whose price differs from the total of their basket lines by more than ``tolerance``.
+
+    The basket total is ``sum(q * price_for_one)`` over lines with known
+    quantity and unit price; lines are totalled per order (a partial
+    aggregate) before they meet the orders. Orders without usable lines are
+    not compared.
+    """
+    totals = (
+        lines.where(F.col("q").isNotNull() & F.col("price_for_one").isNotNull())
+        .groupBy("id_o").agg(F.sum(F.col("q") * F.col("price_for_one").cast("decimal(18,2)")).alias("basket_total"))
+    )
+    j = orders.select("id_o", "user_id", "price").join(totals, "id_o")
+    diff = F.col("price") - F.col("basket_total")
+    return j.where(F.abs(diff) > F.lit(tolerance)).select(
+        "id_o", "user_id", "price", F.col("basket_total").cast("decimal(20,2)").alias("basket_total"),
+        diff.cast("decimal(20,2)").alias("difference"),
+    )
+
+
 def basket_integrity(lines: DataFrame, values: DataFrame, orders_raw: DataFrame) -> DataFrame:
     """Counts of suspect basket lines per check, repeated lines counted each time.
 

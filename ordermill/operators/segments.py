@@ -138,12 +138,8 @@ def _snapshot_array(as_of_dates: list[str]) -> Column:
     return F.array(*[F.lit(d).cast("date") for d in sorted(as_of_dates)])
 
 
-def lifecycle_segments(orders: DataFrame, as_of_dates: list[str], rules: LifecycleRules = LifecycleRules()) -> DataFrame:
-    """Label each buyer with a lifecycle segment at each snapshot date.
-
-    Over the orders dated on or before a snapshot: ``n`` orders, ``days``
-    since the last one, ``cadence = round(days since the first / n - 1)``
-    and ``p``, the price of the earliest order by ``(o_date, id_o)``.
+def _lifecycle_state(orders: DataFrame, as_of_dates: list[str], rules: LifecycleRules) -> DataFrame:
+    """Segment, and revenue to date, of every buyer at every snapshot.
 
     Instead of copying every order once per snapshot, each order is tagged
     with the first snapshot on or after its date (an expression over the
@@ -162,13 +158,14 @@ def lifecycle_segments(orders: DataFrame, as_of_dates: list[str], rules: Lifecyc
     # earliest day. Both steps are min_by on primitive keys, so they stay hash
     # aggregates (a struct key would force a sort-based aggregate).
     daily = tagged.groupBy("user_id", "bucket", "o_date").agg(
-        F.count(F.lit(1)).alias("n"), F.min_by("price", "id_o").alias("p_day"),
+        F.count(F.lit(1)).alias("n"), F.min_by("price", "id_o").alias("p_day"), F.sum("price").alias("rev"),
     )
     per_bucket = daily.groupBy("user_id", "bucket").agg(
         F.sum("n").alias("n"),
         F.min("o_date").alias("first_date"),
         F.max("o_date").alias("last_date"),
         F.min_by("p_day", "o_date").alias("p_first"),
+        F.sum("rev").alias("rev"),
     )
     w = Window.partitionBy("user_id").orderBy("bucket")
     running = w.rowsBetween(Window.unboundedPreceding, 0)
@@ -177,6 +174,7 @@ def lifecycle_segments(orders: DataFrame, as_of_dates: list[str], rules: Lifecyc
         F.sum("n").over(running).alias("n"),
         F.min("first_date").over(running).alias("first_date"),
         F.first("p_first").over(running).alias("p"),
+        F.sum("rev").over(running).alias("revenue"),
         F.lead("bucket").over(w).alias("next_bucket"),
     )
     valid = F.filter(
@@ -195,7 +193,38 @@ def lifecycle_segments(orders: DataFrame, as_of_dates: list[str], rules: Lifecyc
         .when(cadence <= rules.supervip_cadence, "supervip")
         .otherwise("vip")
     )
-    return snap.select("as_of", F.col("user_id").cast("bigint"), category.alias("category"))
+    return snap.select("as_of", F.col("user_id").cast("bigint"), category.alias("category"), "revenue")
+
+
+def lifecycle_segments(orders: DataFrame, as_of_dates: list[str], rules: LifecycleRules = LifecycleRules()) -> DataFrame:
+    """Label each buyer with a lifecycle segment at each snapshot date.
+
+    Over the orders dated on or before a snapshot: ``n`` orders, ``days``
+    since the last one, ``cadence = round(days since the first / n - 1)``
+    and ``p``, the price of the earliest order by ``(o_date, id_o)``. See
+    ``LifecycleRules`` for the segment bounds.
+    """
+    return _lifecycle_state(orders, as_of_dates, rules).select("as_of", "user_id", "category")
+
+
+def lifecycle_revenue(orders: DataFrame, as_of_dates: list[str], rules: LifecycleRules = LifecycleRules()) -> DataFrame:
+    """Per snapshot and segment: buyers and the revenue of their orders dated on or before the snapshot.
+
+    Computed in the same pass as the segments, from running revenue over
+    (user, snapshot interval) rows. Segments nobody is in have 0 buyers and 0 revenue.
+    """
+    state = _lifecycle_state(orders, as_of_dates, rules)
+    agg = state.groupBy("as_of", "category").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("revenue").alias("revenue")
+    )
+    spark = orders.sparkSession
+    grid = spark.range(1).select(F.explode(_snapshot_array(as_of_dates)).alias("as_of")).crossJoin(
+        spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in LIFECYCLE_CATEGORIES])).alias("category"))
+    )
+    return F.broadcast(grid).join(agg, ["as_of", "category"], "left").select(
+        "as_of", "category", F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
+        F.coalesce("revenue", F.lit(0)).cast(SUM_MONEY).alias("revenue"),
+    )
 
 
 def lifecycle_counts(segments: DataFrame, as_of_dates: list[str]) -> DataFrame:

@@ -20,6 +20,12 @@ def heavy_order_users(spark: SparkSession, base_dir: str, threshold: float = 10)
     return baskets.heavy_order_users(order_weights(spark, base_dir), clean_archive(spark, base_dir).clean, threshold)
 
 
+def basket_value_check(spark: SparkSession, base_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """Clean archive orders whose price disagrees with their basket lines."""
+    return baskets.basket_value_check(read_table(spark, base_dir, "basket_lines"), clean_archive(spark, base_dir).clean,
+                                      tolerance)
+
+
 def basket_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
     return baskets.basket_integrity(
         read_table(spark, base_dir, "basket_lines"), read_table(spark, base_dir, "attr_values"),
@@ -75,3 +81,11 @@ SELECT kind, count(*) AS n_rows, count(DISTINCT id_prod) AS n_products FROM (
   FROM attr_values WHERE id_prop IN (SELECT id_prop FROM attributes WHERE name = 'weight')
 ) GROUP BY kind
 """
+
+BASKET_VALUE_CHECK_SQL = f"""
+WITH clean AS ({CLEAN_ARCHIVE_SQL}),
+t AS (SELECT id_o, sum(q * CAST(price_for_one AS DECIMAL(18,2))) AS basket_total FROM basket_lines
+      WHERE q IS NOT NULL AND price_for_one IS NOT NULL GROUP BY id_o)
+SELECT c.id_o, c.user_id, c.price, t.basket_total, c.price - t.basket_total AS difference
+FROM clean c JOIN t USING (id_o) WHERE abs(c.price - t.basket_total) > 0.01
+"""

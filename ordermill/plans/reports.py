@@ -316,6 +316,11 @@ def lifecycle_trend(spark: SparkSession, base_dir: str, as_of_dates: list[str] |
     return out
 
 
+def lifecycle_revenue(spark: SparkSession, base_dir: str, as_of_dates: list[str] | None = None) -> DataFrame:
+    """Buyers and their revenue to date per lifecycle segment at each snapshot."""
+    return segments.lifecycle_revenue(build_analysis_orders(spark, base_dir), as_of_dates or SNAPSHOTS)
+
+
 def lifecycle_transitions(spark: SparkSession, base_dir: str, as_of_dates: list[str] | None = None) -> DataFrame:
     dates = as_of_dates or SNAPSHOTS
     return segments.lifecycle_transitions(lifecycle_segments(spark, base_dir, dates), dates)
@@ -999,3 +1004,17 @@ COHORT_COEFFICIENTS_SQL = _analysis_sql(f"""
          FROM ages a LEFT JOIN cr c ON c.cohort = a.cohort AND c.om = a.cm + a.age * INTERVAL 1 MONTH)
 SELECT * FROM co UNION ALL SELECT 'all', age, avg(coefficient) FROM co GROUP BY age
 """.replace("\n, cr AS", "SELECT * FROM (WITH cr AS", 1) + ")")
+
+
+LIFECYCLE_REVENUE_SQL = _analysis_sql(f"""
+, seg AS ({lifecycle_segments_sql(SNAPSHOTS)}),
+  rev AS (SELECT s.as_of, o.user_id, sum(o.price) AS revenue
+          FROM (SELECT CAST(d AS DATE) AS as_of FROM (VALUES {_snapshot_values(SNAPSHOTS)}) v(d)) s
+          JOIN clean o ON o.o_date <= s.as_of GROUP BY 1, 2)
+SELECT s.as_of, c.category, count(seg.user_id) AS users, coalesce(sum(rev.revenue), 0) AS revenue
+FROM (SELECT CAST(d AS DATE) AS as_of FROM (VALUES {_snapshot_values(SNAPSHOTS)}) v(d)) s
+CROSS JOIN (VALUES ('new'), ('regular'), ('lost'), ('vip'), ('supervip')) c(category)
+LEFT JOIN seg ON seg.as_of = s.as_of AND seg.category = c.category
+LEFT JOIN rev ON rev.as_of = seg.as_of AND rev.user_id = seg.user_id
+GROUP BY 1, 2
+""".replace("\n, seg AS", "SELECT * FROM (WITH seg AS", 1) + ")")

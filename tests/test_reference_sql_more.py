@@ -42,6 +42,8 @@ CASES = [
     ("light_buyer_run_rate", R.light_buyer_run_rate, R.LIGHT_BUYER_RUN_RATE_SQL),
     ("linear_trend_forecast", R.linear_trend_forecast, R.LINEAR_TREND_FORECAST_SQL),
     ("cohort_coefficients", R.cohort_coefficients, R.COHORT_COEFFICIENTS_SQL),
+    ("lifecycle_revenue", R.lifecycle_revenue, R.LIFECYCLE_REVENUE_SQL),
+    ("basket_value_check", B.basket_value_check, B.BASKET_VALUE_CHECK_SQL),
     ("stream_daily_orders", daily_orders.stream_daily_orders, R.STREAM_DAILY_ORDERS_SQL),
     ("stream_new_buyers", new_buyers.stream_new_buyers, R.STREAM_NEW_BUYERS_SQL),
 ]
