@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.cleaning import ORDER_COLUMNS, drop_heavy_users, filter_price_band
 from ordermill.operators.retention import user_months
-from ordermill.plans.order_loads import clean_dump
+from ordermill.plans.order_loads import by_date, clean_dump
 from ordermill.sources.store import TableStore
 
 
@@ -23,8 +23,8 @@ def analysis_orders_from(clean: DataFrame, lo: float = 100, hi: float = 150_000,
 
 def _analysis_version(spark: SparkSession, base_dir: str, store: TableStore) -> tuple[str, str]:
     load = clean_dump(spark, base_dir, store)
-    version = load.clean_path.rstrip("/").rsplit("/", 1)[1] + "-a1"
-    path = store.publish(analysis_orders_from(load.clean), "analysis_orders", version)
+    version = load.clean_path.rstrip("/").rsplit("/", 1)[1] + "-a2"
+    path = store.publish(by_date(analysis_orders_from(load.clean)), "analysis_orders", version)
     return path, version
 
 

@@ -71,6 +71,16 @@ def _stage(store: TableStore, df: DataFrame, name: str, version: str, stop_after
     return store.spark.read.parquet(path)
 
 
+def by_date(orders: DataFrame) -> DataFrame:
+    """Lay order rows out by date: each file covers a narrow, sorted date range.
+
+    The date-range filters of the analytics jobs then skip files and row
+    groups through Parquet min/max statistics, without adding a partition
+    column to the table.
+    """
+    return orders.repartitionByRange("o_date").sortWithinPartitions("o_date", "id_o")
+
+
 def _quarantine_rows(df: DataFrame, rule: str | None = None) -> DataFrame:
     out = df
     if rule is not None:
@@ -98,7 +108,7 @@ def _publish_outputs(spark: SparkSession, store: TableStore, prefix: str, finger
     (``kept`` or the rule that removed it). All three outputs are filters or
     single aggregates over written tables, so no stage is computed twice.
     """
-    clean_path = store.publish(resolved.where(F.col("outcome") == "kept").select(*ORDER_COLUMNS),
+    clean_path = store.publish(by_date(resolved.where(F.col("outcome") == "kept").select(*ORDER_COLUMNS)),
                                f"{prefix}_clean", fingerprint)
     if stop_after == f"{prefix}_clean":
         raise StopRequested(f"{prefix}_clean")
@@ -211,7 +221,7 @@ def load_order_archive_job(spark: SparkSession, raw: DataFrame, fixes: DataFrame
 # ---------------------------------------------------------------------------
 def clean_dump(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> LoadResult:
     store = store or TableStore(spark)
-    params = {"job": "order_dump", "min_price": 50, "drop_dearest": 1, "v": 2}
+    params = {"job": "order_dump", "min_price": 50, "drop_dearest": 1, "v": 3}
     fp = input_fingerprint(spark, [table_path(base_dir, "order_dump")], params)
     return load_order_dump_job(spark, read_table(spark, base_dir, "order_dump"), store, fp)
 
@@ -219,7 +229,7 @@ def clean_dump(spark: SparkSession, base_dir: str, store: TableStore | None = No
 def clean_archive(spark: SparkSession, base_dir: str, store: TableStore | None = None,
                   stop_after: str | None = None) -> LoadResult:
     store = store or TableStore(spark)
-    params = {"job": "order_archive", "lo": 50, "hi": 1_000_000, "v": 2}
+    params = {"job": "order_archive", "lo": 50, "hi": 1_000_000, "v": 3}
     fp = input_fingerprint(spark, [table_path(base_dir, "order_archive"), table_path(base_dir, "price_fixes")], params)
     return load_order_archive_job(
         spark, read_table(spark, base_dir, "order_archive"), read_table(spark, base_dir, "price_fixes"),
