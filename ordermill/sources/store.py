@@ -23,15 +23,21 @@ POINTER = "_CURRENT"
 def work_root(spark: SparkSession) -> str:
     """Shared folder for this library's tables and stream checkpoints.
 
-    Taken from the session's checkpoint directory; when the session has
-    none, one is set under the SQL warehouse directory, which a cluster
-    places on shared storage.
+    It sits in the folder the session names in ``spark.checkpoint.dir``
+    (on a cluster, shared storage), not in the per-application subfolder
+    Spark creates under it, so committed tables are found again by later
+    applications. Without that setting, the folder of a checkpoint directory
+    set on the context is used; failing both, one is set under the SQL
+    warehouse directory.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
-    base = current or conf_dir
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        current = spark.sparkContext.getCheckpointDir()
+        if current:
+            base = current.rstrip("/").rsplit("/", 1)[0]
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/") + "/ordermill"
 
