@@ -24,14 +24,18 @@ def analysis_orders_from(clean: DataFrame, lo: float = 100, hi: float = 150_000,
 def _analysis_version(spark: SparkSession, base_dir: str, store: TableStore) -> tuple[str, str]:
     load = clean_dump(spark, base_dir, store)
     version = load.clean_path.rstrip("/").rsplit("/", 1)[1] + "-a2"
+    target = store.path("analysis_orders", version)
+    if store.committed(target) and store.current_version("analysis_orders") == version:
+        return target, version
     path = store.publish(by_date(analysis_orders_from(load.clean)), "analysis_orders", version)
     return path, version
 
 
 def build_analysis_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the analysis order table for the export under ``base_dir`` and return it."""
-    path, _ = _analysis_version(spark, base_dir, TableStore(spark))
-    return spark.read.parquet(path)
+    store = TableStore(spark)
+    path, _ = _analysis_version(spark, base_dir, store)
+    return store.read_path(path)
 
 
 def analysis_user_months(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,5 +47,4 @@ def analysis_user_months(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     store = TableStore(spark)
     path, version = _analysis_version(spark, base_dir, store)
-    facts = store.publish(user_months(spark.read.parquet(path)), "analysis_user_months", version)
-    return spark.read.parquet(facts)
+    return store.publish_and_read(user_months(store.read_path(path)), "analysis_user_months", version)

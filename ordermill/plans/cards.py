@@ -24,11 +24,11 @@ def load_payments(spark: SparkSession, base_dir: str, store: TableStore | None =
     )
     classified = tx.classify_payments(read_table(spark, base_dir, "card_payments"),
                                       read_table(spark, base_dir, "card_holders"))
-    staged = spark.read.parquet(store.publish(classified, "card_payments_classified", fp))
+    staged = store.publish_and_read(classified, "card_payments_classified", fp)
     ok = staged.where(F.col("reject_rule").isNull()).select("id_transaction", "id_client", "paid_at", "transaction_sum")
     bad = staged.where(F.col("reject_rule").isNotNull()).drop("paid_at")
-    accepted = spark.read.parquet(store.publish(ok, "card_payments_accepted", fp))
-    quarantine = spark.read.parquet(store.publish(bad, "card_payments_quarantine", fp))
+    accepted = store.publish_and_read(ok, "card_payments_accepted", fp)
+    quarantine = store.publish_and_read(bad, "card_payments_quarantine", fp)
     return accepted, quarantine
 
 
@@ -58,7 +58,7 @@ def card_limit_report(spark: SparkSession, base_dir: str, pct: float = 70) -> Da
     summary = tx.client_transaction_summary(holders, accepted).join(
         over.select("id_client", F.lit(True).alias("_over")), "id_client", "left"
     ).withColumn("over_limit", F.coalesce("_over", F.lit(False))).drop("_over")
-    out = spark.read.parquet(store.publish(summary, "card_holder_summary"))
+    out = store.publish_and_read(summary, "card_holder_summary")
     store.export_csv(over.orderBy("id_client"), "over_limit_holders")
     return out
 

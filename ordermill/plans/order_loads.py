@@ -68,7 +68,7 @@ def _stage(store: TableStore, df: DataFrame, name: str, version: str, stop_after
     path = store.publish(df, name, version)
     if stop_after == name:
         raise StopRequested(name)
-    return store.spark.read.parquet(path)
+    return store.read_path(path)
 
 
 def by_date(orders: DataFrame) -> DataFrame:
@@ -99,6 +99,15 @@ def _quarantine_rows(df: DataFrame, rule: str | None = None) -> DataFrame:
 MISSING_FIELD_RULES = ["null_id_o", "null_user_id", "blank_price", "blank_o_date", "sub_unit_price", "zero_date"]
 
 
+def _committed_outputs(store: TableStore, prefix: str, fingerprint: str) -> LoadResult | None:
+    """The outputs of an earlier run on the same input, when all three were committed."""
+    paths = [store.path(f"{prefix}_{part}", fingerprint) for part in ("clean", "quarantine", "step_counts")]
+    if not all(store.committed(p) for p in paths):
+        return None
+    clean, quarantine, counts = (store.read_path(p) for p in paths)
+    return LoadResult(clean, quarantine, counts, paths[0])
+
+
 def _publish_outputs(spark: SparkSession, store: TableStore, prefix: str, fingerprint: str,
                      staged: DataFrame, resolved: DataFrame, steps: list[tuple[str, object]],
                      stop_after: str | None) -> LoadResult:
@@ -127,7 +136,7 @@ def _publish_outputs(spark: SparkSession, store: TableStore, prefix: str, finger
         n=len(names), body=", ".join(f"{i}, '{n}', cast({n} as bigint)" for i, n in enumerate(names))
     )
     c_path = store.publish(wide.selectExpr(stack), f"{prefix}_step_counts", fingerprint)
-    return LoadResult(spark.read.parquet(clean_path), spark.read.parquet(q_path), spark.read.parquet(c_path),
+    return LoadResult(store.read_path(clean_path), store.read_path(q_path), store.read_path(c_path),
                       clean_path)
 
 
@@ -141,6 +150,9 @@ def load_order_dump_job(spark: SparkSession, raw: DataFrame, store: TableStore,
     and reject ids whose rows disagree; (4) keep price >= ``min_price``;
     (5) remove the ``drop_dearest`` dearest orders (ties: smaller id).
     """
+    done = None if stop_after else _committed_outputs(store, "order_dump", fingerprint)
+    if done is not None:
+        return done
     classified = classify_dump_rows(raw)
     staged = _stage(
         store,
@@ -186,6 +198,9 @@ def load_order_archive_job(spark: SparkSession, raw: DataFrame, fixes: DataFrame
     whose rows disagree; (3) replace prices from the correction log (latest
     fix wins) before (4) keeping prices in ``[lo, hi]``.
     """
+    done = None if stop_after else _committed_outputs(store, "order_archive", fingerprint)
+    if done is not None:
+        return done
     classified = classify_archive_rows(raw, first_day, last_day)
     staged = _stage(
         store,

@@ -34,7 +34,7 @@ def _archive(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     store = TableStore(spark)
-    return spark.read.parquet(store.publish(df, name))
+    return store.publish_and_read(df, name)
 
 
 # ---------------------------------------------------------------------------
@@ -358,7 +358,7 @@ def lifecycle_report(spark: SparkSession, base_dir: str, as_of_dates: list[str]
     orders = build_analysis_orders(spark, base_dir)
     store = TableStore(spark)
     seg_path = store.publish(segments.lifecycle_segments(orders, dates), "lifecycle_segments", partition_by=["as_of"])
-    segs = spark.read.parquet(seg_path)
+    segs = store.read_path(seg_path)
     counts = segments.lifecycle_counts(segs, dates)
     counts_path = store.path("lifecycle_counts_by_snapshot")
     prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -374,7 +374,7 @@ def lifecycle_report(spark: SparkSession, base_dir: str, as_of_dates: list[str]
     if bad:
         raise ValueError(f"lifecycle segments do not add up to the base at {bad} snapshot(s)")
     store.export_csv(segments.lifecycle_trend(counts, dates).orderBy("category"), "lifecycle_trend")
-    return spark.read.parquet(counts_path).select("as_of", "category", "users").where(
+    return store.read_path(counts_path).select("as_of", "category", "users").where(
         F.col("as_of").isin(*[F.lit(d).cast("date") for d in dates])
     )
 

@@ -51,7 +51,7 @@ def cascade_changes(spark: SparkSession, base_dir: str, every: int = 50) -> Data
     deleted = t["hotels"].where(F.col("id") % every == 0).select("id")
     outcome, hotels_after, tickets_after = quality.cascade_changes(t["hotels"], t["tickets"], t["ticket_statuses"], deleted)
     store = TableStore(spark)
-    out = spark.read.parquet(store.publish(outcome, "hotel_deletions"))
+    out = store.publish_and_read(outcome, "hotel_deletions")
     store.publish(hotels_after, "hotels")
     store.publish(tickets_after, "tickets")
     return out
@@ -65,7 +65,7 @@ def travel_schema_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit summary of every declared rule; violating rows are quarantined per table."""
     t = _tables(spark, base_dir)
     store = TableStore(spark)
-    summary = spark.read.parquet(store.publish(quality.travel_schema_audit(t), "travel_audit_summary"))
+    summary = store.publish_and_read(quality.travel_schema_audit(t), "travel_audit_summary")
     quarantine_travel_rows(spark, t, store)
     return summary
 

@@ -12,12 +12,17 @@ The root defaults to a folder beside the session's checkpoint directory
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 POINTER = "_CURRENT"
+# Schema of a committed version, kept beside its data files. Reading with it
+# spares the job Spark otherwise runs to infer the schema from Parquet footers.
+SCHEMA_FILE = "_schema.json"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -70,10 +75,14 @@ class TableStore:
         return self.exists(p + "/_SUCCESS")
 
     def read_text(self, p: str) -> str | None:
-        if not self.exists(p):
-            return None
+        """First line of a small text file, or None when it does not exist."""
         fs = self._fs(p)
-        stream = fs.open(self._hpath(p))
+        try:
+            stream = fs.open(self._hpath(p))
+        except Exception as e:
+            if "FileNotFoundException" in str(e):
+                return None
+            raise
         try:
             reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
             line = reader.readLine()
@@ -110,11 +119,19 @@ class TableStore:
         """
         version = version or f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         target = self.path(name, version)
-        if not self.committed(target):
+        written = self.committed(target)
+        if not written:
             writer = df.write.mode("overwrite")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(target)
+        if not written or not self.exists(f"{target}/{SCHEMA_FILE}"):
+            schema = df.schema
+            if partition_by:
+                data = [f for f in schema.fields if f.name not in partition_by]
+                parts = [schema[c] for c in partition_by]
+                schema = StructType(data + parts)
+            self.write_text_atomic(f"{target}/{SCHEMA_FILE}", schema.json())
         if self.current_version(name) != version:
             self.write_text_atomic(self.path(name, POINTER), version)
         return target
@@ -135,7 +152,19 @@ class TableStore:
         version = self.current_version(name)
         if version is None:
             raise FileNotFoundError(f"table {name!r} has not been published under {self.root}")
-        return self.spark.read.parquet(self.path(name, version))
+        return self.read_path(self.path(name, version))
+
+    def read_path(self, target: str) -> DataFrame:
+        """Read a committed version, with its recorded schema when there is one."""
+        text = self.read_text(f"{target}/{SCHEMA_FILE}")
+        reader = self.spark.read
+        if text:
+            reader = reader.schema(StructType.fromJson(json.loads(text)))
+        return reader.parquet(target)
+
+    def publish_and_read(self, df: DataFrame, name: str, version: str | None = None) -> DataFrame:
+        """Publish ``df`` as table ``name`` and return the written table."""
+        return self.read_path(self.publish(df, name, version))
 
     def append(self, df: DataFrame, name: str) -> None:
         """Append rows to an append-only log table (no versioning)."""

@@ -75,13 +75,13 @@ def merge_alerts(store: TableStore, name: str, history: str, holders: DataFrame,
         bucket = F.pmod(F.xxhash64("id_client"), F.lit(HISTORY_BUCKETS))
         prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        logged = accepted.withColumn("bucket", bucket).withColumn("batch", F.lit(batch_id))
         try:
-            (accepted.withColumn("bucket", bucket).withColumn("batch", F.lit(batch_id))
-             .write.mode("overwrite").partitionBy("bucket", "batch").parquet(history))
+            logged.write.mode("overwrite").partitionBy("bucket", "batch").parquet(history)
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
         prev = previous_version(store, name, batch_id)
-        alerts = spark.read.parquet(store.path(name, prev)) if prev else spark.createDataFrame([], ALERT_SCHEMA)
+        alerts = store.read_path(store.path(name, prev)) if prev else spark.createDataFrame([], ALERT_SCHEMA)
         touched = accepted.groupBy("id_client").agg(F.min(F.struct("paid_at", "id_transaction")).alias("earliest"))
         stale = touched.join(alerts.select("id_client", "crossed_at", F.col("id_transaction").alias("a_tx")),
                              "id_client", "left").where(
@@ -93,7 +93,7 @@ def merge_alerts(store: TableStore, name: str, history: str, holders: DataFrame,
         kept = alerts.join(stale.select("id_client"), "id_client", "left_anti")
         if buckets:
             history_rows = (
-                spark.read.parquet(history)
+                spark.read.schema(logged.schema).parquet(history)
                 .where(F.col("bucket").isin(*buckets) & (F.col("batch") <= batch_id))
                 .drop("bucket", "batch")
             )

@@ -48,7 +48,7 @@ def merge_updated_days(store: TableStore, name: str):
         prev = previous_version(store, name, batch_id)
         updated = batch.select("o_date", "n_orders", "revenue")
         if prev is not None:
-            old = spark.read.parquet(store.path(name, prev))
+            old = store.read_path(store.path(name, prev))
             updated = old.join(updated.select("o_date"), "o_date", "left_anti").unionByName(updated)
         store.publish(updated, name, batch_version(batch_id))
     return merge

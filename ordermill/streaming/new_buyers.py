@@ -72,7 +72,7 @@ def merge_month_changes(store: TableStore, name: str):
         if prev is None:
             merged = deltas.select("month", F.col("d").alias("new_users"))
         else:
-            old = spark.read.parquet(store.path(name, prev))
+            old = store.read_path(store.path(name, prev))
             merged = old.join(deltas, "month", "full").select(
                 "month", (F.coalesce("new_users", F.lit(0)) + F.coalesce("d", F.lit(0))).alias("new_users")
             )

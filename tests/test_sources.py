@@ -58,3 +58,21 @@ def test_report_export_has_one_file_with_header(spark, scratch):
     with open(files[0], encoding="utf-8") as f:
         lines = f.read().splitlines()
     assert lines == ["year,month,n", "2016,1,5", "2016,2,7"]
+
+
+def test_recorded_schema_matches_what_spark_infers(spark, scratch):
+    store = TableStore(spark, scratch)
+    df = spark.createDataFrame(
+        [(1, "a", Decimal("1.50"), dt.date(2016, 1, 31)), (2, None, None, dt.date(2016, 2, 29))],
+        "id bigint, name string, price decimal(18,2), as_of date",
+    )
+    flat = store.publish(df, "flat", "v1")
+    parted = store.publish(df, "parted", "v1", partition_by=["as_of"])
+    for target in (flat, parted):
+        assert os.path.exists(os.path.join(target, "_schema.json"))
+        recorded, inferred = store.read_path(target), spark.read.parquet(target)
+        assert [(f.name, f.dataType) for f in recorded.schema] == [(f.name, f.dataType) for f in inferred.schema]
+        assert sorted(recorded.collect()) == sorted(inferred.collect())
+    # A version written before schemas were recorded is still readable.
+    os.remove(os.path.join(flat, "_schema.json"))
+    assert store.read_path(flat).count() == 2
