@@ -103,15 +103,29 @@ def _key_value(rule: KeyRule) -> Column:
 
 
 def key_violations(tables: dict[str, DataFrame], rules: list[KeyRule] = TRAVEL_KEYS) -> DataFrame:
-    """Repeated key values (and NULL rows for primary keys), with their row counts."""
-    frames = []
+    """Repeated key values (and NULL rows for primary keys), with their row counts.
+
+    All key rules of one table are checked in one pass: each row yields one
+    ``(rule, key_value)`` pair per rule, and a single aggregate counts them,
+    so a table is scanned and shuffled once however many keys it declares.
+    """
+    by_table: dict[str, list[KeyRule]] = {}
     for r in rules:
-        counts = tables[r.table].groupBy(_key_value(r).alias("key_value")).agg(F.count(F.lit(1)).alias("n_rows"))
-        bad = (F.col("key_value").isNotNull() & (F.col("n_rows") > 1))
-        if r.primary:
-            bad = bad | F.col("key_value").isNull()
+        by_table.setdefault(r.table, []).append(r)
+    frames = []
+    for table, rs in by_table.items():
+        pairs = F.array(*[F.struct(F.lit(i).alias("rule"), _key_value(r).alias("key_value")) for i, r in enumerate(rs)])
+        keyed = tables[table].select(F.explode(pairs).alias("k")).select("k.rule", "k.key_value")
+        counts = keyed.groupBy("rule", "key_value").agg(F.count(F.lit(1)).alias("n_rows"))
+        primary = [i for i, r in enumerate(rs) if r.primary]
+        bad = F.col("key_value").isNotNull() & (F.col("n_rows") > 1)
+        if primary:
+            bad = bad | (F.col("key_value").isNull() & F.col("rule").isin(*primary))
+        column_name = F.lit(None).cast("string")
+        for i, r in enumerate(rs):
+            column_name = F.when(F.col("rule") == i, F.lit(r.column)).otherwise(column_name)
         frames.append(counts.where(bad).select(
-            F.lit(r.table).alias("table_name"), F.lit(r.column).alias("column_name"),
+            F.lit(table).alias("table_name"), column_name.alias("column_name"),
             "key_value", F.col("n_rows").cast("bigint"),
         ))
     return _union(frames)

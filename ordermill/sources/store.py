@@ -6,7 +6,7 @@ to it with an atomic rename. Readers always follow the pointer, so they see
 either the old table or the new one, never a half-written one, and a job
 that dies mid-write leaves the published table untouched.
 
-The root defaults to a folder beside the session's checkpoint directory
+The root defaults to a folder in the session's checkpoint directory
 (``spark.checkpoint.dir``), which on a cluster names shared storage.
 """
 
