@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from ordermill.llm.common import checkpoint, let
 SPACE = "▁"
 MOST_WORDS = 150_000
 #: New words that a worker remembers besides; beyond that it starts afresh.
-REMEMBER = 600_000
+REMEMBER = 300_000
 #: Longer words are left to the model's encoder: folding takes time that grows with the square of the length.
 MOST_CHARS = 48
 #: Words of a marked text: spaces with what follows up to the next space or line break, and line breaks.
@@ -52,7 +53,8 @@ def lattice(words: DataFrame, pieces: DataFrame, first_byte: int) -> DataFrame:
     """
     longest = pieces.agg(F.max(F.char_length("piece"))).first()[0] or 1
     n = F.char_length("word")
-    cut = words.repartition("word").select("word", n.alias("n"), F.explode(F.sequence(F.lit(0), n - 1)).alias("a"))
+    partitions = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a word has few bytes and much work: don't gather them by size
+    cut = words.repartition(partitions, "word").select("word", n.alias("n"), F.explode(F.sequence(F.lit(0), n - 1)).alias("a"))
     cut = cut.select("word", "a", F.explode(F.sequence(F.col("a") + 1, F.least(F.col("n"), F.col("a") + longest))).alias("b"))
     cut = cut.withColumn("piece", F.substring("word", F.col("a") + 1, F.col("b") - F.col("a")))
     code = F.hex(F.encode("piece", "UTF-8"))
@@ -118,50 +120,56 @@ def frequent_words(docs: DataFrame) -> DataFrame:
     return counts.where(F.col("count") >= least).select("word")
 
 
+def _values(sp: sentencepiece.SentencePieceProcessor) -> list[bytes]:
+    """What each id adds to the decoded text."""
+
+    def value(i: int) -> bytes:
+        piece = sp.id_to_piece(i)
+        return bytes([int(piece[3:5], 16)]) if sp.is_byte(i) else b"" if sp.is_control(i) else piece.replace(SPACE, " ").encode()
+
+    return [value(i) for i in range(sp.get_piece_size())]
+
+
+def _text(ids: list[int], values: list[bytes]) -> str:
+    return b"".join(map(values.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+
+
 def _encoder(model: bytes, dictionary):
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Encodes and decodes a few hundred texts at a time, so that memory doesn't depend on Arrow's batches."""
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
-        known, own, split = dictionary.value, {}, re.compile(WORDS).findall
+        known, own, split, values = dictionary.value, {}, re.compile(WORDS).findall, _values(sp)
         line = len(sp.encode("\n"))
-        for texts in batches:
-            out = []
-            for text in texts:
-                words = split(SPACE + text.replace(" ", SPACE)) if text else []
-                if len(own) > REMEMBER:
-                    own.clear()
-                if new := [x for x in set(words) if x not in known and x not in own]:
-                    for word, ids in zip(new, sp.encode(["\n" + x for x in new], num_threads=1)):  # behind a line break the model adds no space of its own
-                        own[word] = np.array(ids[line:], "<i4").tobytes()
-                out.append(np.frombuffer(b"".join([known.get(x) or own[x] for x in words]), "<i4"))
-            yield pd.Series(out)
-
-    return of
 
+        def encode(text: str) -> np.ndarray:
+            words = split(SPACE + text.replace(" ", SPACE)) if text else []
+            if len(own) > REMEMBER:
+                own.clear()
+            if new := [x for x in set(words) if x not in known and x not in own]:
+                for word, ids in zip(new, sp.encode(["\n" + x for x in new], num_threads=1)):  # behind a line break the model adds no space of its own
+                    own[word] = np.array(ids[line:], "<i4").tobytes()
+            return np.frombuffer(b"".join([known.get(x) or own[x] for x in words]), "<i4")
+
+        for batch in batches:
+            for part in (batch.slice(at, 256) for at in range(0, batch.num_rows, 256)):
+                texts = [x or "" for x in part.column("text").to_pylist()]
+                ids = [encode(x) for x in texts]
+                sizes = np.array([len(x) for x in ids], "i4")
+                lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype("i4"), np.concatenate(ids))
+                same = [_text(x.tolist(), values) == text.replace(SPACE, " ") for x, text in zip(ids, texts)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes), lists, pa.array(same)], ["doc_id", "n_tokens", "ids", "round_trip"])
 
-def encode(docs: DataFrame, model: bytes) -> DataFrame:
-    """``doc_id``, ``text`` and ``ids`` of every row of ``docs``. A null text has no ids, like an empty one."""
-    spark = docs.sparkSession
-    first_byte = sentencepiece.SentencePieceProcessor(model_proto=model).piece_to_id("<0x00>")
-    words = encode_words(frequent_words(docs), piece_table(spark, model), first_byte).toPandas()
-    dictionary = spark.sparkContext.broadcast({w: np.array(i, "<i4").tobytes() for w, i in zip(words["word"], words["ids"])})
-    ids = F.pandas_udf(_encoder(model, dictionary), "array<int>")
-    return docs.select("doc_id", "text", ids(F.col("text")).alias("ids"))
+    return of
 
 
 def decode(ids: Column, model: bytes) -> Column:
     """The text that ids stand for, as the model's own decoder gives it: bytes joined, marks turned to spaces, the first space dropped."""
-    sp = sentencepiece.SentencePieceProcessor(model_proto=model)
-
-    def value(i: int) -> bytes:
-        piece = sp.id_to_piece(i)
-        return bytes([int(piece[3:5], 16)]) if sp.is_byte(i) else b"" if sp.is_control(i) else piece.replace(SPACE, " ").encode()
-
-    table = [value(i) for i in range(sp.get_piece_size())]
 
     @F.pandas_udf("string")
     def of(all_ids: pd.Series) -> pd.Series:
-        join = lambda x: b"".join(map(table.__getitem__, x.tolist())).decode("utf-8", "replace")
-        return pd.Series([None if x is None else join(x).removeprefix(" ") for x in all_ids], dtype=object)
+        values = _values(sentencepiece.SentencePieceProcessor(model_proto=model))
+        return pd.Series([None if x is None else _text(x.tolist(), values) for x in all_ids], dtype=object)
 
     return of(ids)
 
@@ -172,11 +180,13 @@ def read_model(tokenizer_dir: str | None = None) -> bytes:
 
 
 def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per document its ``ids``, their number, and whether decoding them gives the text back."""
-    model = read_model(tokenizer_dir)
-    encoded = encode(docs.select("doc_id", "text"), model)
-    same = decode(F.col("ids"), model) == F.translate(F.coalesce("text", F.lit("")), SPACE, " ")
-    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", same.alias("round_trip"))
+    """``doc_id``, ``n_tokens``, ``ids``, and whether decoding the ids gave the text back. A null text has no ids, like an empty one."""
+    spark, model = docs.sparkSession, read_model(tokenizer_dir)
+    first_byte = sentencepiece.SentencePieceProcessor(model_proto=model).piece_to_id("<0x00>")
+    words = encode_words(frequent_words(docs), piece_table(spark, model), first_byte).toPandas()
+    dictionary = spark.sparkContext.broadcast({w: np.array(i, "<i4").tobytes() for w, i in zip(words["word"], words["ids"])})
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(_encoder(model, dictionary), "doc_id long, n_tokens int, ids array<int>, round_trip boolean")
 
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
