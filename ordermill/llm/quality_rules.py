@@ -50,11 +50,12 @@ def with_measures(docs: DataFrame) -> DataFrame:
     df = df.withColumn("at", F.sort_array(F.transform(F.filter("at", again), lambda x: x["i"])))
     covered = F.zip_with("at", F.slice("at", 2, F.size("at")), lambda a, b: F.least(F.lit(WINDOW), F.coalesce(b - a, F.lit(WINDOW))))
     n = F.size("w").cast("long")
-    return df.select("row", "lang", "source", F.struct(
+    # Exploding one element keeps the optimizer from moving filters on measures ahead and copying expressions into each use.
+    return df.select("row", "lang", "source", F.explode(F.array(F.struct(
         n.alias("n_words"), "word_chars", "n_symbols", "n_upper", F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(F.aggregate(covered, F.lit(0), lambda a, x: a + x), F.lit(0)).cast("long").alias("n_repeat_words"),
-    ).alias("m"))
+    ))).alias("m"))
 
 
 def base_failed() -> Column:
