@@ -246,7 +246,7 @@ def annual_forecast(orders: DataFrame, base_year: int = 2018) -> DataFrame:
     """
     years = [base_year, base_year - 1, base_year - 2]
     monthly = (
-        orders.where(F.year("o_date").isin(*years))
+        orders.where(F.col("o_date").between(F.lit(f"{base_year - 2}-01-01").cast("date"), F.lit(f"{base_year}-12-31").cast("date")))
         .groupBy(F.year("o_date").alias("y"), F.month("o_date").alias("m"))
         .agg(F.round(F.sum("price"), 0).cast("bigint").alias("rev"))
     )
@@ -263,7 +263,10 @@ def annual_forecast(orders: DataFrame, base_year: int = 2018) -> DataFrame:
     step = j.select("m", "a", "b", "c", F.when(ok, g1).alias("g1"), F.when(ok, g0).alias("g0"))
     growth = F.round(ratio("a", "b") - 1, 4)
     damp = F.round((ratio("g1", "g0") - 1) * 100, 2)
-    forecast = F.when(F.col("g0") != 0, F.round(F.col("a") - growth * damp / 100 * F.col("a"), 0))
+    # In whole hundred-millionths, because a decimal product of these factors would lose its last digits.
+    scaled = (growth * 10_000).cast("decimal(14,0)") * (damp * 100).cast("decimal(14,0)")
+    exact = F.col("a").cast("decimal(18,0)") * (F.lit(10**8).cast("decimal(10,0)") - scaled)
+    forecast = F.when(F.col("g0") != 0, F.round(exact, -8) / F.lit(10**8).cast("decimal(10,0)"))
     out = step.select("m", "a", "b", "c", forecast.cast("bigint").alias("forecast"))
     return out.select(
         F.make_date(F.lit(base_year + 1), F.col("m").cast("int"), F.lit(1)).alias("month"),

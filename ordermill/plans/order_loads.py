@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.sources.code import code_version
 from ordermill.operators.cleaning import (
     ORDER_COLUMNS,
     classify_archive_rows,
@@ -33,7 +34,7 @@ QUARANTINE_COLUMNS = ["id_o", "user_id", "raw_price", "raw_o_date", "price", "o_
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], params: dict) -> str:
-    """Short hash of the input files (path, size, modification time) and parameters."""
+    """Short hash of the input files (path, size, modification time), the parameters and the library's code."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
@@ -48,7 +49,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str], params: dict) -> st
                     parts.append(f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}")
             else:
                 parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    payload = json.dumps({"files": sorted(parts), "params": params}, sort_keys=True, default=str)
+    payload = json.dumps({"files": sorted(parts), "params": params, "code": code_version()}, sort_keys=True, default=str)
     return hashlib.sha256(payload.encode()).hexdigest()[:16]
 
 
@@ -72,13 +73,13 @@ def _stage(store: TableStore, df: DataFrame, name: str, version: str, stop_after
 
 
 def by_date(orders: DataFrame) -> DataFrame:
-    """Lay order rows out by date: each file covers a narrow, sorted date range.
+    """Lay order rows out by date: each file covers a narrow, sorted date range, and a busy day may fill several.
 
     The date-range filters of the analytics jobs then skip files and row
     groups through Parquet min/max statistics, without adding a partition
     column to the table.
     """
-    return orders.repartitionByRange("o_date").sortWithinPartitions("o_date", "id_o")
+    return orders.repartitionByRange("o_date", "id_o").sortWithinPartitions("o_date", "id_o")
 
 
 def _quarantine_rows(df: DataFrame, rule: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.sources.code import code_version
 from ordermill.sources.store import TableStore
 from ordermill.sources.tables import SCHEMAS, table_path
 
@@ -33,8 +34,8 @@ def stream_source(spark: SparkSession, base_dir: str, table: str, max_files_per_
 
 
 def stream_key(name: str, *parts: str) -> str:
-    """Folder name of a stream's checkpoint and outputs: the job name and a hash of its inputs."""
-    return f"{name}-" + hashlib.sha256("|".join(parts).encode()).hexdigest()[:12]
+    """Folder name of a stream's checkpoint and outputs: the job name and a hash of its inputs and the library's code."""
+    return f"{name}-" + hashlib.sha256("|".join([code_version(), *parts]).encode()).hexdigest()[:12]
 
 
 def batch_version(batch_id: int) -> str:

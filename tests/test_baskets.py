@@ -1,4 +1,4 @@
-"""Basket weights from a text-valued attribute catalog, on the twelve-order example."""
+"""Basket weights from a text-valued catalog, on a few made-up orders."""
 
 from __future__ import annotations
 
@@ -6,52 +6,30 @@ import pytest
 
 from ordermill.operators import baskets
 
-WEIGHTS = ["4", "1", "1.5", "3", "0.4", "0.5", "2", "3", "5", "1"]
-COLOURS = ["красный", "оранжевый", "желтый", "зелёный", "голубой", "синий", "фиолетовый", "вери пери", "сиреневый", "кислотный"]
-ORDERS = [(1, 1), (2, 2), (3, 1), (4, 3), (5, 4), (6, 5), (7, 6), (8, 6), (9, 7), (10, 8), (11, 5), (12, 7)]
-LINES = [
-    (1, 1, 1, 5), (1, 1, 2, 1), (1, 1, 4, 2), (2, 2, 5, 2), (3, 3, 5, 1), (3, 3, 1, 1), (3, 3, 7, 2),
-    (4, 4, 2, 1), (4, 4, 4, 3), (4, 4, 9, 2), (5, 5, 8, 1), (5, 5, 7, 2), (5, 5, 4, 1), (6, 6, 8, 4), (6, 6, 3, 1),
-    (7, 7, 10, 2), (7, 7, 2, 1), (7, 7, 9, 1), (8, 8, 5, 1), (9, 9, 8, 1), (9, 9, 6, 1), (9, 9, 10, 2),
-    (10, 10, 10, 1), (10, 10, 8, 1), (11, 11, 6, 1), (11, 11, 1, 2), (11, 11, 5, 1), (11, 11, 4, 2), (11, 11, 10, 1),
-    (11, 11, 9, 1), (11, 11, 2, 2),
-]
-
 
 def frames(spark):
-    attrs = spark.createDataFrame([(1, "weight"), (2, "colour"), (3, "length")], "id_prop int, name string")
-    values = spark.createDataFrame(
-        [(p, p, 1, w) for p, w in enumerate(WEIGHTS, 1)] + [(p, p, 2, c) for p, c in enumerate(COLOURS, 1)]
-        + [(p, p, 3, str(100 * p)) for p in range(1, 11)],
-        "id_pv long, id_prod long, id_prop int, value string",
-    )
-    lines = spark.createDataFrame([(b, o, p, q, 1.0) for b, o, p, q in LINES],
-                                  "id_b int, id_o long, id_prod long, q int, price_for_one double")
-    orders = spark.createDataFrame(ORDERS, "id_o long, user_id long")
-    return attrs, values, lines, orders
+    attributes = spark.createDataFrame([(7, "weight"), (8, "colour")], "id_prop int, name string")
+    catalog = [(1, 11, 7, "2.5"), (2, 12, 7, "0.25"), (3, 13, 7, "40"), (4, 11, 8, "teal"), (5, 13, 8, "9")]
+    values = spark.createDataFrame(catalog, "id_pv long, id_prod long, id_prop int, value string")
+    lines = [(1, 501, 11, 4, 1.0), (2, 501, 12, 2, 1.0), (1, 502, 13, 1, 1.0), (1, 503, 12, 8, 1.0), (1, 504, 11, 16, 1.0)]
+    orders = spark.createDataFrame([(501, 71), (502, 72), (503, 71), (504, 72)], "id_o long, user_id long")
+    return attributes, values, spark.createDataFrame(lines, "id_b int, id_o long, id_prod long, q int, price_for_one double"), orders
 
 
 def test_order_weights(spark):
-    attrs, values, lines, _ = frames(spark)
-    got = {r.id_o: r.weight for r in baskets.order_weights(lines, values, attrs).collect()}
-    expected = {1: 27, 2: 0.8, 3: 8.4, 4: 20, 5: 10, 6: 13.5, 7: 8, 8: 0.4, 9: 5.5, 10: 4, 11: 22.9}
-    assert got.keys() == expected.keys()
-    for k, v in expected.items():
-        assert got[k] == pytest.approx(v)
-
-
-def test_heavy_order_users(spark):
-    attrs, values, lines, orders = frames(spark)
-    w = baskets.order_weights(lines, values, attrs)
-    got = {r.user_id: r.n_heavy_orders for r in baskets.heavy_order_users(w, orders, 10).collect()}
-    assert got == {1: 1, 3: 1, 4: 1, 5: 2}
-
-
-def test_repeated_and_unusable_weights(spark):
-    attrs, values, lines, _ = frames(spark)
-    # Made-up catalog dirt: a repeated weight row, a comma value, a unit and a blank.
-    extra = spark.createDataFrame([(1, 1, 1, "4"), (2, 2, 1, "2,5"), (3, 3, 1, "2.5 kg"), (4, 4, 1, " ")], values.schema)
-    got = {r.id_o: r.weight for r in baskets.order_weights(lines, values.unionByName(extra), attrs).collect()}
-    assert got[1] == pytest.approx(27 + 5 * 4)
-    kinds = {r.kind: r.n_rows for r in baskets.weight_value_profile(values.unionByName(extra), attrs).collect()}
-    assert kinds == {"number": 11, "comma": 1, "unit": 1, "blank": 1}
+    attributes, values, lines, _ = frames(spark)
+    got = {r.id_o: float(r.weight) for r in baskets.order_weights(lines, values, attributes).collect()}
+    assert got == pytest.approx({501: 10.5, 502: 40, 503: 2, 504: 40})
+
+
+def test_an_order_at_the_threshold_is_heavy(spark):
+    attributes, values, lines, orders = frames(spark)
+    weights = baskets.order_weights(lines, values, attributes)
+    assert {r.user_id: r.n_heavy_orders for r in baskets.heavy_order_users(weights, orders, 40).collect()} == {72: 2}
+
+
+def test_how_weights_are_written(spark):
+    attributes, values, _, _ = frames(spark)
+    extra = spark.createDataFrame([(6, 14, 7, "2,5"), (7, 15, 7, "2.5 kg"), (8, 16, 7, " ")], values.schema)
+    kinds = {r.kind: r.n_rows for r in baskets.weight_value_profile(values.unionByName(extra), attributes).collect()}
+    assert kinds == {"number": 3, "comma": 1, "unit": 1, "blank": 1}

@@ -48,6 +48,16 @@ def test_annual_forecast_goldens(spark):
     assert len(out) == 12
 
 
+def test_annual_forecast_keeps_every_rouble(spark):
+    a, b, c = 987_654_321, 876_543_219, 812_345_677
+    rows = [(1, c, "2016-05-10"), (2, b, "2017-05-10"), (3, a, "2018-05-10")]
+    got = {r.month.month: r.forecast for r in forecast.annual_forecast(orders(spark, rows), 2018).collect()}
+    half_up = lambda x, places: x.quantize(Decimal(1).scaleb(-places), "ROUND_HALF_UP")
+    a, b, c = Decimal(a), Decimal(b), Decimal(c)
+    g1, g0 = half_up((a / b - 1) * 100, 2), half_up((b / c - 1) * 100, 2)
+    assert got[5] == int(half_up(a - half_up(a / b - 1, 4) * half_up((g1 / g0 - 1) * 100, 2) / 100 * a, 0))
+
+
 def test_next_month_forecast_by_hand(spark):
     rows = [
         ("A", 1000, "2017-04-10"), ("B", 500, "2017-03-20"), ("B", 700, "2017-04-10"), ("C", 400, "2017-04-20"),
