@@ -18,7 +18,8 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 
 def keep_by_classifier(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    return pu_classifier.filter_documents(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
+    corpus, labels = (spark.read.parquet(f"{base_dir}/{name}.parquet") for name in ("documents", "labels"))
+    return pu_classifier.filter_documents(docs, labels, corpus)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

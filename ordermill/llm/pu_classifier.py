@@ -144,9 +144,13 @@ def scorer(weights: np.ndarray):
     return score
 
 
-def filter_documents(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
-    """The documents, with their own columns, whose score is at least ``least``."""
-    weights, _ = train(docs, labels)
+def filter_documents(docs: DataFrame, labels: DataFrame, corpus: DataFrame | None = None, least: float = 0.3) -> DataFrame:
+    """The documents, with their own columns, whose score is at least ``least``.
+
+    ``corpus`` holds the documents that the labelled ones were drawn from. Name it where ``docs`` has been filtered before: the
+    share of good texts among the labelled ones holds for the corpus, not for what a filter left of it.
+    """
+    weights, _ = train(docs if corpus is None else corpus, labels)
     return docs.select(F.struct("*").alias("row")).where(scorer(weights)(features(F.col("row.text"))) >= least).select("row.*")
 
 

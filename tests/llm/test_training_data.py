@@ -52,6 +52,9 @@ def test_classifier_tells_held_out_junk_from_prose(spark):
     scores = {r[0]: r[1] for r in described.where(pu_classifier.held_out("doc_id")).select("doc_id", pu_classifier.scorer(weights)("x")).collect()}
     assert min(s for i, s in scores.items() if i % 4) > max(s for i, s in scores.items() if not i % 4)
     assert pu_classifier.filter_documents(docs.limit(0), labels).count() == 0
+    nearly_clean = docs.where("doc_id % 4 > 0 or doc_id = 8")  # what an earlier filter may leave
+    kept = pu_classifier.filter_documents(nearly_clean, labels, docs)
+    assert {r[0] for r in kept.select("doc_id").collect()} == {i for i in range(400) if i % 4}
 
 
 def test_near_duplicates_match_all_pairs(docs):
