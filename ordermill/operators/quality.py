@@ -97,7 +97,7 @@ EMAIL_PATTERN = (
 )
 
 
-def _key_value(rule: KeyRule) -> Column:
+def key_value(rule: KeyRule) -> Column:
     v = F.col(rule.column).cast("string")
     return F.lower(v) if rule.case_insensitive else v
 
@@ -114,7 +114,7 @@ def key_violations(tables: dict[str, DataFrame], rules: list[KeyRule] = TRAVEL_K
         by_table.setdefault(r.table, []).append(r)
     frames = []
     for table, rs in by_table.items():
-        pairs = F.array(*[F.struct(F.lit(i).alias("rule"), _key_value(r).alias("key_value")) for i, r in enumerate(rs)])
+        pairs = F.array(*[F.struct(F.lit(i).alias("rule"), key_value(r).alias("key_value")) for i, r in enumerate(rs)])
         keyed = tables[table].select(F.explode(pairs).alias("k")).select("k.rule", "k.key_value")
         counts = keyed.groupBy("rule", "key_value").agg(F.count(F.lit(1)).alias("n_rows"))
         primary = [i for i, r in enumerate(rs) if r.primary]
@@ -292,6 +292,17 @@ def fill_defaults(tickets: DataFrame, now: str) -> DataFrame:
     )
 
 
+def correct_travellers(travellers: DataFrame, now: str) -> DataFrame:
+    """Trim names and e-mails and lower-case e-mails; rows that this changes get ``updated_at`` = ``now`` and ``changed``.
+
+    Correcting the result again changes nothing.
+    """
+    fixed = {"firstname": F.trim("firstname"), "lastname": F.trim("lastname"), "email": F.lower(F.trim("email"))}
+    changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(new) for c, new in fixed.items()])
+    updated = F.when(changed, F.lit(now).cast("timestamp_ntz")).otherwise(F.col("updated_at"))
+    return travellers.withColumns(fixed | {"updated_at": updated, "changed": changed})
+
+
 def key_uniqueness(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, NULL keys, distinct keys of its first column, and whether it is a unique key."""
     frames = []

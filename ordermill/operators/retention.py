@@ -145,8 +145,8 @@ def cohort_revenue(orders: DataFrame | None, facts: DataFrame | None = None) ->
     )
 
 
-def cohort_coefficients(cohorts: DataFrame, months: int = 12) -> DataFrame:
-    """Cohort-by-age revenue over the cohort's age-0 revenue, plus per-age means (cohort ``all``).
+def cohort_coefficients(cohorts: DataFrame, months: int = 12, measure: str = "revenue") -> DataFrame:
+    """Cohort-by-age revenue (or another ``measure``) over the cohort's at age 0, plus per-age means (cohort ``all``).
 
     Ages run from 0 to ``months - 1`` but stop at the last order month of the
     input; an age without orders has coefficient 0.
@@ -155,19 +155,19 @@ def cohort_coefficients(cohorts: DataFrame, months: int = 12) -> DataFrame:
         "cohort",
         F.to_date(F.col("cohort"), "yyyyMM").alias("c_month"),
         F.to_date(F.col("order_month"), "yyyyMM").alias("o_month"),
-        "revenue",
+        F.col(measure).alias("value"),
     )
     last = c.agg(F.max("o_month").alias("last_month"))
-    base = c.where(F.col("c_month") == F.col("o_month")).select("cohort", "c_month", F.col("revenue").alias("base"))
+    base = c.where(F.col("c_month") == F.col("o_month")).select("cohort", "c_month", F.col("value").alias("base"))
     ages = base.crossJoin(F.broadcast(last)).select(
         "cohort", "c_month", "base",
         F.explode(F.sequence(F.lit(0), F.least(F.lit(months - 1),
                                                F.months_between("last_month", "c_month").cast("int")))).alias("age"),
     )
-    by_age = c.select("cohort", F.months_between("o_month", "c_month").cast("int").alias("age"), "revenue")
+    by_age = c.select("cohort", F.months_between("o_month", "c_month").cast("int").alias("age"), "value")
     coef = ages.join(by_age, ["cohort", "age"], "left").select(
         "cohort", F.col("age").cast("int"),
-        (F.coalesce(F.col("revenue"), F.lit(0)) / F.col("base")).cast("double").alias("coefficient"),
+        (F.coalesce(F.col("value"), F.lit(0)) / F.col("base")).cast("double").alias("coefficient"),
     )
     means = coef.groupBy("age").agg(F.avg("coefficient").alias("coefficient")).select(
         F.lit("all").alias("cohort"), "age", F.col("coefficient").cast("double")

@@ -77,3 +77,34 @@ def limit_utilisation(holders: DataFrame, accepted: DataFrame, pct: float = 70)
     used = F.when(F.col("limit_sum") > 0, F.round(ratio(F.col("total_sum") * 100, "limit_sum"), 0))
     out = j.select("id_client", "limit_sum", F.col("total_sum").cast("bigint"), used.cast("bigint").alias("used_pct"))
     return out.where(F.col("used_pct") > pct)
+
+
+def monthly_refunds(accepted: DataFrame) -> DataFrame:
+    """Per holder and month: money spent, money refunded (negative payments), the rest, and the refunded share of spending.
+
+    A refund counts in the month it was paid. The share is NULL in a month without spending.
+    """
+    amount = F.col("transaction_sum")
+    sums = accepted.groupBy("id_client", F.trunc("paid_at", "month").alias("month")).agg(
+        F.sum(F.when(amount > 0, amount).otherwise(0)).alias("spent"),
+        F.sum(F.when(amount < 0, -amount).otherwise(0)).alias("refunded"),
+    )
+    share = F.when(F.col("spent") > 0, F.col("refunded") / F.col("spent"))
+    return sums.select("id_client", "month", "spent", "refunded", (F.col("spent") - F.col("refunded")).alias("net_spent"), share.alias("refund_share"))
+
+
+def key_change_outcomes(holders: DataFrame, payments: DataFrame, changes: DataFrame) -> DataFrame:
+    """``changes`` (``id_client``, ``new_id``) with ``blocked``: true if the new id is in use before the changes or wanted twice."""
+    used = holders.select("id_client").unionByName(payments.select("id_client")).distinct()
+    used = used.select(F.col("id_client").alias("new_id"), F.lit(True).alias("_used"))
+    wanted = changes.groupBy("new_id").agg(F.count(F.lit(1)).alias("_wanted"))
+    known = changes.join(wanted, "new_id").join(used, "new_id", "left")
+    return known.select("id_client", "new_id", (F.coalesce("_used", F.lit(False)) | (F.col("_wanted") > 1)).alias("blocked"))
+
+
+def change_client_ids(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Give the rows of changed clients their new id, all at once, and keep the id as given in ``old_id_client``."""
+    moved = outcomes.where(~F.col("blocked")).select(F.col("id_client").alias("old_id_client"), "new_id")
+    given = rows.withColumnRenamed("id_client", "old_id_client").join(moved, "old_id_client", "left")
+    rest = [c for c in rows.columns if c != "id_client"]
+    return given.select(F.coalesce("new_id", "old_id_client").alias("id_client"), *rest, "old_id_client")

@@ -63,6 +63,25 @@ def card_limit_report(spark: SparkSession, base_dir: str, pct: float = 70) -> Da
     return out
 
 
+def card_payment_refunds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each holder's monthly spending and the share of it that refunds reversed."""
+    return tx.monthly_refunds(load_payments(spark, base_dir)[0])
+
+
+def change_holder_ids(spark: SparkSession, base_dir: str, changes: DataFrame) -> DataFrame:
+    """Give card holders new ids (``changes``: ``id_client``, ``new_id``) and carry them to their payments.
+
+    Writes both tables after the changes and the outcome of each change;
+    returns every payment's id with its client before and after.
+    """
+    store = TableStore(spark)
+    holders, payments = read_table(spark, base_dir, "card_holders"), read_table(spark, base_dir, "card_payments")
+    outcomes = store.publish_and_read(tx.key_change_outcomes(holders, payments, changes), "holder_id_changes")
+    store.publish(tx.change_client_ids(holders, outcomes).drop("old_id_client"), "card_holders")
+    after = store.publish_and_read(tx.change_client_ids(payments, outcomes), "card_payments")
+    return after.select("id_transaction", "id_client", "old_id_client")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, raw extracts registered as views under their names).
 # ---------------------------------------------------------------------------
@@ -107,3 +126,12 @@ CARD_LIMIT_REPORT_SQL = f"""
 SELECT s.*, s.id_client IN (SELECT id_client FROM ({LIMIT_UTILISATION_SQL})) AS over_limit
 FROM ({CLIENT_TRANSACTION_SUMMARY_SQL}) s
 """
+
+CARD_PAYMENT_REFUNDS_SQL = f"""
+SELECT *, spent - refunded AS net_spent, CASE WHEN spent > 0 THEN refunded / spent END AS refund_share FROM (
+  SELECT id_client, CAST(date_trunc('month', paid_at) AS DATE) AS month,
+         coalesce(sum(transaction_sum) FILTER (WHERE transaction_sum > 0), 0) AS spent,
+         coalesce(-sum(transaction_sum) FILTER (WHERE transaction_sum < 0), 0) AS refunded
+  FROM ({LOAD_CARD_PAYMENTS_SQL}) GROUP BY 1, 2
+)
+"""

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ordermill.sources.code import code_version
 from ordermill.operators.cleaning import (
@@ -28,7 +29,7 @@ from ordermill.operators.cleaning import (
 )
 from ordermill.operators.corrections import resolve_price_fixes
 from ordermill.sources.store import TableStore
-from ordermill.sources.tables import read_table, table_path
+from ordermill.sources.tables import SCHEMAS, read_order_csv, read_table, table_path
 
 QUARANTINE_COLUMNS = ["id_o", "user_id", "raw_price", "raw_o_date", "price", "o_date", "n_copies", "reject_rule"]
 
@@ -258,6 +259,21 @@ def load_order_dump(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_dump(spark, base_dir).clean
 
 
+def load_order_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Clean orders from the CSV files of the two-year export at ``path``, by the rules of ``load_order_dump``.
+
+    Lines that don't fit the declared columns go to the table ``order_csv_unreadable``.
+    """
+    store = TableStore(spark)
+    fingerprint = input_fingerprint(spark, [path], {"job": "order_csv", "min_price": 50, "drop_dearest": 1})
+    columns = SCHEMAS["order_dump"].names
+    lines = read_order_csv(spark, path, StructType([*SCHEMAS["order_dump"], StructField("unreadable", StringType())]))
+    lines = store.publish_and_read(lines, "order_csv_lines", fingerprint)
+    bad = lines.where(F.col("unreadable").isNotNull()).select("unreadable", F.lit("unreadable_line").alias("reject_rule"))
+    store.publish(bad, "order_csv_unreadable", fingerprint)
+    return load_order_dump_job(spark, lines.where(F.col("unreadable").isNull()).select(*columns), store, fingerprint).clean
+
+
 def load_order_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean six-year archive orders, one row per order (written and re-read)."""
     return clean_archive(spark, base_dir).clean

@@ -268,6 +268,12 @@ def cohort_coefficients(spark: SparkSession, base_dir: str, months: int = 12) ->
     return retention.cohort_coefficients(retention.cohort_revenue(None, facts=analysis_user_months(spark, base_dir)), months)
 
 
+def cohort_coefficients_by_orders(spark: SparkSession, base_dir: str, months: int = 12) -> DataFrame:
+    """Cohort coefficients on order counts, which tell repeat buying apart from growing baskets."""
+    cohorts = retention.cohort_revenue(None, facts=analysis_user_months(spark, base_dir))
+    return retention.cohort_coefficients(cohorts, months, "n_orders")
+
+
 def cohort_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return retention.cohort_active_users(None, facts=analysis_user_months(spark, base_dir))
 
@@ -1005,6 +1011,8 @@ COHORT_COEFFICIENTS_SQL = _analysis_sql(f"""
 SELECT * FROM co UNION ALL SELECT 'all', age, avg(coefficient) FROM co GROUP BY age
 """.replace("\n, cr AS", "SELECT * FROM (WITH cr AS", 1) + ")")
 
+COHORT_COEFFICIENTS_BY_ORDERS_SQL = COHORT_COEFFICIENTS_SQL.replace("sum(o.price) AS revenue", "count(*) AS revenue")
+
 
 LIFECYCLE_REVENUE_SQL = _analysis_sql(f"""
 , seg AS ({lifecycle_segments_sql(SNAPSHOTS)}),

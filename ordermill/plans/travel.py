@@ -61,6 +61,12 @@ def fill_defaults(spark: SparkSession, base_dir: str, now: str = "2020-12-31 00:
     return quality.fill_defaults(read_table(spark, base_dir, "tickets"), now)
 
 
+def correct_travellers(spark: SparkSession, base_dir: str, now: str = "2020-12-31 00:00:00") -> DataFrame:
+    """Write the travellers table with tidy names and e-mails; return what was corrected."""
+    after = TableStore(spark).publish_and_read(quality.correct_travellers(read_table(spark, base_dir, "travellers"), now), "travellers")
+    return after.select("id", "firstname", "lastname", "email", "updated_at", "changed")
+
+
 def travel_schema_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit summary of every declared rule; violating rows are quarantined per table."""
     t = _tables(spark, base_dir)
@@ -72,8 +78,15 @@ def travel_schema_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarantine_travel_rows(spark: SparkSession, tables: dict[str, DataFrame], store: TableStore) -> None:
     """Write, per table, the rows that break at least one rule, with the rules they break."""
+    bad_keys = store.publish_and_read(quality.key_violations(tables), "travel_key_violations")
     for name, df in tables.items():
         checks = []
+        for i, rule in enumerate(r for r in quality.TRAVEL_KEYS if r.table == name):
+            bad = bad_keys.where((F.col("table_name") == name) & (F.col("column_name") == rule.column))
+            bad = bad.select(F.col("key_value").alias(f"_key_{i}"), F.lit(True).alias(f"_has_key_{i}"))
+            df = df.join(bad, quality.key_value(rule).eqNullSafe(F.col(f"_key_{i}")), "left").drop(f"_key_{i}")
+            kind = "primary_key" if rule.primary else "unique"
+            checks.append(F.when(F.col(f"_has_key_{i}"), F.lit(f"{kind}:{rule.column}")))
         for c in quality.NOT_NULL.get(name, []):
             checks.append(F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")))
         for (tn, c), allowed in quality.ENUMS.items():
@@ -200,3 +213,10 @@ SELECT l.hotel_id, CASE WHEN coalesce(sum(t.n_status), 0) > 0 THEN 'blocked' ELS
        count(t.id) AS n_tickets, coalesce(sum(t.n_status), 0) AS n_blocking_rows
 FROM listed l LEFT JOIN t ON t.hotel = l.hotel_id GROUP BY l.hotel_id
 """
+
+CORRECT_TRAVELLERS_SQL = """
+SELECT id, f AS firstname, l AS lastname, e AS email,
+       CASE WHEN changed THEN TIMESTAMP '2020-12-31 00:00:00' ELSE updated_at END AS updated_at, changed
+FROM (SELECT *, f IS DISTINCT FROM firstname OR l IS DISTINCT FROM lastname OR e IS DISTINCT FROM email AS changed
+      FROM (SELECT *, trim(firstname, ' ') AS f, trim(lastname, ' ') AS l, lower(trim(email, ' ')) AS e FROM travellers))
+"""

@@ -89,8 +89,10 @@ def read_order_csv(spark: SparkSession, path: str, schema: StructType | None = N
     """Read a raw order CSV as the shop exports it.
 
     ``;`` separates fields, ``"`` quotes, lines may end in CRLF, and the
-    first line is a header. Every column is read as text so that no value is
-    lost before the typing step decides what is valid.
+    first line of each file is a header. Quoted values may hold separators,
+    doubled quotes and line breaks. Every column is read as text unless a
+    ``schema`` says otherwise; its column ``unreadable``, if it has one, gets
+    the text of lines that don't fit the schema.
     """
     schema = schema or _schema(
         ("id_o", StringType()), ("user_id", StringType()), ("price", StringType()), ("o_date", StringType())
@@ -99,7 +101,10 @@ def read_order_csv(spark: SparkSession, path: str, schema: StructType | None = N
         spark.read.schema(schema)
         .option("sep", ";")
         .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("header", True)
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "unreadable")
         .csv(path)
     )
