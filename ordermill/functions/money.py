@@ -47,10 +47,11 @@ def ratio(num: Column | str, den: Column | str) -> Column:
     Both sides are cast to ``decimal(26,4)`` (up to 1e22, four decimals), so
     Spark's decimal division keeps 12 fractional digits: exact halves stay
     exact and a later half-away-from-zero ``round`` gives the true result.
+    Larger numbers are divided as doubles.
     """
-    n = _col(num).cast(DecimalType(26, 4))
-    d = _col(den).cast(DecimalType(26, 4))
-    return F.try_divide(n, F.when(d != 0, d))
+    divide = lambda n, d: F.try_divide(n, F.when(d != 0, d))
+    exact = divide(*[_col(c).try_cast(DecimalType(26, 4)) for c in (num, den)])
+    return F.coalesce(exact, divide(_col(num).cast("double"), _col(den).cast("double")).try_cast(DecimalType(38, 12)))
 
 
 def pct_change(current: Column | str, previous: Column | str, scale: int = 2) -> Column:

@@ -20,7 +20,6 @@ from pyspark.sql.types import LongType
 
 from ordermill.functions.dates import day_first_date
 from ordermill.functions.money import MONEY, parse_decimal_text
-from ordermill.operators.sequences import materialize
 
 ORDER_COLUMNS = ["id_o", "user_id", "price", "o_date"]
 ZERO_DATE = "00.00.0000"
@@ -169,22 +168,18 @@ def filter_price_band(orders: DataFrame, lo: float, hi: float) -> DataFrame:
 def drop_top_orders(orders: DataFrame, k: int = 1, tie_columns: list[str] | None = None) -> DataFrame:
     """Remove the ``k`` dearest rows; other rows are returned unchanged.
 
-    Rows rank by price descending, then by ``tie_columns`` ascending, then by
-    arrival; each repeated row is a separate row and a later copy ranks
-    after the first. The top ``k`` is a distributed top-k (one bounded heap
-    per partition), and its ``k`` row ids are removed with a broadcast
-    anti join whose size is bounded by ``k``. The numbered rows are
-    checkpointed once, so both uses see the same row ids.
+    Rows rank by price descending, then by ``tie_columns`` and all other
+    columns ascending; each repeated row is a separate row. The top ``k`` is a
+    distributed top-k (one bounded heap per partition). Rows equal to one of
+    these at most ``k`` rows are counted, and as many as are left over return.
     """
-    tie_columns = tie_columns or ["id_o", "o_date", "user_id"]
-    numbered = materialize(orders.withColumn("_row", F.monotonically_increasing_id()))
-    top = (
-        numbered.where(F.col("price").isNotNull())
-        .orderBy(F.col("price").desc(), *[F.col(c).asc() for c in tie_columns], F.col("_row"))
-        .limit(k)
-        .select("_row")
-    )
-    return numbered.join(F.broadcast(top), "_row", "left_anti").drop("_row")
+    ties = list(dict.fromkeys([*(tie_columns or ["id_o", "o_date", "user_id"]), *orders.columns]))
+    top = orders.where(F.col("price").isNotNull()).orderBy(F.col("price").desc(), *ties).limit(k)
+    cut = F.broadcast(top.groupBy(F.struct(*orders.columns).alias("_top")).agg(F.count(F.lit(1)).alias("_cut")))
+    same = F.struct(*orders.columns).eqNullSafe(F.col("_top"))
+    copies = orders.join(cut, same).groupBy("_top", "_cut").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.col("_cut"))
+    left = copies.select("_top", F.explode(F.sequence(F.lit(1), F.col("_n") - F.col("_cut")))).select("_top.*")
+    return orders.join(cut, same, "left_anti").unionByName(left)
 
 
 def drop_heavy_users(orders: DataFrame, max_orders: int = 2000, user_col: str = "user_id") -> DataFrame:

@@ -4,7 +4,8 @@ A window partitioned by a key sends all of that key's rows to one task. For
 running totals per key in time order, rows are instead range-partitioned on
 ``(key, order columns)``: a hot key spreads over many partitions in order,
 each partition computes local running sums, and the totals of earlier
-partitions of the same key are added from a small side table.
+partitions of the same key are added from a small side table. Unless a caller
+names their number, partitions follow ``spark.sql.shuffle.partitions``.
 """
 
 from __future__ import annotations
@@ -35,8 +36,7 @@ def running_sum(df: DataFrame, key: str, order_cols: list[str], value: str, out:
     Rows of a key are ordered by ``order_cols`` (which should make the order
     total). NULL values add nothing.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, key, *order_cols).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), key, *order_cols).withColumn("_pid", F.spark_partition_id())
     local_w = (
         Window.partitionBy("_pid", key).orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -68,9 +68,8 @@ def sequence_numbers(df: DataFrame, order_col: str, seq_col: str = "seq", partit
     table with one row per partition. The numbered rows are checkpointed once
     so that the sizes and the rows agree on the partitioning.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = materialize(
-        df.repartitionByRange(n, order_col).sortWithinPartitions(order_col)
+        df.repartitionByRange(*([partitions] if partitions else []), order_col).sortWithinPartitions(order_col)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mid", 33))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1)

@@ -59,7 +59,7 @@ def card_limit_report(spark: SparkSession, base_dir: str, pct: float = 70) -> Da
         over.select("id_client", F.lit(True).alias("_over")), "id_client", "left"
     ).withColumn("over_limit", F.coalesce("_over", F.lit(False))).drop("_over")
     out = store.publish_and_read(summary, "card_holder_summary")
-    store.export_csv(over.orderBy("id_client"), "over_limit_holders")
+    store.export_csv(over.orderBy("id_client"), "over_limit_holders", one_file=False)
     return out
 
 

@@ -17,9 +17,9 @@ from ordermill.functions.exact_sql import half_up_ratio as _hr
 from ordermill.operators import cleaning, forecast, kpi, retention, segments
 from ordermill.operators.corrections import correction_log
 from ordermill.plans.analysis import analysis_user_months, build_analysis_orders
-from ordermill.plans.order_loads import CLEAN_ARCHIVE_SQL, CLEAN_DUMP_SQL, clean_archive, clean_dump
+from ordermill.plans.order_loads import CLEAN_ARCHIVE_SQL, CLEAN_DUMP_SQL, clean_archive, clean_dump, input_fingerprint
 from ordermill.sources.store import TableStore
-from ordermill.sources.tables import read_table
+from ordermill.sources.tables import read_table, table_path
 
 SNAPSHOTS = ["2016-12-31", "2017-01-31", "2017-02-28", "2017-03-31", "2017-04-30", "2017-05-31"]
 
@@ -356,9 +356,9 @@ def lifecycle_report(spark: SparkSession, base_dir: str, as_of_dates: list[str]
     """The monthly lifecycle job: segments, counts, reconciliation and trend, all written.
 
     Segments of all snapshots come from one plan; per-snapshot segment tables
-    are written partitioned by ``as_of``. The counts table is replaced per
-    snapshot (dynamic partition overwrite), so re-running a snapshot
-    replaces its rows instead of adding to them.
+    are written partitioned by ``as_of``. Every input has a counts table of
+    its own, replaced per snapshot (dynamic partition overwrite), so re-running
+    a snapshot replaces its rows instead of adding to them.
     """
     dates = as_of_dates or SNAPSHOTS
     orders = build_analysis_orders(spark, base_dir)
@@ -366,13 +366,9 @@ def lifecycle_report(spark: SparkSession, base_dir: str, as_of_dates: list[str]
     seg_path = store.publish(segments.lifecycle_segments(orders, dates), "lifecycle_segments", partition_by=["as_of"])
     segs = store.read_path(seg_path)
     counts = segments.lifecycle_counts(segs, dates)
-    counts_path = store.path("lifecycle_counts_by_snapshot")
-    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        counts.write.mode("overwrite").partitionBy("as_of").parquet(counts_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
+    fingerprint = input_fingerprint(spark, [table_path(base_dir, "order_dump")], {"job": "lifecycle_counts"})
+    counts_path = store.path("lifecycle_counts_by_snapshot", fingerprint)
+    counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(counts_path)
     recon = segments.lifecycle_reconciliation(orders, segs, dates)
     bad = recon.where((F.col("base_users") != F.col("segment_users"))
                       | (F.col("base_revenue") != F.col("segment_revenue"))).count()

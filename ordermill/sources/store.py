@@ -170,13 +170,13 @@ class TableStore:
         """Append rows to an append-only log table (no versioning)."""
         df.write.mode("append").parquet(self.path(name, "log"))
 
-    def export_csv(self, df: DataFrame, name: str) -> str:
-        """Export a small report as one CSV file with a header, for a spreadsheet.
+    def export_csv(self, df: DataFrame, name: str, one_file: bool = True) -> str:
+        """Export a report as CSV with a header, for a spreadsheet.
 
-        Reports are aggregates of bounded size (months, codes, segments), so
-        they are gathered into one file; do not export raw fact tables here.
+        Aggregates of bounded size (months, codes, segments) are gathered into
+        one file. A list that grows with the data needs ``one_file=False``.
         """
         target = self.path("reports", name, f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
-        df.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
+        (df.coalesce(1) if one_file else df).write.mode("overwrite").option("header", True).csv(target)
         self.write_text_atomic(self.path("reports", name, POINTER), target.rsplit("/", 1)[1])
         return target

@@ -46,3 +46,8 @@ def test_ratio_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([(8274, 4), (-5, 2), (1, 3), (2, 0), (None, 1)], "n long, d long")
     got = [r[0] for r in df.select(F.round(ratio("n", "d"), 0)).collect()]
     assert got == [Decimal("2069"), Decimal("-3"), Decimal("0"), None, None]
+
+
+def test_ratio_of_very_large_numbers(spark):
+    row = spark.sql("select cast('30000000000000000000000000' as decimal(38,2)) n, cast('20000000000000000000000000' as decimal(38,2)) d")
+    assert float(row.select(ratio("n", "d")).first()[0]) == 1.5

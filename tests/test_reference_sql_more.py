@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from helpers import assert_matches_sql
 from ordermill.plans import baskets as B, cards as C, recovery, reports as R, travel as T
+from ordermill.sources.store import TableStore
 from ordermill.streaming import daily_orders, new_buyers
 
 CASES = [
@@ -14,6 +17,9 @@ CASES = [
     ("client_transaction_summary", C.client_transaction_summary, C.CLIENT_TRANSACTION_SUMMARY_SQL),
     ("limit_utilisation", C.limit_utilisation, C.LIMIT_UTILISATION_SQL),
     ("card_limit_report", C.card_limit_report, C.CARD_LIMIT_REPORT_SQL),
+    ("card_payment_refunds", C.card_payment_refunds, C.CARD_PAYMENT_REFUNDS_SQL),
+    ("correct_travellers", T.correct_travellers, T.CORRECT_TRAVELLERS_SQL),
+    ("cohort_coefficients_by_orders", R.cohort_coefficients_by_orders, R.COHORT_COEFFICIENTS_BY_ORDERS_SQL),
     ("order_weights", B.order_weights, B.ORDER_WEIGHTS_SQL),
     ("heavy_order_users", B.heavy_order_users, B.HEAVY_ORDER_USERS_SQL),
     ("basket_integrity", B.basket_integrity, B.BASKET_INTEGRITY_SQL),
@@ -62,3 +68,17 @@ def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     from conftest import duck_for
 
     assert_matches_sql(job(spark, odd_dir), duck_for(odd_dir), sql, f"{name} (odd rows)")
+
+
+def test_every_broken_key_is_quarantined(spark, odd_dir):
+    summary = T.travel_schema_audit(spark, odd_dir).where("rule in ('primary_key', 'unique') and n_bad_rows > 0").collect()
+    for r in summary:
+        rows = TableStore(spark).read(f"{r.table_name}_quarantine")
+        assert rows.where(F.array_contains("broken_rules", f"{r.rule}:{r.column_name}")).count() == r.n_bad_rows
+
+
+def test_lifecycle_counts_of_two_inputs_stay_apart(spark, sf0001, odd_dir):
+    first = R.lifecycle_report(spark, sf0001)
+    before = sorted(first.collect())
+    R.lifecycle_report(spark, odd_dir)
+    assert sorted(first.collect()) == before

@@ -8,6 +8,7 @@ import os
 from decimal import Decimal
 
 from ordermill.operators import cleaning
+from ordermill.plans import order_loads
 from ordermill.sources.store import TableStore
 from ordermill.sources.tables import read_order_csv
 
@@ -34,6 +35,19 @@ def test_csv_export_round_trip(spark, scratch):
     assert kept == ["1", "6"]
 
 
+def test_load_from_csv_files(spark, scratch):
+    # Made-up files: a header each, a quoted line break and separator, lines with a wrong id or too few fields.
+    head = "id_o;user_id;price;o_date\r\n"
+    files = ['1;10;"120,5";05.03.2016\r\n2;10;300;06.03.2016\r\n', '3;11;"1;\r\n2";07.03.2016\r\nx9;11;200;07.03.2016\r\n4;12\r\n5;12;999;08.03.2016\r\n']
+    for i, body in enumerate(files):
+        with open(os.path.join(scratch, f"{i}.csv"), "w", encoding="utf-8", newline="") as f:
+            f.write(head + body)
+    assert sorted(r.id_o for r in order_loads.load_order_csv(spark, scratch).collect()) == [1, 2]  # the dearest order goes
+    store = TableStore(spark)
+    assert store.read("order_csv_unreadable").count() == 2
+    assert {r.id_o: r.reject_rule for r in store.read("order_dump_quarantine").collect()} == {3: "bad_price", 5: "dearest_order"}
+
+
 def test_publish_switches_pointer_and_reuses_versions(spark, scratch):
     store = TableStore(spark, scratch)
     a = spark.createDataFrame([(1,), (2,)], "x int")

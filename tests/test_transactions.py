@@ -39,3 +39,21 @@ def test_rejects_undecodable_and_orphans(spark):
     assert rules[103] == "null_date_or_time" and rules[104] is None
     decoded = {r.id_transaction: (r.paid_at, r.time_text) for r in tx.decode_payment_times(extra).collect()}
     assert decoded[104] == (dt.datetime(2017, 10, 10, 0, 5), "0005") and decoded[101] == (None, None)
+
+
+def test_refunds_by_month(spark):
+    rows = [(1, dt.datetime(2018, 3, 1), 300), (1, dt.datetime(2018, 3, 31, 23, 59), -75), (1, dt.datetime(2018, 4, 1), -20), (2, dt.datetime(2018, 4, 2), None)]
+    found = tx.monthly_refunds(spark.createDataFrame(rows, "id_client long, paid_at timestamp_ntz, transaction_sum long")).collect()
+    assert sorted(tuple(r)[:1] + tuple(r)[2:] for r in found) == [(1, 0, 20, -20, None), (1, 300, 75, 225, 0.25), (2, 0, 0, 0, None)]
+
+
+def test_client_ids_change_at_once_unless_taken(spark):
+    holders = spark.createDataFrame([(1, 10), (2, 20), (3, 30), (4, 40), (5, 50)], "id_client long, limit_sum long")
+    payments = spark.createDataFrame([(1, 1), (2, 2), (3, 77), (4, 3)], "id_transaction long, id_client long")
+    # 1 -> 2 is taken by a holder, 2 -> 77 by a payment, 4 and 5 want the same id, 3 -> 30 is free
+    changes = spark.createDataFrame([(1, 2), (2, 77), (3, 30), (4, 90), (5, 90)], "id_client long, new_id long")
+    outcomes = tx.key_change_outcomes(holders, payments, changes)
+    assert {r.id_client for r in outcomes.collect() if r.blocked} == {1, 2, 4, 5}
+    assert sorted(r.id_client for r in tx.change_client_ids(holders, outcomes).collect()) == [1, 2, 4, 5, 30]
+    after = {r.id_transaction: (r.id_client, r.old_id_client) for r in tx.change_client_ids(payments, outcomes).collect()}
+    assert after == {1: (1, 1), 2: (2, 2), 3: (77, 77), 4: (30, 3)}
