@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -26,22 +27,40 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.sizes = np.array([len(x) for x in byte_values(model)])
+        self.known: dict[str, bytes] = {}  # ids of a space and the word
 
-    def _parts(self, text: str) -> list[str]:
+    def _words(self, text: str) -> list[str]:
+        """What stands before the first cut, then every part without the space that it starts with."""
         if _SPACE_RUN(text):  # runs of white space are cut by other rules; such a text is cut only where the rule above holds
-            return re.split(r"(?= \S)", text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + x for x in rest]]
+            return re.split(r" (?=\S)", text)
+        return text.split(" ")
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode all words as one text, and find each word's ids by the number of bytes that they stand for."""
+        ids = self._ids(["".join([" " + x for x in words])])[0]
+        ends = np.cumsum([1 + len(x.encode()) for x in words])
+        upto = (4 * (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1)).tolist()
+        data = ids.tobytes()
+        self.known.update(zip(words, map(data.__getitem__, map(slice, [0, *upto], upto))))
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
-        cut = [self._parts(x or "") for x in texts]
+        cut = [self._words(x or "") for x in texts]
+        heads = self._ids([x.pop(0) for x in cut])
         if len(self.known) > REMEMBER:
             self.known.clear()
-        new = [x for x in set().union(*cut) if x not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in cut]
+        if new := list(set().union(*cut).difference(self.known)):
+            self._learn(new)
+        return [np.frombuffer(b"".join([head.tobytes(), *map(self.known.__getitem__, words)]), "<u4") for head, words in zip(heads, cut)]
+
+
+@lru_cache(1)
+def word_encoder(model: str) -> WordEncoder:
+    """The encoder of this process, which keeps its memory from one task to the next."""
+    return WordEncoder(model)
 
 
 def byte_values(model: str) -> list[bytes]:

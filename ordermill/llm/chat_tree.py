@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.byte_bpe import WordEncoder, byte_values
+from ordermill.llm.byte_bpe import byte_values, word_encoder
 from ordermill.llm.common import checkpoint, let
 from ordermill.operators.sequences import running_sum
 
@@ -40,7 +40,7 @@ def tokenize(head: Column, text: Column, model: str) -> Column:
 
     @F.pandas_udf("ids array<int>, text_from int, text_to int")
     def of(heads: pd.Series, texts: pd.Series) -> pd.DataFrame:
-        encoder = WordEncoder(model)
+        encoder = word_encoder(model)
         tail = encoder.encode([TAIL])[0]
         parts = list(zip(encoder.encode(heads), encoder.encode(texts)))
         return pd.DataFrame({"ids": [np.concatenate([a, b, tail]).astype("i4") for a, b in parts], "text_from": [len(a) for a, _ in parts], "text_to": [len(a) + len(b) for a, b in parts]})

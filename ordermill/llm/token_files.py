@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.byte_bpe import WordEncoder
+from ordermill.llm.byte_bpe import word_encoder
 from ordermill.llm.common import checkpoint, shared_folder
 
 END = 0
@@ -112,7 +112,7 @@ def read_ids(block, doc: int, start: int = 0, stop: int | None = None) -> np.nda
 
 def _encode(model: str):
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, shard, block = WordEncoder(model), TaskContext.get().partitionId(), 0
+        encoder, shard, block = word_encoder(model), TaskContext.get().partitionId(), 0
         first_rule = encoder.tokenizer.get_vocab_size()
         docs: list[int] = []
         parts: list[np.ndarray] = []
