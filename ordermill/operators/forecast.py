@@ -42,7 +42,7 @@ def _targets(targets: list[str]) -> Column:
     return F.array(*[_d(_month(t)) for t in sorted(set(targets))])
 
 
-def light_buyers_for_targets(orders: DataFrame | None, targets: list[str], window_months: int = 13,
+def light_buyers_for_targets(orders: DataFrame, targets: list[str], window_months: int = 13,
                              single_months: int = 6, pair_months: int = 7, pair_gap_days: int = 60) -> DataFrame:
     """Recent one- and two-order buyers for each target month.
 
@@ -52,7 +52,9 @@ def light_buyers_for_targets(orders: DataFrame | None, targets: list[str], windo
     after target minus ``pair_months`` months and under ``pair_gap_days``
     apart. Returns ``target, user_id, n_orders, price (mean), o_date (last)``.
     """
-    return _light_from_user_months(user_months(orders), targets, window_months, single_months,
+    months = sorted(_month(t) for t in targets)
+    read = orders.where((F.col("o_date") >= F.add_months(_d(months[0]), -window_months)) & (F.col("o_date") < _d(months[-1])))
+    return _light_from_user_months(user_months(read), targets, window_months, single_months,
                                    pair_months, pair_gap_days)
 
 
@@ -98,7 +100,7 @@ def frequent_buyer_revenue(orders: DataFrame, month: str, min_orders: int = 3) -
     """Revenue in ``month`` of users with at least ``min_orders`` orders in it."""
     m = _d(_month(month))
     per_user = (
-        orders.where(month_start("o_date") == m).groupBy("user_id")
+        orders.where((F.col("o_date") >= m) & (F.col("o_date") < F.add_months(m, 1))).groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("s"))
         .where(F.col("n") >= min_orders)
     )

@@ -82,7 +82,8 @@ def merge_alerts(store: TableStore, name: str, history: str, holders: DataFrame,
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
         prev = previous_version(store, name, batch_id)
         alerts = store.read_path(store.path(name, prev)) if prev else spark.createDataFrame([], ALERT_SCHEMA)
-        touched = accepted.groupBy("id_client").agg(F.min(F.struct("paid_at", "id_transaction")).alias("earliest"))
+        written = spark.read.schema(logged.schema).parquet(history).where(F.col("batch") == batch_id)
+        touched = written.groupBy("id_client").agg(F.min(F.struct("paid_at", "id_transaction")).alias("earliest"))
         stale = touched.join(alerts.select("id_client", "crossed_at", F.col("id_transaction").alias("a_tx")),
                              "id_client", "left").where(
             F.col("crossed_at").isNull()

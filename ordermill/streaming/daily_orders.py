@@ -44,13 +44,17 @@ def daily_totals_stream(raw_stream: DataFrame) -> DataFrame:
 def merge_updated_days(store: TableStore, name: str):
     """``foreachBatch`` sink: replace the updated days in the output table."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         prev = previous_version(store, name, batch_id)
         updated = batch.select("o_date", "n_orders", "revenue")
-        if prev is not None:
-            old = store.read_path(store.path(name, prev))
-            updated = old.join(updated.select("o_date"), "o_date", "left_anti").unionByName(updated)
-        store.publish(updated, name, batch_version(batch_id))
+        if prev is None:
+            store.publish(updated, name, batch_version(batch_id))
+            return
+        updated.persist()  # used twice below
+        try:
+            old = store.read_path(store.path(name, prev)).join(updated.select("o_date"), "o_date", "left_anti")
+            store.publish(old.unionByName(updated), name, batch_version(batch_id))
+        finally:
+            updated.unpersist()
     return merge
 
 

@@ -62,12 +62,9 @@ def first_date_changes(raw_stream: DataFrame) -> DataFrame:
 def merge_month_changes(store: TableStore, name: str):
     """``foreachBatch`` sink: apply +1 / -1 month moves to the month table."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        plus = batch.select(F.trunc("new_first", "month").alias("month"), F.lit(1).alias("d"))
-        minus = batch.where(F.col("old_first").isNotNull()).select(
-            F.trunc("old_first", "month").alias("month"), F.lit(-1).alias("d")
-        )
-        deltas = plus.unionByName(minus).groupBy("month").agg(F.sum("d").alias("d"))
+        moves = F.array(F.struct(F.trunc("new_first", "month").alias("month"), F.lit(1).alias("d")),
+                        F.struct(F.trunc("old_first", "month").alias("month"), F.lit(-1).alias("d")))
+        deltas = batch.select(F.inline(moves)).where(F.col("month").isNotNull()).groupBy("month").agg(F.sum("d").alias("d"))
         prev = previous_version(store, name, batch_id)
         if prev is None:
             merged = deltas.select("month", F.col("d").alias("new_users"))

@@ -35,10 +35,15 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert schemas and all("user_id" not in s and "id_o" not in s for s in schemas), schemas
 
 
-def test_date_range_is_pushed_to_the_scan(spark, sf001):
-    orders = build_analysis_orders(spark, sf001)
-    plan = plan_of(forecast.period_revenue(orders, "2017-05-01", "2017-05-31"))
-    assert re.search(r"PushedFilters: \[[^\]]*o_date", plan), plan
+@pytest.mark.parametrize("job", [
+    lambda orders: forecast.period_revenue(orders, "2017-05-01", "2017-05-31"),
+    lambda orders: forecast.active_light_buyers(orders, "2017-05"),
+    lambda orders: forecast.frequent_buyer_revenue(orders, "2017-04"),
+    lambda orders: forecast.annual_forecast(orders, 2017),
+], ids=["period revenue", "light buyers", "frequent buyers", "annual forecast"])
+def test_date_range_is_pushed_to_the_scan(spark, sf001, job):
+    plan = plan_of(job(build_analysis_orders(spark, sf001)))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(o_date", plan), plan
 
 
 def test_snapshot_count_does_not_multiply_scans(spark, sf001):
