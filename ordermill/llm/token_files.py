@@ -27,6 +27,8 @@ from ordermill.llm.common import checkpoint, shared_folder
 END = 0
 #: Ids in a block, unless a single document has more.
 BLOCK = 1 << 20
+#: Documents encoded at a time.
+PIECE = 1024
 #: Rounds of replacement, new symbols in each, and how often a pair must occur.
 ROUNDS, PER_ROUND, LEAST = 4, 512, 8
 _HASH_BITS = 17
@@ -125,8 +127,8 @@ def _encode(model: str):
 
         size = 0
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                piece = batch.iloc[at : at + 256]
+            for at in range(0, len(batch), PIECE):
+                piece = batch.iloc[at : at + PIECE]
                 for doc, ids in zip(piece["doc_id"], encoder.encode(piece["text"])):
                     if size and size + len(ids) >= BLOCK:
                         yield row()
