@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words to remember; beyond that a worker forgets those that the texts at hand lack.
+#: Words to remember; beyond that a worker starts afresh.
 REMEMBER = 600_000
 _SPACE_RUN = re.compile(r" (?:\s|$)").search
 
@@ -50,10 +50,9 @@ class WordEncoder:
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         cut = [self._words(x or "") for x in texts]
         heads = self._ids([x.pop(0) for x in cut])
-        here = set().union(*cut)
-        if len(self.known) > REMEMBER:  # words that occur again are the frequent ones
-            self.known = {x: self.known[x] for x in here if x in self.known}
-        if new := list(here.difference(self.known)):
+        if len(self.known) > REMEMBER:
+            self.known.clear()
+        if new := list(set().union(*cut).difference(self.known)):
             self._learn(new)
         return [np.frombuffer(b"".join([head.tobytes(), *map(self.known.__getitem__, words)]), "<u4") for head, words in zip(heads, cut)]
 
