@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.common import SPACES, checkpoint, words
+from ordermill.llm.common import SPACES, checkpoint, join_groups, words
 
 WINDOW = 5
 #: Measures held against adaptive limits, each with the least interquartile range to reckon with, so
@@ -21,8 +21,8 @@ WINDOW = 5
 RATIOS = {"symbol_ratio": 0.05, "upper_ratio": 0.05, "dup_line_ratio": 0.05, "repeat_ratio": 0.03, "word_length": 0.5}
 #: Distance of a limit from the upper quartile, in interquartile ranges.
 REACH = 6.0
+#: Documents that a group needs for limits of its own.
 MIN_GROUP = 100
-MAX_GROUPS = 10_000
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
@@ -69,53 +69,51 @@ def ratios() -> dict[str, Column]:
 
 
 def fit_limits(measured: DataFrame) -> DataFrame:
-    """One row per group that has limits of its own: ``lang``, ``source``, ``level`` and a limit per measure.
+    """One row per language and source: ``lang``, ``source``, ``n_docs`` and ``_limits``, a struct with a limit per measure.
 
-    ``level`` is 0 for a language and source, 1 for a language (null source) and 2 for the corpus. A group
-    needs ``MIN_GROUP`` documents and one in ``MAX_GROUPS`` of the corpus, which bounds the table at every
-    corpus size. The rows are checkpointed: sketches are randomised, and a lost executor must not
-    lead to two different sets of limits in one run.
+    The limits are the group's own if at least ``MIN_GROUP`` of its documents pass the base rules, else those of its language
+    if that has as many, else the corpus's; null if no document passes. The rows are checkpointed: sketches are
+    randomised, and a lost executor must not lead to two different sets of limits in one run.
     """
     names = list(RATIOS)
-    passed = measured.where(~base_failed()).select("lang", "source", *[c.alias(k) for k, c in ratios().items()])
-    by_source = checkpoint(passed.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(k).alias(k) for k in names]))
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(k).alias(k) for k in names]]
-    none = F.lit(None).cast("string")
-    by_lang = by_source.groupBy("lang").agg(*merged).select("lang", none.alias("source"), F.lit(1).alias("level"), "n", *names)
-    whole = by_source.agg(*merged).where("n > 0").select(none.alias("lang"), none.alias("source"), F.lit(2).alias("level"), "n", *names)
-    groups = by_source.select("lang", "source", F.lit(0).alias("level"), "n", *names).unionByName(by_lang).unionByName(whole)
-    least = F.greatest(F.lit(MIN_GROUP), F.col("total") / MAX_GROUPS)
-    groups = groups.crossJoin(F.broadcast(by_source.agg(F.sum("n").alias("total")))).where((F.col("level") == 2) | (F.col("n") >= least))
+    passed = ~base_failed()
+    by_source = checkpoint(measured.groupBy("lang", "source").agg(
+        F.count(F.lit(1)).alias("n_docs"), F.count_if(passed).alias("n"), *[F.kll_sketch_agg_double(F.when(passed, c)).alias(k) for k, c in ratios().items()]
+    ))
     quantile = lambda k, q: F.kll_sketch_get_quantile_double(k, F.lit(q))
     limit = lambda k, spread: quantile(k, 0.75) + REACH * F.greatest(quantile(k, 0.75) - quantile(k, 0.25), F.lit(spread))
-    return checkpoint(groups.select("lang", "source", "level", *[limit(k, spread).alias(k) for k, spread in RATIOS.items()]))
-
-
-def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
-    """Add ``base_failed`` and ``kept`` by the closest group's limits; a corpus without limits keeps what passes the base rules."""
-    pack = F.struct(*RATIOS)
-    own = limits.where("level = 0").select(F.col("lang").alias("l0"), F.col("source").alias("s0"), pack.alias("own"))
-    lang = limits.where("level = 1").select(F.col("lang").alias("l1"), pack.alias("of_lang"))
-    whole = limits.where("level = 2").select(pack.alias("of_all"))
-    df = measured.join(F.broadcast(own), F.col("lang").eqNullSafe(F.col("l0")) & F.col("source").eqNullSafe(F.col("s0")), "left")
-    df = df.join(F.broadcast(lang), F.col("lang").eqNullSafe(F.col("l1")), "left").join(F.broadcast(whole), F.lit(True), "left")
-    limit = F.coalesce("own", "of_lang", "of_all")
+    limits = lambda least: F.when(F.col("n") >= least, F.struct(*[limit(k, spread).alias(k) for k, spread in RATIOS.items()]))
+    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(k).alias(k) for k in names]]
+    by_lang = by_source.groupBy(F.col("lang").alias("of")).agg(*merged).select("of", limits(MIN_GROUP).alias("of_lang"))
+    whole = by_source.agg(*merged).select(limits(1).alias("of_all"))
+    groups = by_source.select("lang", "source", "n_docs", limits(MIN_GROUP).alias("own"))
+    groups = groups.join(by_lang, F.col("lang").eqNullSafe(F.col("of")), "left").crossJoin(F.broadcast(whole))
+    return checkpoint(groups.select("lang", "source", "n_docs", F.coalesce("own", "of_lang", "of_all").alias("_limits")))
+
+
+def with_limits(rows: DataFrame, limits: DataFrame) -> DataFrame:
+    """Add ``_limits``, those of the row's language and source."""
+    return join_groups(rows, limits, ["lang", "source"], "n_docs")
+
+
+def judge(measured: DataFrame, limits: Column) -> DataFrame:
+    """Add ``base_failed`` and ``kept``. Without limits, what passes the base rules is kept."""
     over = F.lit(False)
     for name, value in ratios().items():
-        over = over | F.coalesce(value > limit[name], F.lit(False))
-    return df.select("row", "m", base_failed().alias("base_failed"), (~base_failed() & ~over).alias("kept"))
+        over = over | F.coalesce(value > limits[name], F.lit(False))
+    return measured.select("row", "m", base_failed().alias("base_failed"), (~base_failed() & ~over).alias("kept"))
 
 
 def filter_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns. Measures are taken again rather than kept beside the texts."""
-    limits = fit_limits(with_measures(docs))
-    return judge(with_measures(docs), limits).where("kept").select("row.*")
+    measured = with_measures(with_limits(docs, fit_limits(with_measures(docs))))
+    return judge(measured, F.col("row._limits")).where("kept").select("row.*").drop("_limits")
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text", "lang", "source")
     measured = checkpoint(with_measures(docs).select(F.struct("row.doc_id").alias("row"), "lang", "source", "m"))
-    return judge(measured, fit_limits(measured)).select(
+    return judge(with_limits(measured, fit_limits(measured)), F.col("_limits")).select(
         "row.doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words", "base_failed", "kept"
     )

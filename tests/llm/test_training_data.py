@@ -44,6 +44,16 @@ def test_filters_keep_prose_and_the_documents_columns(docs):
     assert quality_rules.filter_documents(docs.limit(0)).count() == 0
 
 
+def test_a_small_source_keeps_its_own_limits_in_any_corpus(spark, monkeypatch):
+    rows = [(i, prose(i), "en", "news", "x") for i in range(500)]
+    rows += [(i, prose(i).replace(" ", " # "), "en", "code", "x") for i in range(500, 620)]  # each second word is a symbol
+    rows += [(i, prose(i), lang, None, "x") for i, lang in enumerate([None, "de", "de"], 620)]
+    docs = spark.createDataFrame(rows, DOCS).cache()
+    for most in (10_000, 2):  # with 2, a group needs half of the documents to count as large
+        monkeypatch.setattr("ordermill.llm.common.MAX_GROUPS", most)
+        assert sorted(r["doc_id"] for r in quality_rules.filter_documents(docs).collect()) == list(range(623))
+
+
 def test_classifier_tells_held_out_junk_from_prose(spark):
     rows = [(i, prose(i) if i % 4 else prose(i).upper().replace(" ", "!! ")) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
