@@ -1,9 +1,12 @@
 """URL filter: host and path rules, and path templates judged by the pages that rules or reviewers have labelled.
 
-The paths of a host form a tree. A segment stays as it is if a fair share of its parent's pages have it, and if these are many
-or the parent has few different segments; all others are variable (ids, slugs) and become ``*``. Templates of one host and depth whose labelled pages are blocked about equally
-often are merged, so that evidence adds up. A template is rejected if its share of blocked pages, smoothed towards
-even odds, is high; one without labelled pages is allowed.
+The paths of a host form a tree. A segment stays as it is if many pages have it, or if a fair share of its parent's pages do
+and the parent has few different segments; all others are variable (ids, slugs) and become ``*``. Templates of one host and
+depth whose labelled pages are blocked about equally often are merged, so that evidence adds up. A template is rejected if its
+share of blocked pages, smoothed towards even odds, is high; one without labelled pages is allowed.
+
+A rule labels only the paths that it names. Where a template with ``*`` mixes these with other paths, the rule's labels say
+nothing about the others, and only the reviewers' labels count.
 """
 
 from __future__ import annotations
@@ -13,13 +16,13 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.common import checkpoint
+from ordermill.llm.common import checkpoint, join_groups
 
 #: Verdicts for a host with its subdomains and a path prefix; the longest rule that fits a page decides.
 RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 #: Path segments told apart; what lies deeper belongs to its fourth segment.
 DEPTH = 4
-#: Pages that always make a segment literal, and the share of its parent's pages that it needs in any case.
+#: Pages that always make a segment literal, and the share of its parent's pages that one with fewer needs.
 MIN_PAGES, MIN_SHARE = 10, 0.02
 #: Branches merge if their blocked share is within so many standard errors of the common one.
 ERRORS = 2.0
@@ -49,34 +52,42 @@ def longest_rule(rules: list[tuple[str, str]]) -> Column:
 def with_templates(pages: DataFrame) -> DataFrame:
     """Add ``template``, the page's host and path with variable segments as ``*``, to rows of ``host`` and ``path``.
 
-    Each level counts the pages per parent and segment, which sums large hosts before the shuffle. The literal
-    segments joined back are few: a parent has at most ``1 / MIN_SHARE``.
+    Each level counts the pages per parent and segment, which sums large hosts before the shuffle. What is joined back are
+    the literal segments, and the parents themselves for pages that end there.
     """
     df = pages.withColumn("template", F.col("host")).withColumn("_segments", F.array_remove(F.split("path", "/"), ""))
     for depth in range(DEPTH):
         df = df.withColumn("_segment", F.get("_segments", F.lit(depth)))
-        counts = df.where("_segment is not null").groupBy("template", "_segment").count()
-        totals = counts.groupBy("template").agg(F.sum("count").alias("total"), F.count(F.lit(1)).alias("segments"))
-        few = (F.col("count") >= MIN_PAGES) | (2 * F.col("segments") <= F.col("total"))
-        common = counts.join(totals, "template").where(few & (F.col("count") >= MIN_SHARE * F.col("total")))
-        df = df.join(common.select("template", "_segment", F.lit(True).alias("_literal")), ["template", "_segment"], "left")
+        counts = checkpoint(df.groupBy("template", "_segment").agg(F.count(F.lit(1)).alias("_pages")))
+        totals = counts.where("_segment is not null").groupBy("template").agg(F.sum("_pages").alias("total"), F.count(F.lit(1)).alias("segments"))
+        few = (2 * F.col("segments") <= F.col("total")) & (F.col("_pages") >= MIN_SHARE * F.col("total"))
+        common = counts.join(totals, "template").where((F.col("_pages") >= MIN_PAGES) | few).select("template", "_segment", "_pages", F.lit(True).alias("_literal"))
+        common = common.where("_segment is not null").unionByName(counts.where("_segment is null").withColumn("_literal", F.lit(False)))
+        df = join_groups(df, checkpoint(common), ["template", "_segment"], "_pages")
         step = F.when(F.col("_segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.when(F.col("_literal"), F.col("_segment")).otherwise("*")))
         df = checkpoint(df.withColumn("template", F.concat("template", step)).drop("_segment", "_literal"))
     return df.drop("_segments")
 
 
 def template_verdicts(pages: DataFrame) -> DataFrame:
-    """``template`` and ``rejected`` for pages of ``host``, ``template`` and ``blocked`` (null where unlabelled)."""
+    """``template``, ``n_pages`` and ``rejected`` (null without labels) for pages of ``host``, ``template``, ``ruled`` (a rule decides) and ``blocked`` (null where unlabelled)."""
     depth = F.size(F.split("template", "/"))
-    counts = pages.groupBy("host", depth.alias("depth"), "template").agg(F.count("blocked").alias("n"), F.sum(F.col("blocked").cast("long")).alias("bad"))
-    branch = counts.where("n > 0")
+    reviewed = F.when(~F.col("ruled"), F.col("blocked"))
+    labels = lambda c: F.struct(F.count(c).alias("n"), F.coalesce(F.sum(c.cast("long")), F.lit(0)).alias("bad"))
+    counts = pages.groupBy("host", depth.alias("depth"), "template").agg(
+        F.count(F.lit(1)).alias("n_pages"), F.count_if("ruled").alias("n_ruled"), labels(F.col("blocked")).alias("all"), labels(reviewed).alias("reviewed")
+    )
+    mixed = F.contains("template", F.lit("/*")) & (F.col("n_ruled") < F.col("n_pages"))
+    counts = checkpoint(counts.select("host", "depth", "template", "n_pages", F.when(mixed, F.col("reviewed")).otherwise(F.col("all")).alias("labels")))
+    branch = counts.select("host", "depth", "template", "labels.*").where("n > 0")
     common = branch.groupBy("host", "depth").agg((F.sum("bad") / F.sum("n")).alias("share"))
     error = F.sqrt((F.col("share") * (1 - F.col("share")) + 0.25 / F.col("n")) / F.col("n"))
     alike = F.abs(F.col("bad") / F.col("n") - F.col("share")) <= ERRORS * error
     branch = branch.join(common, ["host", "depth"]).withColumn("merged", F.when(alike, F.lit("*")).otherwise(F.col("template")))
     pooled = branch.groupBy("host", "depth", "merged").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     purity = (F.col("bad") + PRIOR_PAGES / 2) / (F.col("n") + PRIOR_PAGES)
-    return branch.drop("n", "bad").join(pooled, ["host", "depth", "merged"]).select("template", (purity >= REJECT).alias("rejected"))
+    judged = branch.drop("n", "bad").join(pooled, ["host", "depth", "merged"]).select("template", (purity >= REJECT).alias("rejected"))
+    return checkpoint(counts.select("template", "n_pages").join(judged, "template", "left"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], reviewed: Column | None = None) -> DataFrame:
@@ -89,8 +100,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], reviewed: Column
     df = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), known.alias("known"))
     df = df.withColumn("found", longest_rule(rules))
     df = with_templates(df.withColumn("blocked", F.coalesce(F.col("found.verdict") == "block", "known")))
-    df = df.join(template_verdicts(df.where("host <> ''")), "template", "left")
-    own = F.when(F.coalesce("known", "rejected", F.lit(False)), "block").otherwise("allow")
+    verdicts = template_verdicts(df.withColumn("ruled", F.col("found").isNotNull()))
+    df = join_groups(df, verdicts, ["template"], "n_pages")
+    own = F.when(F.coalesce("known", (F.col("host") != "") & F.col("rejected"), F.lit(False)), "block").otherwise("allow")
     return df.select("page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", own).alias("verdict"), "template")
 
 

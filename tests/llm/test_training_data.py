@@ -184,6 +184,16 @@ def test_url_rules_and_templates(spark):
     assert (found[0]["host"], found[0]["path"], found[4]["host"], found[6]["path"]) == ("www.example.com", "/en/1", "", "")
 
 
+def test_small_blocked_sections_leave_a_hosts_other_pages_alone(spark):
+    urls = [f"http://b.net/s{i % 60}/{i}" for i in range(3000)] + [f"http://b.net/es/{i}" for i in range(30)]  # 50 pages a section
+    urls += [f"http://c.net/{i}/x" for i in range(300)] + [f"http://c.net/es/{i}" for i in range(9)]  # too few pages for a section
+    urls += [f"http://d.org/{i}/x" for i in range(300)]
+    pages = spark.createDataFrame([(i, u, True if "d.org" in u and i % 10 == 0 else None) for i, u in enumerate(urls)], "page_id long, url string, bad boolean")
+    found = url_filter.judge_urls(pages, url_filter.RULES, F.col("bad")).collect()
+    assert {urls[r["page_id"]] for r in found if r["verdict"] == "block"} == {u for u in urls if "/es/" in u or "d.org" in u}
+    assert {r["template"] for r in found if r["host"] == "b.net"} == {f"b.net/{s}/*" for s in ["es", *(f"s{i}" for i in range(60))]}
+
+
 def test_shards_are_even_and_stay_when_one_goes(spark):
     names = [f"n{i}" for i in range(10)]
     before, after = sharding.lookup_table(names, 1009), sharding.lookup_table(names[:-1], 1009)
