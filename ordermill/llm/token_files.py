@@ -1,6 +1,7 @@
 """Token-id files compressed with a grammar per block of documents.
 
-A block holds consecutive documents in ascending id order. The pairs of ids that occur most often are replaced by new
+A block holds consecutive documents in ascending id order. Documents without an id follow after all others, in the order of
+their texts' hashes; a block's ``doc_ids`` has entries only for its documents with an id, which come first. The pairs of ids that occur most often are replaced by new
 symbols, again and again; the file keeps the rules, the number of ids that each rule stands for, and the shortened
 sequence. No pair crosses the end of a document, so a document, or any range of its ids, is decoded without the rest.
 
@@ -114,7 +115,7 @@ def _encode(model: str):
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, shard, block = word_encoder(model), TaskContext.get().partitionId(), 0
         first_rule = encoder.tokenizer.get_vocab_size()
-        docs: list[int] = []
+        docs: list[int] = []  # ids of the block's documents that have one
         parts: list[np.ndarray] = []
 
         def row() -> pd.DataFrame:
@@ -127,24 +128,28 @@ def _encode(model: str):
         for batch in batches:
             for at in range(0, len(batch), 256):
                 piece = batch.iloc[at : at + 256]
-                for doc, ids in zip(piece["doc_id"], encoder.encode(piece["text"])):
+                for doc, known, ids in zip(piece["doc_id"], piece["known"], encoder.encode(piece["text"])):
                     if size and size + len(ids) >= BLOCK:
                         yield row()
                         block, size = block + 1, 0
                         docs.clear()
                         parts.clear()
-                    docs.append(doc)
+                    if known:
+                        docs.append(doc)
                     parts.append(np.append(ids, np.uint32(END)))
                     size += len(ids) + 1
-        if docs:
+        if parts:
             yield row()
 
     return of
 
 
 def write_token_files(docs: DataFrame, path: str, model: str) -> None:
-    """Encode ``docs`` (``doc_id``, ``text``) into token files at ``path``, in ascending order of ids. ``model``: contents of the tokenizer's JSON file."""
-    ordered = docs.where("doc_id is not null").select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    """Encode ``docs`` (``doc_id``, ``text``) into token files at ``path``, in ascending order of ids, those without an id last. ``model``: contents of the tokenizer's JSON file."""
+    order = [F.asc_nulls_last("doc_id"), F.asc("hash")]  # the hash spreads documents without an id over the files
+    ordered = docs.select("doc_id", "text", F.xxhash64("text").alias("hash")).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Pandas would turn ids beside nulls into floats.
+    ordered = ordered.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNotNull().alias("known"), "text")
     ordered.mapInPandas(_encode(model), SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
@@ -158,12 +163,14 @@ def _digests(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sizes[made] = np.frombuffer(b["lengths"], "<u4")[symbols[made] - b["first_rule"]]
             ends = np.cumsum(sizes)[symbol_ends.astype(np.int64) - 1]
             starts = np.r_[0, ends[:-1]]
+            unknown = np.arange(len(ends)) >= len(docs)
+            docs = pd.arrays.IntegerArray(np.r_[docs, np.zeros(unknown.sum(), np.int64)], unknown)
             ids = memoryview(expand(symbols, rules, b["first_rule"]).astype("<u4").tobytes())
             yield pd.DataFrame({"shard": b["shard"], "block": b["block"], "doc_id": docs, "at": starts, "n_tokens": ends - starts, "ids_crc32": [zlib.crc32(ids[4 * i : 4 * j]) for i, j in zip(starts.tolist(), ends.tolist())]})
 
 
 def read_digests(spark: SparkSession, path: str) -> DataFrame:
-    """Per document of the files: ``doc_id``, ``start`` (ids before it), ``n_tokens`` and ``ids_crc32``."""
+    """Per document of the files: ``doc_id`` (null for one without an id), ``start`` (ids before it), ``n_tokens`` and ``ids_crc32``."""
     files = spark.read.schema(SCHEMA).parquet(path)
     docs = checkpoint(files.mapInPandas(_digests, "shard int, block int, doc_id long, at long, n_tokens long, ids_crc32 long"))
     blocks = docs.groupBy("shard", "block").agg(F.sum("n_tokens").alias("n"))

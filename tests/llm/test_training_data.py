@@ -127,7 +127,7 @@ def test_token_files_give_back_the_tokenizers_ids(spark, docs, scratch):
     token_files.write_token_files(docs, f"{scratch}/ids", model)
     found = sorted(token_files.read_digests(spark, f"{scratch}/ids").collect(), key=lambda r: r["start"])
     tokenizer, at = Tokenizer.from_str(model), 0
-    rows = sorted((r for r in docs.collect() if r["doc_id"] is not None), key=lambda r: r["doc_id"])
+    rows = sorted(docs.collect(), key=lambda r: (r["doc_id"] is None, r["doc_id"]))
     for r, doc in zip(found, rows, strict=True):
         ids = np.array(tokenizer.encode(doc["text"] or "", add_special_tokens=False).ids + [0], "<u4")
         assert (r["doc_id"], r["start"], r["n_tokens"], r["ids_crc32"]) == (doc["doc_id"], at, len(ids), zlib.crc32(ids.tobytes()))
@@ -137,6 +137,19 @@ def test_token_files_give_back_the_tokenizers_ids(spark, docs, scratch):
     assert token_files.read_ids(block, 0).tolist() == first and token_files.read_ids(block, 0, 7, 19).tolist() == first[7:19]
 
 
+def test_token_files_hold_documents_without_an_id(spark, scratch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        model = f.read()
+    large = 2**60 + 1  # not a whole number as a float
+    rows = [(None, prose(1)), (large, prose(2)), (None, None), (-5, prose(3)), (None, prose(4))]
+    read = []
+    for name, part in (("all", rows), ("none", [r for r in rows if r[0] is None])):
+        token_files.write_token_files(spark.createDataFrame(part, "doc_id long, text string").coalesce(1), f"{scratch}/{name}", model)
+        read.append(sorted(token_files.read_digests(spark, f"{scratch}/{name}").collect(), key=lambda r: r["start"]))
+    assert [r["doc_id"] for r in read[0]] == [-5, large, None, None, None]
+    assert [r["ids_crc32"] for r in read[0][2:]] == [r["ids_crc32"] for r in read[1]] and len({r["ids_crc32"] for r in read[1]}) == 3
+
+
 def test_encoder_cuts_spaces_as_the_tokenizer_does():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         encoder = byte_bpe.WordEncoder(f.read())
