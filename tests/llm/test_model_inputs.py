@@ -100,14 +100,16 @@ def test_scores_without_training_texts_or_documents(docs):
     assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
-def test_words_never_seen_are_spelled_from_known_contexts(spark):
+def test_held_out_prose_is_likelier_than_shuffled_letters_and_than_without_training(spark):
     pick, parts = random.Random(1), "ri ver sto ne clo ud am ber fi eld".split()
     text = lambda: " ".join("".join(pick.choices(parts, k=4)) for _ in range(100))
-    docs = spark.createDataFrame([(i, text()) for i in range(200)], "doc_id long, text string")
-    held_out = language_model.score_texts(docs, F.col("doc_id") % 5 > 0).where("not learn").collect()
-    assert len(held_out) == 40 and all(r["score"] > r["base_score"] for r in held_out)
-    junk = spark.createDataFrame([(0, "".join(pick.sample(text(), 700)))], "doc_id long, text string")
-    assert language_model.score_texts(docs.where("doc_id > 0").unionByName(junk), F.col("doc_id") > 0).where("not learn").first()["score"] < min(r["score"] for r in held_out)
+    prose = [text() for _ in range(200)]
+    rows = prose + ["".join(pick.sample(x, len(x))) for x in prose[:20]]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    of = lambda learn: {r["doc_id"]: r["score"] / len(rows[r["doc_id"]]) for r in language_model.score_texts(docs, learn).collect()}
+    taught, untaught = of((F.col("doc_id") >= 20) & (F.col("doc_id") < 200)), of(F.lit(False))
+    assert min(taught[i] for i in range(20)) > max(taught[i] for i in range(200, 220))
+    assert all(taught[i] > untaught[i] / 4 for i in range(20))
 
 
 def slow_codes(rows: list[tuple[int, list[int]]], rounds: int) -> tuple[dict, list]:
