@@ -85,7 +85,7 @@ UNSIGNED = {
 }
 
 # Phone: exactly 11 decimal digits.
-PHONE_PATTERN = r"^[0-9]{11}$"
+PHONE_PATTERN = r"^[0-9]{11}\z"
 # E-mail: a local part of Latin letters and digits or of Cyrillic letters and
 # digits (1-32 characters, "-" and "." allowed inside but not at either end),
 # "@", one or more labels of Latin letters or "-" each followed by ".", and a
@@ -93,8 +93,9 @@ PHONE_PATTERN = r"^[0-9]{11}$"
 EMAIL_PATTERN = (
     r"^(?:[A-Za-z0-9](?:[A-Za-z0-9.-]{0,30}[A-Za-z0-9])?"
     r"|[А-Яа-яЁё0-9](?:[А-Яа-яЁё0-9.-]{0,30}[А-Яа-яЁё0-9])?)"
-    r"@(?:[A-Za-z-]+\.)+[A-Za-z]{2,}$"
+    r"@(?:[A-Za-z-]+\.)+[A-Za-z]{2,}\z"
 )
+PATTERNS = {("travellers", "phone"): PHONE_PATTERN, ("travellers", "email"): EMAIL_PATTERN}
 
 
 def key_value(rule: KeyRule) -> Column:
@@ -131,20 +132,6 @@ def key_violations(tables: dict[str, DataFrame], rules: list[KeyRule] = TRAVEL_K
     return _union(frames)
 
 
-def key_bad_rows(tables: dict[str, DataFrame], rules: list[KeyRule] = TRAVEL_KEYS) -> DataFrame:
-    """Per key rule: rows whose value is repeated, plus NULL rows for primary keys."""
-    v = key_violations(tables, rules)
-    agg = v.groupBy("table_name", "column_name").agg(F.sum("n_rows").alias("n_bad_rows"))
-    spark = v.sparkSession
-    all_rules = spark.createDataFrame(
-        [(r.table, r.column, "primary_key" if r.primary else "unique") for r in rules],
-        "table_name string, column_name string, rule string",
-    )
-    return all_rules.join(agg, ["table_name", "column_name"], "left").select(
-        "table_name", "column_name", "rule", F.coalesce("n_bad_rows", F.lit(0)).cast("bigint").alias("n_bad_rows")
-    )
-
-
 def orphan_rows(tables: dict[str, DataFrame], fks: list[ForeignKey] = TRAVEL_FOREIGN_KEYS) -> DataFrame:
     """Child rows whose non-NULL foreign key matches no parent, per foreign key."""
     frames = []
@@ -166,21 +153,23 @@ def orphan_rows(tables: dict[str, DataFrame], fks: list[ForeignKey] = TRAVEL_FOR
     return _union(frames)
 
 
-def pattern_failures(travellers: DataFrame) -> DataFrame:
-    """Every traveller row whose phone or e-mail breaks its pattern (NULL passes)."""
-    phone = F.col("phone").cast("string")
-    bad_phone = travellers.where(phone.isNotNull() & ~phone.rlike(PHONE_PATTERN)).select(
-        "id", F.lit("phone").alias("column_name"), phone.alias("value")
-    )
-    bad_email = travellers.where(F.col("email").isNotNull() & ~F.col("email").rlike(EMAIL_PATTERN)).select(
-        "id", F.lit("email").alias("column_name"), F.col("email").alias("value")
-    )
-    return bad_phone.unionByName(bad_email)
+def row_rules(table: str) -> list[tuple[str, str, Column]]:
+    """Rules that one row of ``table`` can break alone: column, rule, and whether a row breaks it (NULL counts as no)."""
+    col = F.col
+    rules = [(c, "not_null", col(c).isNull()) for c in NOT_NULL.get(table, [])]
+    rules += [(c, "enum", ~col(c).isin(*allowed)) for (t, c), allowed in ENUMS.items() if t == table]
+    rules += [(c, "length", F.char_length(col(c)) > n) for (t, c), n in MAX_LENGTH.items() if t == table]
+    rules += [(c, "unsigned", col(c) < 0) for c in UNSIGNED.get(table, [])]
+    rules += [(c, "pattern", ~col(c).cast("string").rlike(pattern)) for (t, c), pattern in PATTERNS.items() if t == table]
+    return [(c, rule, F.coalesce(broken, F.lit(False))) for c, rule, broken in rules]
 
 
 def pattern_violations(travellers: DataFrame) -> DataFrame:
     """Distinct ``(id, column, value)`` of traveller phones and e-mails that break their pattern."""
-    return pattern_failures(travellers).distinct()
+    broken = [F.when(bad, F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")))
+              for c, rule, bad in row_rules("travellers") if rule == "pattern"]
+    failures = travellers.select("id", F.explode(F.array_compact(F.array(*broken))).alias("f"))
+    return failures.select("id", "f.column_name", "f.value").distinct()
 
 
 def domain_violations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -188,20 +177,10 @@ def domain_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
     One conditional aggregate per table counts all of its rules in a single pass.
     """
-    rules: dict[str, list[tuple[str, str, Column]]] = {}
-    for t, cols in NOT_NULL.items():
-        for c in cols:
-            rules.setdefault(t, []).append((c, "not_null", F.col(c).isNull()))
-    for (t, c), allowed in ENUMS.items():
-        rules.setdefault(t, []).append((c, "enum", F.col(c).isNotNull() & ~F.col(c).isin(*allowed)))
-    for (t, c), n in MAX_LENGTH.items():
-        rules.setdefault(t, []).append((c, "length", F.char_length(F.col(c)) > n))
-    for t, cols in UNSIGNED.items():
-        for c in cols:
-            rules.setdefault(t, []).append((c, "unsigned", F.col(c) < 0))
     frames = []
-    for t, rs in rules.items():
-        agg = tables[t].agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"r{i}") for i, (_, _, cond) in enumerate(rs)])
+    for t, df in tables.items():
+        rs = [r for r in row_rules(t) if r[1] != "pattern"]
+        agg = df.agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, _, cond) in enumerate(rs)])
         stack = "stack({n}, {body}) as (table_name, column_name, rule, n_violations)".format(
             n=len(rs), body=", ".join(f"'{t}', '{c}', '{r}', cast(r{i} as bigint)" for i, (c, r, _) in enumerate(rs))
         )
@@ -209,21 +188,47 @@ def domain_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def travel_schema_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """One summary row per declared rule with the rows that break it."""
-    keys = key_bad_rows(tables)
-    fks = orphan_rows(tables).select(
-        "table_name", "column_name", F.lit("foreign_key").alias("rule"), F.col("n_orphan_rows").alias("n_bad_rows")
-    )
-    pat = pattern_failures(tables["travellers"]).groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
-    spark = keys.sparkSession
-    pat_rules = spark.createDataFrame([("phone",), ("email",)], "column_name string")
-    patterns = pat_rules.join(pat, "column_name", "left").select(
-        F.lit("travellers").alias("table_name"), "column_name", F.lit("pattern").alias("rule"),
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("n_bad_rows"),
-    )
-    dom = domain_violations(tables).select("table_name", "column_name", "rule", F.col("n_violations").alias("n_bad_rows"))
-    return keys.unionByName(fks).unionByName(patterns).unionByName(dom)
+def tag_rows(table: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` of ``table`` with ``broken_rules``: every declared rule that each breaks, as ``rule:column``.
+
+    Repeated key values are judged over all of ``rows``; a foreign key must name a row of its table in ``parents``. A
+    value is looked up as one row of its key's counts or parents, however many rows share it.
+    """
+    broken = [F.when(bad, F.lit(f"{rule}:{c}")) for c, rule, bad in row_rules(table)]
+    keys = [r for r in TRAVEL_KEYS if r.table == table]
+    repeated = key_violations({table: rows}, keys).where("key_value is not null") if keys else None
+    tagged = rows.select(F.struct("*").alias("row"), *[key_value(r).alias(f"key_{i}") for i, r in enumerate(keys)],
+                         F.array_compact(F.array(*broken)).alias("broken_rules"))
+    found = []
+    for i, rule in enumerate(keys):
+        values = repeated.where(F.col("column_name") == rule.column).select(F.col("key_value").alias(f"key_{i}"), F.lit(True).alias(f"bad_{i}"))
+        tagged = tagged.join(values, f"key_{i}", "left")
+        bad = F.col(f"bad_{i}") | F.col(f"key_{i}").isNull() if rule.primary else F.col(f"bad_{i}")
+        found.append(F.when(bad, F.lit(f"{'primary_key' if rule.primary else 'unique'}:{rule.column}")))
+    for fk in (fk for fk in TRAVEL_FOREIGN_KEYS if fk.table == table):
+        key, known = F.col(f"row.{fk.column}"), f"known_{fk.column}"
+        ids = parents[fk.parent].select(F.col(fk.parent_column).alias(f"id_{fk.column}")).distinct().withColumn(known, F.lit(True))
+        tagged = tagged.join(ids, key == F.col(f"id_{fk.column}"), "left")
+        found.append(F.when(key.isNotNull() & F.col(known).isNull(), F.lit(f"foreign_key:{fk.column}")))
+    return tagged.select("row.*", F.concat("broken_rules", F.array_compact(F.array(*found))).alias("broken_rules"))
+
+
+def declared_rules(table: str) -> list[tuple[str, str, str]]:
+    """``(table, column, rule)`` of every rule of the schema that ``table`` has."""
+    keys = [(r.column, "primary_key" if r.primary else "unique") for r in TRAVEL_KEYS if r.table == table]
+    foreign = [(fk.column, "foreign_key") for fk in TRAVEL_FOREIGN_KEYS if fk.table == table]
+    return [(table, c, rule) for c, rule in keys + foreign + [(c, rule) for c, rule, _ in row_rules(table)]]
+
+
+def audit_summary(bad_rows: dict[str, DataFrame]) -> DataFrame:
+    """Rows that break each declared rule, 0 included, from each table's tagged rows."""
+    tagged = _union([df.select(F.lit(t).alias("table_name"), F.explode("broken_rules").alias("broken")) for t, df in bad_rows.items()])
+    counts = tagged.groupBy("table_name", "broken").agg(F.count(F.lit(1)).alias("n"))
+    rules = [r for t in bad_rows for r in declared_rules(t)]
+    declared = counts.sparkSession.createDataFrame(rules, "table_name string, column_name string, rule string")
+    declared = declared.withColumn("broken", F.concat("rule", F.lit(":"), "column_name"))
+    return F.broadcast(declared).join(counts, ["table_name", "broken"], "left").select(
+        "table_name", "column_name", "rule", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_bad_rows"))
 
 
 def traveller_dedup(travellers: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.operators import baskets
+from ordermill.operators import baskets, cross_selling
 from ordermill.plans.order_loads import CLEAN_ARCHIVE_SQL, clean_archive
 from ordermill.sources.tables import read_table
 
@@ -33,6 +33,11 @@ def basket_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def also_bought(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
+    """For every product, those most often bought in the same order."""
+    return cross_selling.also_bought(read_table(spark, base_dir, "basket_lines"), top)
+
+
 def weight_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return baskets.weight_value_profile(read_table(spark, base_dir, "attr_values"), read_table(spark, base_dir, "attributes"))
 
@@ -89,3 +94,13 @@ t AS (SELECT id_o, sum(q * CAST(price_for_one AS DECIMAL(18,2))) AS basket_total
 SELECT c.id_o, c.user_id, c.price, t.basket_total, c.price - t.basket_total AS difference
 FROM clean c JOIN t USING (id_o) WHERE abs(c.price - t.basket_total) > 0.01
 """
+
+ALSO_BOUGHT_SQL = """
+WITH b AS (SELECT DISTINCT id_o, id_prod FROM basket_lines WHERE q > 0),
+n AS (SELECT id_prod, count(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.id_prod, y.id_prod AS other, count(*) AS n_orders FROM b x JOIN b y USING (id_o) WHERE x.id_prod <> y.id_prod GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY id_prod ORDER BY n_orders DESC, other) AS position FROM p)
+SELECT r.id_prod, r.position, r.other AS other_id_prod, r.n_orders, r.n_orders / a.n AS share,
+       (r.n_orders / a.n) / (o.n / (SELECT count(DISTINCT id_o) FROM b)) AS lift
+FROM r JOIN n a ON a.id_prod = r.id_prod JOIN n o ON o.id_prod = r.other WHERE r.position <= 10
+"""

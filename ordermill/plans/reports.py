@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import russian_day_label
 from ordermill.functions.exact_sql import half_up_ratio as _hr
-from ordermill.operators import cleaning, forecast, kpi, retention, segments
+from ordermill.operators import cleaning, forecast, kpi, propensity, retention, segments
 from ordermill.operators.corrections import correction_log
 from ordermill.plans.analysis import analysis_user_months, build_analysis_orders
 from ordermill.plans.order_loads import CLEAN_ARCHIVE_SQL, CLEAN_DUMP_SQL, clean_archive, clean_dump, input_fingerprint
@@ -257,6 +257,11 @@ def customer_profile(spark: SparkSession, base_dir: str, as_of: str = "2017-12-3
     return _publish(spark, segments.customer_profile(build_analysis_orders(spark, base_dir), as_of), "customer_profile")
 
 
+def purchase_propensity(spark: SparkSession, base_dir: str, cutoff: str = "2017-10-01", months: int = 3) -> DataFrame:
+    """Probability that each buyer known at ``cutoff`` orders in the ``months`` from it, and whether they did."""
+    return propensity.purchase_propensity(build_analysis_orders(spark, base_dir), cutoff, months)
+
+
 def cohort_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue by cohort and order month; the matrix is exported as CSV."""
     out = retention.cohort_revenue(None, facts=analysis_user_months(spark, base_dir))

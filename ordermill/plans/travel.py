@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators import quality
+from ordermill.operators import clients, quality
+from ordermill.operators.sequences import materialize
+from ordermill.plans.order_loads import input_fingerprint
 from ordermill.sources.store import TableStore
-from ordermill.sources.tables import TABLE_NAMES, read_table
+from ordermill.sources.tables import TABLE_NAMES, read_table, table_path
 
 TRAVEL_TABLES = ["travellers", "hotels", "tickets", "ticket_statuses"]
 
@@ -68,53 +70,56 @@ def correct_travellers(spark: SparkSession, base_dir: str, now: str = "2020-12-3
 
 
 def travel_schema_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Audit summary of every declared rule; violating rows are quarantined per table."""
-    t = _tables(spark, base_dir)
+    """Audit summary of every declared rule; violating rows are quarantined per table.
+
+    Each row is tagged once with the rules it breaks. The rows with a tag are written, and the summary counts their tags.
+    """
+    tables = _tables(spark, base_dir)
     store = TableStore(spark)
-    summary = store.publish_and_read(quality.travel_schema_audit(t), "travel_audit_summary")
-    quarantine_travel_rows(spark, t, store)
-    return summary
-
-
-def quarantine_travel_rows(spark: SparkSession, tables: dict[str, DataFrame], store: TableStore) -> None:
-    """Write, per table, the rows that break at least one rule, with the rules they break."""
-    bad_keys = store.publish_and_read(quality.key_violations(tables), "travel_key_violations")
-    for name, df in tables.items():
-        checks = []
-        for i, rule in enumerate(r for r in quality.TRAVEL_KEYS if r.table == name):
-            bad = bad_keys.where((F.col("table_name") == name) & (F.col("column_name") == rule.column))
-            bad = bad.select(F.col("key_value").alias(f"_key_{i}"), F.lit(True).alias(f"_has_key_{i}"))
-            df = df.join(bad, quality.key_value(rule).eqNullSafe(F.col(f"_key_{i}")), "left").drop(f"_key_{i}")
-            kind = "primary_key" if rule.primary else "unique"
-            checks.append(F.when(F.col(f"_has_key_{i}"), F.lit(f"{kind}:{rule.column}")))
-        for c in quality.NOT_NULL.get(name, []):
-            checks.append(F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")))
-        for (tn, c), allowed in quality.ENUMS.items():
-            if tn == name:
-                checks.append(F.when(F.col(c).isNotNull() & ~F.col(c).isin(*allowed), F.lit(f"enum:{c}")))
-        for (tn, c), n in quality.MAX_LENGTH.items():
-            if tn == name:
-                checks.append(F.when(F.char_length(F.col(c)) > n, F.lit(f"length:{c}")))
-        for c in quality.UNSIGNED.get(name, []):
-            checks.append(F.when(F.col(c) < 0, F.lit(f"unsigned:{c}")))
-        if name == "travellers":
-            phone = F.col("phone").cast("string")
-            checks.append(F.when(phone.isNotNull() & ~phone.rlike(quality.PHONE_PATTERN), F.lit("pattern:phone")))
-            checks.append(F.when(F.col("email").isNotNull() & ~F.col("email").rlike(quality.EMAIL_PATTERN),
-                                 F.lit("pattern:email")))
-        for fk in quality.TRAVEL_FOREIGN_KEYS:
-            if fk.table == name:
-                parent = tables[fk.parent].select(F.col(fk.parent_column).alias(f"_pk_{fk.column}")).distinct() \
-                    .withColumn(f"_has_{fk.column}", F.lit(True))
-                df = df.join(parent, df[fk.column] == parent[f"_pk_{fk.column}"], "left").drop(f"_pk_{fk.column}")
-                checks.append(F.when(F.col(fk.column).isNotNull() & F.col(f"_has_{fk.column}").isNull(),
-                                     F.lit(f"foreign_key:{fk.column}")))
-        if not checks:
-            continue
-        broken = F.filter(F.array(*checks), lambda x: x.isNotNull())
-        flagged = df.withColumn("broken_rules", broken).where(F.size("broken_rules") > 0)
-        flagged = flagged.drop(*[c for c in flagged.columns if c.startswith("_has_")])
-        store.publish(flagged, f"{name}_quarantine")
+    bad = {name: store.publish_and_read(quality.tag_rows(name, rows, tables).where(F.size("broken_rules") > 0), f"{name}_quarantine")
+           for name, rows in tables.items()}
+    return store.publish_and_read(quality.audit_summary(bad), "travel_audit_summary")
+
+
+def accepted_bookings(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> dict[str, DataFrame]:
+    """Write the rows of each travel table that keep every rule and refer only to such rows, and return them.
+
+    Repeated rows count once. Tables are judged parents first, so a rejected traveller or hotel rejects its tickets, and
+    these their status rows. Rejected rows are written with every rule they break to ``rejected_<table>``. Tables that an
+    earlier run wrote for the same input are read as they are.
+    """
+    store = store or TableStore(spark)
+    version = input_fingerprint(spark, [table_path(base_dir, t) for t in TRAVEL_TABLES], {"job": "travel_bookings"})
+    accepted: dict[str, DataFrame] = {}
+    for name, raw in _tables(spark, base_dir).items():
+        path = store.path(f"accepted_{name}", version)
+        if not store.committed(path):
+            tagged = materialize(quality.tag_rows(name, materialize(raw.distinct()), accepted))
+            store.publish(tagged.where(F.size("broken_rules") > 0), f"rejected_{name}", version)
+            store.publish(tagged.where(F.size("broken_rules") == 0).drop("broken_rules"), f"accepted_{name}", version)
+        accepted[name] = store.read_path(path)
+    return accepted
+
+
+def load_travel_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the four travel tables as one consistent set; returns the accepted tickets."""
+    tickets = accepted_bookings(spark, base_dir)["tickets"]
+    return tickets.select("id", "client_id", "hotel", "ticket_issue_date", "date_and_time_of_flight", "price", "payment_methods")
+
+
+def channel_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clients, tickets, cancellations and revenue of each acquisition channel, from the accepted bookings."""
+    t = accepted_bookings(spark, base_dir)
+    return clients.channel_sales(t["travellers"], t["tickets"], t["ticket_statuses"])
+
+
+def merge_travellers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Travellers registered under several ids, merged; the tickets are written with the surviving ids."""
+    t = _tables(spark, base_dir, ["travellers", "tickets"])
+    merged = materialize(clients.merged_ids(t["travellers"]))
+    TableStore(spark).publish(clients.with_surviving_ids(t["tickets"], merged, "client_id"), "tickets_of_merged_clients")
+    tickets = t["tickets"].groupBy(F.col("client_id").alias("id")).agg(F.count(F.lit(1)).alias("n_tickets"))
+    return merged.join(tickets, "id", "left").select("id", "surviving_id", "n_ids", F.coalesce("n_tickets", F.lit(0)).cast("bigint").alias("n_tickets"))
 
 
 # ---------------------------------------------------------------------------
@@ -220,3 +225,48 @@ SELECT id, f AS firstname, l AS lastname, e AS email,
 FROM (SELECT *, f IS DISTINCT FROM firstname OR l IS DISTINCT FROM lastname OR e IS DISTINCT FROM email AS changed
       FROM (SELECT *, trim(firstname, ' ') AS f, trim(lastname, ' ') AS l, lower(trim(email, ' ')) AS e FROM travellers))
 """
+
+_RULE_CONDITIONS = {
+    table: [(f"{r}:{c}", cond) for t, c, r, cond in _DOMAIN_RULES if t == table] for table in TRAVEL_TABLES
+}
+
+
+def _good_rows(table: str, keys: list[str], extra: list[str]) -> str:
+    rules = " AND ".join(f"NOT coalesce({cond}, false)" for cond in [c for _, c in _RULE_CONDITIONS[table]] + extra)
+    unique = " AND ".join(f"({k} IS NULL OR count(*) OVER (PARTITION BY {k}) = 1)" for k in keys) or "true"
+    return f"SELECT * FROM (SELECT *, {unique} AS alone FROM (SELECT DISTINCT * FROM {table})) WHERE alone AND {rules}"
+
+
+ACCEPTED_BOOKINGS = f"""
+WITH travellers_ok AS ({_good_rows("travellers", ["id", "phone", "lower(email)"], [
+    "NOT regexp_full_match(CAST(phone AS VARCHAR), '[0-9]{11}')",
+    "email IN (SELECT value FROM (" + PATTERN_VIOLATIONS_SQL + ") WHERE column_name = 'email')"])}),
+hotels_ok AS ({_good_rows("hotels", ["id"], [])}),
+tickets_ok AS (SELECT * FROM ({_good_rows("tickets", ["id"], [])})
+  WHERE client_id IN (SELECT id FROM travellers_ok) AND hotel IN (SELECT id FROM hotels_ok)),
+statuses_ok AS (SELECT * FROM ({_good_rows("ticket_statuses", [], [])}) WHERE id_ticket IN (SELECT id FROM tickets_ok))
+"""
+
+LOAD_TRAVEL_BOOKINGS_SQL = ACCEPTED_BOOKINGS + """
+SELECT id, client_id, hotel, ticket_issue_date, date_and_time_of_flight, price, payment_methods FROM tickets_ok
+"""
+
+CHANNEL_SALES_SQL = ACCEPTED_BOOKINGS + """
+, t AS (SELECT *, id IN (SELECT id_ticket FROM statuses_ok WHERE status = 'отменён') AS cancelled FROM tickets_ok)
+SELECT c.user_acquisition_channel AS channel, count(DISTINCT c.id) AS n_travellers,
+       count(DISTINCT c.id) FILTER (WHERE NOT t.cancelled) AS n_buyers, count(t.id) AS n_tickets,
+       count(t.id) FILTER (WHERE t.cancelled) AS n_cancelled, coalesce(sum(t.price) FILTER (WHERE NOT t.cancelled), 0) AS revenue
+FROM travellers_ok c LEFT JOIN t ON t.client_id = c.id GROUP BY 1
+"""
+
+MERGE_TRAVELLERS_SQL = """
+WITH RECURSIVE contact AS (
+  SELECT DISTINCT id, 'p' || phone AS value FROM travellers WHERE phone IS NOT NULL
+  UNION SELECT DISTINCT id, 'e' || lower(trim(email)) FROM travellers WHERE trim(email) <> ''),
+reached AS (
+  SELECT DISTINCT id, id AS other FROM travellers
+  UNION SELECT r.id, b.id FROM reached r JOIN contact a ON a.id = r.other JOIN contact b ON b.value = a.value)
+SELECT id, min(other) AS surviving_id, count(*) AS n_ids,
+       (SELECT count(*) FROM tickets t WHERE t.client_id = reached.id) AS n_tickets
+FROM reached GROUP BY id
+"""

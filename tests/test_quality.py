@@ -66,6 +66,12 @@ def test_patterns(spark):
     assert got == {(3, "phone"), (5, "phone"), (3, "email"), (5, "email"), (4, "email")}
 
 
+def test_a_line_break_after_an_email_or_phone_breaks_its_pattern(spark):
+    row = (1, "Ann", "Lee", 79000000001, "ann.lee@mail.example\n", None, None, T0, T0, 1)
+    bad = quality.pattern_violations(spark.createDataFrame([row], SCHEMAS["travellers"])).collect()
+    assert [(r.column_name, r.value) for r in bad] == [("email", "ann.lee@mail.example\n")]
+
+
 def test_domain_rules(spark):
     got = {(r.table_name, r.column_name, r.rule): r.n_violations for r in quality.domain_violations(travel(spark)).collect()}
     assert got[("travellers", "firstname", "not_null")] == 1
@@ -82,7 +88,10 @@ def test_domain_rules(spark):
 
 
 def test_audit_summary(spark):
-    got = {(r.table_name, r.column_name, r.rule): r.n_bad_rows for r in quality.travel_schema_audit(travel(spark)).collect()}
+    tables = travel(spark)
+    summary = quality.audit_summary({name: quality.tag_rows(name, rows, tables) for name, rows in tables.items()})
+    got = {(r.table_name, r.column_name, r.rule): r.n_bad_rows for r in summary.collect()}
+    assert len(got) == 35
     assert got[("travellers", "id", "primary_key")] == 3
     assert got[("travellers", "email", "unique")] == 3
     assert got[("hotels", "id", "primary_key")] == 0

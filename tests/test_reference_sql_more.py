@@ -33,6 +33,10 @@ CASES = [
     ("traveller_dedup", T.traveller_dedup, T.TRAVELLER_DEDUP_SQL),
     ("fill_defaults", T.fill_defaults, T.FILL_DEFAULTS_SQL),
     ("cascade_changes", T.cascade_changes, T.CASCADE_CHANGES_SQL),
+    ("load_travel_bookings", T.load_travel_bookings, T.LOAD_TRAVEL_BOOKINGS_SQL),
+    ("channel_sales", T.channel_sales, T.CHANNEL_SALES_SQL),
+    ("merge_travellers", T.merge_travellers, T.MERGE_TRAVELLERS_SQL),
+    ("also_bought", B.also_bought, B.ALSO_BOUGHT_SQL),
     ("lifecycle_reconciliation", R.lifecycle_reconciliation, R.LIFECYCLE_RECONCILIATION_SQL),
     ("lifecycle_transitions", R.lifecycle_transitions, R.LIFECYCLE_TRANSITIONS_SQL),
     ("lifecycle_month_end_history", R.lifecycle_month_end_history, R.LIFECYCLE_MONTH_END_HISTORY_SQL),
@@ -63,6 +67,7 @@ def test_job_matches_reference_sql(spark, sf001, duck, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in {
     "client_transaction_summary", "order_weights", "basket_integrity", "key_violations", "domain_violations",
     "traveller_dedup", "monthly_buyer_mix", "forecast_backtest", "apply_corrections", "orphan_rows",
+    "load_travel_bookings", "channel_sales", "merge_travellers", "also_bought",
 }], ids=lambda x: x if isinstance(x, str) else "")
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     from conftest import duck_for
