@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ordermill.functions.text import trimmed
+
 # day.month.year with a one- or two-digit day and month and a four-digit year.
 DAY_FIRST_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
 
@@ -22,7 +24,7 @@ def _col(c: Column | str) -> Column:
 
 def day_first_date(text: Column | str) -> Column:
     """``d.M.yyyy`` text to a date; NULL unless it is a real calendar date."""
-    t = F.trim(_col(text))
+    t = trimmed(text)
     return F.when(t.rlike(DAY_FIRST_PATTERN), F.try_to_date(t, "d.M.yyyy"))
 
 

@@ -12,12 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from ordermill.functions.text import trimmed
+
 MONEY = DecimalType(18, 2)
 SUM_MONEY = DecimalType(20, 2)
 
 # Digits with at most one decimal separator ("," or ".") and an optional
 # leading minus: the only price text the loaders accept.
-PRICE_TEXT_PATTERN = r"^-?[0-9]+([.,][0-9]+)?$"
+PRICE_TEXT_PATTERN = r"^-?[0-9]+([.,][0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,7 +32,7 @@ def parse_decimal_text(text: Column | str, scale: int = 2) -> Column:
     Returns ``decimal(18, scale)`` rounded half away from zero, or NULL when
     the text is not plain digits with at most one separator or does not fit.
     """
-    t = F.trim(_col(text))
+    t = trimmed(text)
     wide = F.regexp_replace(t, ",", ".").try_cast(DecimalType(38, 18))
     rounded = F.round(wide, scale).try_cast(DecimalType(18, scale))
     return F.when(t.rlike(PRICE_TEXT_PATTERN), rounded)

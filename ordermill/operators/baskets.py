@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.text import trimmed
+
 # A plain decimal number with "." as separator, e.g. "2" or "2.5".
-PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def attribute_rows(values: DataFrame, attributes: DataFrame, name: str) -> DataFrame:
@@ -24,7 +26,7 @@ def attribute_rows(values: DataFrame, attributes: DataFrame, name: str) -> DataF
 def product_weights(values: DataFrame, attributes: DataFrame) -> DataFrame:
     """Sum of usable weight values per product (repeated weight rows each count)."""
     w = attribute_rows(values, attributes, "weight")
-    num = F.trim(F.col("value"))
+    num = trimmed(F.col("value"))
     usable = w.where(num.rlike(PLAIN_NUMBER)).select("id_prod", num.cast("decimal(24,6)").alias("kg"))
     return usable.groupBy("id_prod").agg(F.sum("kg").alias("kg"))
 
@@ -96,7 +98,7 @@ def basket_integrity(lines: DataFrame, values: DataFrame, orders_raw: DataFrame)
 def weight_value_profile(values: DataFrame, attributes: DataFrame) -> DataFrame:
     """How weight values are written: kind, rows and distinct products per kind."""
     w = attribute_rows(values, attributes, "weight")
-    t = F.trim(F.col("value"))
+    t = trimmed(F.col("value"))
     kind = (
         F.when(F.col("value").isNull(), "null")
         .when(t == "", "blank")

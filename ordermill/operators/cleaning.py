@@ -20,13 +20,14 @@ from pyspark.sql.types import LongType
 
 from ordermill.functions.dates import day_first_date
 from ordermill.functions.money import MONEY, parse_decimal_text
+from ordermill.functions.text import trimmed
 
 ORDER_COLUMNS = ["id_o", "user_id", "price", "o_date"]
 ZERO_DATE = "00.00.0000"
 
 
 def _blank(c: Column) -> Column:
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | (trimmed(c) == "")
 
 
 def _first_failed(rules: list[tuple[str, Column]]) -> Column:
@@ -42,14 +43,14 @@ def _first_failed(rules: list[tuple[str, Column]]) -> Column:
 # ---------------------------------------------------------------------------
 def dump_missing_field_rules(raw: DataFrame) -> list[tuple[str, Column]]:
     """Rules that find missing or sentinel fields in the text export."""
-    price = F.trim(F.col("price"))
+    price = trimmed(F.col("price"))
     return [
         ("null_id_o", F.col("id_o").isNull()),
         ("null_user_id", F.col("user_id").isNull()),
         ("blank_price", _blank(F.col("price"))),
         ("blank_o_date", _blank(F.col("o_date"))),
         ("sub_unit_price", price.startswith("0,")),
-        ("zero_date", F.trim(F.col("o_date")) == ZERO_DATE),
+        ("zero_date", trimmed(F.col("o_date")) == ZERO_DATE),
     ]
 
 
@@ -125,7 +126,7 @@ def classify_archive_rows(raw: DataFrame, first_day: str = "2013-01-01",
         ("null_id_o", F.col("id_o").isNull()),
         ("null_user_id", F.col("user_id").isNull()),
         ("null_price", F.col("raw_price").isNull()),
-        ("zero_date", F.trim(F.col("raw_o_date")) == ZERO_DATE),
+        ("zero_date", trimmed(F.col("raw_o_date")) == ZERO_DATE),
         ("bad_o_date", F.col("o_date").isNull()),
         ("date_out_of_range", ~F.col("o_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))),
         ("bad_price", F.col("price").isNull()),

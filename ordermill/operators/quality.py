@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.text import trimmed
 from ordermill.operators.sequences import sequence_numbers
 
 
@@ -328,12 +329,12 @@ def missing_values(dump: DataFrame, archive: DataFrame) -> DataFrame:
     """NULL, blank and sentinel counts per column of both raw order extracts."""
     def blank(c: str, df: DataFrame) -> Column:
         if dict(df.dtypes)[c] == "string":
-            return F.count_if(F.trim(F.col(c)) == "")
+            return F.count_if(trimmed(F.col(c)) == "")
         return F.lit(0)
 
     frames = []
     for name, df, price_sentinel in [
-        ("order_dump", dump, F.trim(F.col("price")).startswith("0,")),
+        ("order_dump", dump, trimmed(F.col("price")).startswith("0,")),
         ("order_archive", archive, F.col("price") == 0),
     ]:
         exprs = []

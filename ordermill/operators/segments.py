@@ -167,6 +167,16 @@ def _lifecycle_state(orders: DataFrame, as_of_dates: list[str], rules: Lifecycle
         F.min_by("p_day", "o_date").alias("p_first"),
         F.sum("rev").alias("rev"),
     )
+    return snapshot_states(per_bucket, as_of_dates, rules)
+
+
+def snapshot_states(per_bucket: DataFrame, as_of_dates: list[str], rules: LifecycleRules = LifecycleRules()) -> DataFrame:
+    """Segment, and revenue to date, of every buyer at every snapshot from one row per (user, ``bucket``).
+
+    Such a row sums up the orders since the user's previous one, dated up to the day ``bucket``: their number ``n`` and
+    revenue ``rev``, ``first_date``, ``last_date``, and ``p_first``, the price of the earliest.
+    """
+    snaps = _snapshot_array(as_of_dates)
     w = Window.partitionBy("user_id").orderBy("bucket")
     running = w.rowsBetween(Window.unboundedPreceding, 0)
     state = per_bucket.select(

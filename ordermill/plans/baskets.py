@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.functions.exact_sql import trim_white_space
 from ordermill.operators import baskets, cross_selling
 from ordermill.plans.order_loads import CLEAN_ARCHIVE_SQL, clean_archive
 from ordermill.sources.tables import read_table
@@ -45,11 +46,11 @@ def weight_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, raw extracts registered as views under their names).
 # ---------------------------------------------------------------------------
-_WEIGHT_ROWS = r"""
+_WEIGHT_ROWS = trim_white_space(r"""
 SELECT id_prod, CAST(trim(value) AS DECIMAL(24,6)) AS kg FROM attr_values
 WHERE id_prop IN (SELECT id_prop FROM attributes WHERE name = 'weight')
   AND regexp_full_match(trim(value), '[0-9]+(\.[0-9]+)?')
-"""
+""")
 
 ORDER_WEIGHTS_SQL = f"""
 SELECT l.id_o, CAST(sum(w.kg * l.q) AS DOUBLE) AS weight
@@ -75,7 +76,7 @@ SELECT * FROM (VALUES
 ) v(check_name, n_rows)
 """
 
-WEIGHT_VALUE_PROFILE_SQL = r"""
+WEIGHT_VALUE_PROFILE_SQL = trim_white_space(r"""
 SELECT kind, count(*) AS n_rows, count(DISTINCT id_prod) AS n_products FROM (
   SELECT id_prod, CASE WHEN value IS NULL THEN 'null'
                        WHEN trim(value) = '' THEN 'blank'
@@ -85,7 +86,7 @@ SELECT kind, count(*) AS n_rows, count(DISTINCT id_prod) AS n_products FROM (
                        ELSE 'other' END AS kind
   FROM attr_values WHERE id_prop IN (SELECT id_prop FROM attributes WHERE name = 'weight')
 ) GROUP BY kind
-"""
+""")
 
 BASKET_VALUE_CHECK_SQL = f"""
 WITH clean AS ({CLEAN_ARCHIVE_SQL}),

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ordermill.functions.exact_sql import trim_white_space
 from ordermill.sources.code import code_version
 from ordermill.operators.cleaning import (
     ORDER_COLUMNS,
@@ -283,7 +284,7 @@ def load_order_archive(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, raw extracts registered as views under their names)
 # used by the tests to check the loads independently of Spark.
 # ---------------------------------------------------------------------------
-CLEAN_DUMP_SQL = r"""
+CLEAN_DUMP_SQL = trim_white_space(r"""
 WITH s AS (
   SELECT id_o, user_id, trim(price) AS tp, trim(o_date) AS td FROM order_dump
   WHERE id_o IS NOT NULL AND user_id IS NOT NULL
@@ -303,9 +304,9 @@ WITH s AS (
 ), b AS (SELECT * FROM u WHERE price >= 50)
 SELECT id_o, user_id, price, o_date FROM b
 WHERE id_o NOT IN (SELECT id_o FROM b ORDER BY price DESC, id_o LIMIT 1)
-"""
+""")
 
-CLEAN_ARCHIVE_SQL = r"""
+CLEAN_ARCHIVE_SQL = trim_white_space(r"""
 WITH t AS (
   SELECT id_o, user_id, price AS raw_price, o_date AS raw_date,
     CASE WHEN regexp_full_match(trim(o_date), '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
@@ -329,4 +330,4 @@ WITH t AS (
   SELECT u.id_o, u.user_id, coalesce(f.fp, u.price) AS price, u.o_date FROM u LEFT JOIN f USING (id_o)
 )
 SELECT id_o, user_id, price, o_date FROM c WHERE price BETWEEN 50 AND 1000000
-"""
+""")

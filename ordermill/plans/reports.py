@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.exact_sql import trim_white_space
 from ordermill.functions.dates import russian_day_label
 from ordermill.functions.exact_sql import half_up_ratio as _hr
 from ordermill.operators import cleaning, forecast, kpi, propensity, retention, segments
@@ -475,14 +476,14 @@ def quarterly_new_share(spark: SparkSession, base_dir: str, start: str = "2016-0
 
 _MONTHS_RU = "['январь','февраль','март','апрель','май','июнь','июль','август','сентябрь','октябрь','ноябрь','декабрь']"
 
-TYPED_DUMP_SQL = r"""
+TYPED_DUMP_SQL = trim_white_space(r"""
 SELECT id_o, user_id,
   CASE WHEN regexp_full_match(trim(price), '-?[0-9]+([.,][0-9]+)?')
        THEN TRY_CAST(round(TRY_CAST(replace(trim(price), ',', '.') AS DECIMAL(38,18)), 2) AS DECIMAL(18,2)) END AS price,
   CASE WHEN regexp_full_match(trim(o_date), '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
        THEN CAST(try_strptime(trim(o_date), '%d.%m.%Y') AS DATE) END AS o_date
 FROM order_dump
-"""
+""")
 
 ANALYSIS_ORDERS_SQL = f"""
 WITH clean AS ({CLEAN_DUMP_SQL}), b AS (SELECT * FROM clean WHERE price BETWEEN 100 AND 150000)
@@ -504,12 +505,12 @@ def _analysis_sql(body: str) -> str:
 
 PARSE_ORDERS_SQL = TYPED_DUMP_SQL
 
-DROP_INVALID_ORDERS_SQL = """
+DROP_INVALID_ORDERS_SQL = trim_white_space("""
 SELECT * FROM order_dump
 WHERE id_o IS NOT NULL AND user_id IS NOT NULL
   AND coalesce(trim(price), '') <> '' AND coalesce(trim(o_date), '') <> ''
   AND NOT starts_with(trim(price), '0,') AND trim(o_date) <> '00.00.0000'
-"""
+""")
 
 FILTER_PRICE_BAND_SQL = f"SELECT * FROM ({TYPED_DUMP_SQL}) WHERE price IS NULL OR price BETWEEN 100 AND 150000"
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.exact_sql import trim_white_space
 from ordermill.operators import clients, quality
 from ordermill.operators.sequences import materialize
 from ordermill.plans.order_loads import input_fingerprint
@@ -135,7 +136,7 @@ KEY_UNIQUENESS_SQL = "\nUNION ALL\n".join(
                  ("ticket_statuses", "id_ticket")]
 )
 
-MISSING_VALUES_SQL = "\nUNION ALL\n".join(
+MISSING_VALUES_SQL = trim_white_space("\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
     f"{blank} AS n_blank, {sentinel} AS n_sentinel FROM {t}"
     for t, c, blank, sentinel in [
@@ -149,7 +150,7 @@ MISSING_VALUES_SQL = "\nUNION ALL\n".join(
         ("order_archive", "o_date", "count(*) FILTER (WHERE trim(o_date) = '')",
          "count(*) FILTER (WHERE o_date = '00.00.0000')"),
     ]
-)
+))
 
 KEY_VIOLATIONS_SQL = """
 SELECT 'travellers' AS table_name, 'id' AS column_name, CAST(id AS VARCHAR) AS key_value, count(*) AS n_rows

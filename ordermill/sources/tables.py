@@ -21,6 +21,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from ordermill.sources.csv_lines import read_csv
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
@@ -89,7 +91,7 @@ def read_order_csv(spark: SparkSession, path: str, schema: StructType | None = N
     """Read a raw order CSV as the shop exports it.
 
     ``;`` separates fields, ``"`` quotes, lines may end in CRLF, and the
-    first line of each file is a header. Quoted values may hold separators,
+    first line of each file is a header. Large files are split over tasks. Quoted values may hold separators,
     doubled quotes and line breaks. Every column is read as text unless a
     ``schema`` says otherwise; its column ``unreadable``, if it has one, gets
     the text of lines that don't fit the schema.
@@ -97,14 +99,4 @@ def read_order_csv(spark: SparkSession, path: str, schema: StructType | None = N
     schema = schema or _schema(
         ("id_o", StringType()), ("user_id", StringType()), ("price", StringType()), ("o_date", StringType())
     )
-    return (
-        spark.read.schema(schema)
-        .option("sep", ";")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "unreadable")
-        .csv(path)
-    )
+    return read_csv(spark, path, schema)

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ordermill.functions import day_first_date, packed_timestamp, parse_decimal_text, ratio, russian_day_label
+from ordermill.operators import cleaning, quality
 
 
 def _one_col(spark, values, expr, schema="v string"):
@@ -51,3 +52,12 @@ def test_ratio_rounds_half_away_from_zero(spark):
 def test_ratio_of_very_large_numbers(spark):
     row = spark.sql("select cast('30000000000000000000000000' as decimal(38,2)) n, cast('20000000000000000000000000' as decimal(38,2)) d")
     assert float(row.select(ratio("n", "d")).first()[0]) == 1.5
+
+
+def test_white_space_of_any_kind_is_trimmed_from_raw_text(spark):
+    raw = spark.createDataFrame([(1, 2, "\t12,50\n", "\u00a05.03.2016\r\n"), (3, 4, "\t", "\n"), (5, 6, "7,5\n8", "5.03.2016")], "id_o long, user_id long, price string, o_date string")
+    typed = [(r.price, r.o_date) for r in cleaning.parse_orders(raw).collect()]
+    assert typed == [(Decimal("12.50"), dt.date(2016, 3, 5)), (None, None), (None, dt.date(2016, 3, 5))]
+    assert [r.id_o for r in cleaning.drop_invalid_orders(raw).collect()] == [1, 5]
+    blanks = {(r.table_name, r.column_name): r.n_blank for r in quality.missing_values(raw, raw.withColumn("price", F.lit(1.0))).collect()}
+    assert blanks[("order_dump", "price")] == blanks[("order_dump", "o_date")] == 1
