@@ -305,15 +305,16 @@ def linear_trend_forecast(orders: DataFrame, horizon: int = 12) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Buyer mix
 # ---------------------------------------------------------------------------
-def monthly_buyer_mix(orders: DataFrame, start: str = "2016-01", months: int = 36) -> DataFrame:
+def monthly_buyer_mix(orders: DataFrame | None, start: str = "2016-01", months: int = 36, facts: DataFrame | None = None) -> DataFrame:
     """All, new and old orders and revenue per month of a fixed run, with changes and shares.
 
     New orders are those of a user's first month over the full history
     (first months are found before the cut to the report range). Every month
     of the run appears, empty ones with zeros, so the month-on-month change
-    and the quarter index never skip a month.
+    and the quarter index never skip a month. ``facts`` may pass precomputed
+    ``user_months`` rows instead of ``orders``.
     """
-    um = user_months(orders)
+    um = facts if facts is not None else user_months(orders)
     first = _d(_month(start))
     last = F.add_months(first, months - 1)
     in_run = um.where(F.col("month").between(first, last))
@@ -323,7 +324,7 @@ def monthly_buyer_mix(orders: DataFrame, start: str = "2016-01", months: int = 3
         F.sum(F.when(is_new, F.col("n")).otherwise(0)).alias("new_orders"),
         F.sum(F.when(is_new, F.col("revenue")).otherwise(0)).alias("new_revenue"),
     )
-    spark = orders.sparkSession
+    spark = um.sparkSession
     spine = spark.range(1).select(
         F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month")
     ).withColumn("idx", F.months_between("month", first).cast("int"))

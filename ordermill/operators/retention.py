@@ -37,13 +37,23 @@ def user_months(orders: DataFrame) -> DataFrame:
     return um.withColumn("first_month", F.min("month").over(Window.partitionBy("user_id")))
 
 
-def order_date_lists(orders: DataFrame, lo: int = 2, hi: int = 10) -> DataFrame:
+def user_months_of_days(days: DataFrame) -> DataFrame:
+    """``user_months`` from ``user_days`` rows. Where these lie in buckets by user, nothing is shuffled."""
+    um = days.groupBy("user_id", month_start("o_date").alias("month")).agg(
+        F.sum("n").alias("n"), F.sum("revenue").alias("revenue"),
+        F.min("o_date").alias("first_date"), F.max("o_date").alias("last_date"),
+    )
+    return um.withColumn("first_month", F.min("month").over(Window.partitionBy("user_id")))
+
+
+def order_date_lists(orders: DataFrame | None, lo: int = 2, hi: int = 10, days: DataFrame | None = None) -> DataFrame:
     """Users with ``lo``..``hi`` orders and their order dates, ascending, joined by ``', '``.
 
     A date appears once per order on it. Only users already known to have at
     most ``hi`` orders are gathered, so each list is bounded by ``hi``.
+    ``days`` may pass precomputed ``user_days`` rows instead of ``orders``.
     """
-    days = user_days(orders)
+    days = days if days is not None else user_days(orders)
     counts = days.groupBy("user_id").agg(F.sum("n").alias("n_orders")).where(F.col("n_orders").between(lo, hi))
     kept = days.join(counts, "user_id")
     lists = kept.groupBy("user_id", "n_orders").agg(F.array_sort(F.collect_list(F.struct("o_date", "n"))).alias("d"))
@@ -53,13 +63,14 @@ def order_date_lists(orders: DataFrame, lo: int = 2, hi: int = 10) -> DataFrame:
     )
 
 
-def second_order_gap(orders: DataFrame, lo: int = 2, hi: int = 49) -> DataFrame:
+def second_order_gap(orders: DataFrame | None, lo: int = 2, hi: int = 49, days: DataFrame | None = None) -> DataFrame:
     """Days from each repeat buyer's first order to their second (0 for two orders on one day).
 
     Only users with ``lo``..``hi`` orders are kept. Works on (user, day) rows,
-    so the per-user window holds at most one row per calendar day.
+    so the per-user window holds at most one row per calendar day. ``days``
+    may pass precomputed ones instead of ``orders``.
     """
-    days = user_days(orders)
+    days = days if days is not None else user_days(orders)
     w = Window.partitionBy("user_id").orderBy("o_date")
     ranked = days.select(
         "user_id", "o_date", "n",

@@ -8,15 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import SUM_MONEY, ratio
+from ordermill.operators.retention import user_days
 
 LIFECYCLE_CATEGORIES = ["new", "regular", "lost", "vip", "supervip"]
 
 
-def customer_profile(orders: DataFrame, as_of: str) -> DataFrame:
-    """One row per buyer: orders, spend, first and last order, days since the last order."""
-    agg = orders.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        F.sum("price").alias("revenue"),
+def customer_profile(orders: DataFrame | None, as_of: str, days: DataFrame | None = None) -> DataFrame:
+    """One row per buyer: orders, spend, first and last order, days since the last order.
+
+    ``days`` may pass precomputed ``user_days`` rows instead of ``orders``.
+    """
+    agg = (days if days is not None else user_days(orders)).groupBy("user_id").agg(
+        F.sum("n").alias("n_orders"),
+        F.sum("revenue").alias("revenue"),
         F.min("o_date").alias("first_date"),
         F.max("o_date").alias("last_date"),
     )
@@ -48,13 +52,16 @@ class RfmThresholds:
 VIP_CODES = ["333", "233", "323"]
 
 
-def rfm_scores(orders: DataFrame, as_of: str, t: RfmThresholds = RfmThresholds()) -> DataFrame:
-    """Recency, frequency and spend per buyer with a three-digit code and a status."""
-    agg = orders.groupBy("user_id").agg(
-        F.max("o_date").alias("last"), F.count(F.lit(1)).alias("n_orders"), F.sum("price").alias("spend")
+def rfm_scores(orders: DataFrame | None, as_of: str, t: RfmThresholds = RfmThresholds(), days: DataFrame | None = None) -> DataFrame:
+    """Recency, frequency and spend per buyer with a three-digit code and a status.
+
+    ``days`` may pass precomputed ``user_days`` rows instead of ``orders``.
+    """
+    agg = (days if days is not None else user_days(orders)).groupBy("user_id").agg(
+        F.max("o_date").alias("last"), F.sum("n").alias("n_orders"), F.sum("revenue").alias("spend")
     )
-    days = F.datediff(F.lit(as_of).cast("date"), F.col("last"))
-    r = F.when(days.between(0, t.r3_days), "3").when(days.between(t.r3_days + 1, t.r2_days), "2").otherwise("1")
+    silent = F.datediff(F.lit(as_of).cast("date"), F.col("last"))
+    r = F.when(silent.between(0, t.r3_days), "3").when(silent.between(t.r3_days + 1, t.r2_days), "2").otherwise("1")
     f = F.when(F.col("n_orders") >= t.f3_orders, "3").when(F.col("n_orders") >= t.f2_orders, "2").otherwise("1")
     m = (
         F.when(F.col("spend") > F.lit(t.m3_spend), "3")
@@ -62,7 +69,7 @@ def rfm_scores(orders: DataFrame, as_of: str, t: RfmThresholds = RfmThresholds()
         .otherwise("1")
     )
     scored = agg.select(
-        F.col("user_id").cast("bigint"), days.cast("int").alias("days"), F.col("n_orders").cast("bigint"),
+        F.col("user_id").cast("bigint"), silent.cast("int").alias("days"), F.col("n_orders").cast("bigint"),
         F.col("spend").cast(SUM_MONEY), F.concat(r, f, m).alias("code"),
     )
     status = (

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.cleaning import ORDER_COLUMNS, drop_heavy_users, filter_price_band
-from ordermill.operators.retention import user_months
+from ordermill.operators.retention import user_days, user_months_of_days
 from ordermill.plans.order_loads import by_date, clean_dump
 from ordermill.sources.store import TableStore
 
@@ -38,13 +38,25 @@ def build_analysis_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read_path(path)
 
 
-def analysis_user_months(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(user, month) facts of the analysis orders, written once per analysis table.
+def clean_user_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(user, day) facts of the clean export orders, written once in buckets by user.
 
-    The cohort, new-buyer and forecast jobs all start from these rows; a
-    written table is read by each of their branches instead of every branch
-    re-aggregating the orders.
+    Jobs that group or order by user start from these rows without a shuffle, and an account with a large share of all
+    orders has one row a day in its bucket.
     """
+    load = clean_dump(spark, base_dir)
+    return TableStore(spark).bucketed(user_days(load.clean), "clean_user_days", load.clean_path.rsplit("/", 1)[1], "user_id")
+
+
+def analysis_user_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(user, day) facts of the analysis orders, written once in buckets by user."""
     store = TableStore(spark)
     path, version = _analysis_version(spark, base_dir, store)
-    return store.publish_and_read(user_months(store.read_path(path)), "analysis_user_months", version)
+    return store.bucketed(user_days(store.read_path(path)), "analysis_user_days", version, "user_id")
+
+
+def analysis_user_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(user, month) facts of the analysis orders, from which the cohort, new-buyer and forecast jobs start."""
+    store = TableStore(spark)
+    version = _analysis_version(spark, base_dir, store)[1]
+    return store.bucketed(user_months_of_days(analysis_user_days(spark, base_dir)), "analysis_user_months", version, "user_id")

@@ -29,7 +29,7 @@ from ordermill.operators.cleaning import (
     resolve_repeats,
 )
 from ordermill.operators.corrections import resolve_price_fixes
-from ordermill.sources.store import TableStore
+from ordermill.sources.store import TableStore, file_states
 from ordermill.sources.tables import SCHEMAS, read_order_csv, read_table, table_path
 
 QUARANTINE_COLUMNS = ["id_o", "user_id", "raw_price", "raw_o_date", "price", "o_date", "n_copies", "reject_rule"]
@@ -37,21 +37,8 @@ QUARANTINE_COLUMNS = ["id_o", "user_id", "raw_price", "raw_o_date", "price", "o_
 
 def input_fingerprint(spark: SparkSession, paths: list[str], params: dict) -> str:
     """Short hash of the input files (path, size, modification time), the parameters and the library's code."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hp.getFileSystem(conf)
-        for st in fs.globStatus(hp) or []:
-            if st.isDirectory():
-                it = fs.listFiles(st.getPath(), True)
-                while it.hasNext():
-                    f = it.next()
-                    parts.append(f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}")
-            else:
-                parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    payload = json.dumps({"files": sorted(parts), "params": params, "code": code_version()}, sort_keys=True, default=str)
+    files = sorted(f"{path}:{state}" for path, state in file_states(spark, paths).items())
+    payload = json.dumps({"files": files, "params": params, "code": code_version()}, sort_keys=True, default=str)
     return hashlib.sha256(payload.encode()).hexdigest()[:16]
 
 

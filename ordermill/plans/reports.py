@@ -17,7 +17,7 @@ from ordermill.functions.dates import russian_day_label
 from ordermill.functions.exact_sql import half_up_ratio as _hr
 from ordermill.operators import cleaning, forecast, kpi, propensity, retention, segments
 from ordermill.operators.corrections import correction_log
-from ordermill.plans.analysis import analysis_user_months, build_analysis_orders
+from ordermill.plans.analysis import analysis_user_days, analysis_user_months, build_analysis_orders, clean_user_days
 from ordermill.plans.order_loads import CLEAN_ARCHIVE_SQL, CLEAN_DUMP_SQL, clean_archive, clean_dump, input_fingerprint
 from ordermill.sources.store import TableStore
 from ordermill.sources.tables import read_table, table_path
@@ -127,20 +127,20 @@ def daily_order_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_date_lists(spark: SparkSession, base_dir: str, lo: int = 2, hi: int = 10) -> DataFrame:
-    return retention.order_date_lists(_dump(spark, base_dir), lo, hi)
+    return retention.order_date_lists(None, lo, hi, clean_user_days(spark, base_dir))
 
 
 def second_order_gap(spark: SparkSession, base_dir: str, lo: int = 2, hi: int = 49) -> DataFrame:
     """First-to-second order gap per repeat buyer; the gap table is written."""
-    return _publish(spark, retention.second_order_gap(_dump(spark, base_dir), lo, hi), "second_order_gap")
+    return _publish(spark, retention.second_order_gap(None, lo, hi, clean_user_days(spark, base_dir)), "second_order_gap")
 
 
 def second_order_gap_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return retention.second_order_gap_stats(retention.second_order_gap(_dump(spark, base_dir)))
+    return retention.second_order_gap_stats(retention.second_order_gap(None, days=clean_user_days(spark, base_dir)))
 
 
 def second_purchase_curve(spark: SparkSession, base_dir: str) -> DataFrame:
-    return retention.second_purchase_curve(retention.second_order_gap(_dump(spark, base_dir)))
+    return retention.second_purchase_curve(retention.second_order_gap(None, days=clean_user_days(spark, base_dir)))
 
 
 # ---------------------------------------------------------------------------
@@ -255,7 +255,7 @@ def new_buyer_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_profile(spark: SparkSession, base_dir: str, as_of: str = "2017-12-31") -> DataFrame:
     """Per-buyer profile of the analysis orders; the profile table is written."""
-    return _publish(spark, segments.customer_profile(build_analysis_orders(spark, base_dir), as_of), "customer_profile")
+    return _publish(spark, segments.customer_profile(None, as_of, analysis_user_days(spark, base_dir)), "customer_profile")
 
 
 def purchase_propensity(spark: SparkSession, base_dir: str, cutoff: str = "2017-10-01", months: int = 3) -> DataFrame:
@@ -285,13 +285,13 @@ def cohort_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rfm_scores(spark: SparkSession, base_dir: str, as_of: str = "2017-12-31") -> DataFrame:
-    return segments.rfm_scores(build_analysis_orders(spark, base_dir), as_of)
+    return segments.rfm_scores(None, as_of, days=analysis_user_days(spark, base_dir))
 
 
 def rfm_report(spark: SparkSession, base_dir: str, as_of: str = "2017-12-31") -> DataFrame:
     """RFM report: reconciled with the base (a mismatch stops the job) and exported as CSV."""
     orders = build_analysis_orders(spark, base_dir)
-    scores = _publish(spark, segments.rfm_scores(orders, as_of), "rfm_scores")
+    scores = _publish(spark, rfm_scores(spark, base_dir, as_of), "rfm_scores")
     check = segments.rfm_reconciliation(orders, scores).first()
     if not (check["users_match"] and check["revenue_match"]):
         raise ValueError(f"RFM segments do not add up to the base: {check.asDict()}")
@@ -302,7 +302,7 @@ def rfm_report(spark: SparkSession, base_dir: str, as_of: str = "2017-12-31") ->
 
 def rfm_reconciliation(spark: SparkSession, base_dir: str, as_of: str = "2017-12-31") -> DataFrame:
     orders = build_analysis_orders(spark, base_dir)
-    return segments.rfm_reconciliation(orders, segments.rfm_scores(orders, as_of))
+    return segments.rfm_reconciliation(orders, rfm_scores(spark, base_dir, as_of))
 
 
 def lifecycle_segments(spark: SparkSession, base_dir: str, as_of_dates: list[str] | None = None) -> DataFrame:
@@ -431,26 +431,32 @@ def forecast_backtest(spark: SparkSession, base_dir: str, first_target: str = "2
     return forecast.forecast_backtest(None, first_target, last_target, facts=analysis_user_months(spark, base_dir))
 
 
-def impute_period(spark: SparkSession, base_dir: str, year: int = 2018) -> DataFrame:
-    """Estimate of the archive's missing year-end days; the filled archive is written."""
-    orders = _archive(spark, base_dir)
-    est = forecast.impute_period(orders, "12-28", "12-31", year)
-    est = _publish(spark, est, "year_end_estimate")
-    TableStore(spark).publish(
-        forecast.with_imputed_period(orders, est, f"{year}-12-28", f"{year}-12-31"), "archive_filled"
-    )
-    return est
+def _filled_archive(spark: SparkSession, base_dir: str, year: int = 2018) -> tuple[DataFrame, DataFrame, str]:
+    """Estimate of the archive's missing year-end days, the archive filled with it, and the version of both.
 
+    They are written once per clean archive and year.
+    """
+    load, store = clean_archive(spark, base_dir), TableStore(spark)
+    version = f"{load.clean_path.rsplit('/', 1)[1]}-{year}"
+    est = store.publish_and_read(forecast.impute_period(load.clean, "12-28", "12-31", year), "year_end_estimate", version)
+    filled = forecast.with_imputed_period(load.clean, est, f"{year}-12-28", f"{year}-12-31")
+    return est, store.publish_and_read(filled, "archive_filled", version), version
 
-def _filled_archive(spark: SparkSession, base_dir: str, year: int = 2018) -> DataFrame:
-    orders = _archive(spark, base_dir)
-    est = forecast.impute_period(orders, "12-28", "12-31", year)
-    return forecast.with_imputed_period(orders, est, f"{year}-12-28", f"{year}-12-31")
+
+def _archive_user_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(user, month) facts of the filled archive, written once."""
+    _, filled, version = _filled_archive(spark, base_dir)
+    return TableStore(spark).publish_and_read(retention.user_months(filled), "archive_user_months", version)
+
+
+def impute_period(spark: SparkSession, base_dir: str, year: int = 2018) -> DataFrame:
+    """Estimate of the archive's missing year-end days; the filled archive is written."""
+    return _filled_archive(spark, base_dir, year)[0]
 
 
 def annual_forecast(spark: SparkSession, base_dir: str, base_year: int = 2018) -> DataFrame:
     """Damped-growth forecast for the year after ``base_year``, after filling the year-end gap."""
-    return _publish(spark, forecast.annual_forecast(_filled_archive(spark, base_dir, base_year), base_year),
+    return _publish(spark, forecast.annual_forecast(_filled_archive(spark, base_dir, base_year)[1], base_year),
                     "annual_forecast")
 
 
@@ -460,12 +466,12 @@ def linear_trend_forecast(spark: SparkSession, base_dir: str, horizon: int = 12)
 
 def monthly_buyer_mix(spark: SparkSession, base_dir: str, start: str = "2016-01", months: int = 36) -> DataFrame:
     """Buyer-mix statistics of 36 months; the statistics table is written."""
-    return _publish(spark, forecast.monthly_buyer_mix(_filled_archive(spark, base_dir), start, months),
+    return _publish(spark, forecast.monthly_buyer_mix(None, start, months, _archive_user_months(spark, base_dir)),
                     "monthly_buyer_mix")
 
 
 def quarterly_new_share(spark: SparkSession, base_dir: str, start: str = "2016-01", months: int = 36) -> DataFrame:
-    return forecast.quarterly_new_share(forecast.monthly_buyer_mix(_filled_archive(spark, base_dir), start, months))
+    return forecast.quarterly_new_share(forecast.monthly_buyer_mix(None, start, months, _archive_user_months(spark, base_dir)))
 
 
 # ---------------------------------------------------------------------------

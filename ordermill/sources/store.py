@@ -12,6 +12,7 @@ The root defaults to a folder in the session's checkpoint directory
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
@@ -47,6 +48,21 @@ def work_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/ordermill"
 
 
+def file_states(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """Size and modification time of every file at or below ``paths``."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    states = {}
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        for found in fs.globStatus(path) or []:
+            files = fs.listFiles(found.getPath(), True)
+            while files.hasNext():
+                f = files.next()
+                states[f.getPath().toString()] = f"{f.getLen()}:{f.getModificationTime()}"
+    return states
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 
@@ -166,9 +182,22 @@ class TableStore:
         """Publish ``df`` as table ``name`` and return the written table."""
         return self.read_path(self.publish(df, name, version))
 
-    def append(self, df: DataFrame, name: str) -> None:
-        """Append rows to an append-only log table (no versioning)."""
-        df.write.mode("append").parquet(self.path(name, "log"))
+    def bucketed(self, df: DataFrame, name: str, version: str, column: str) -> DataFrame:
+        """``df`` written once as ``version`` of table ``name`` in buckets by ``column``, and read so that Spark knows them.
+
+        Grouping, windows and joins by ``column`` then need no shuffle. There are as many buckets as the session has shuffle
+        partitions when it writes.
+        """
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        target = self.path(name, f"{version}-{buckets}")
+        table = f"{name}_{hashlib.sha256(target.encode()).hexdigest()[:16]}"
+        if not self.committed(target):
+            rows = df.repartition(buckets, column).write.mode("overwrite").option("path", target)
+            rows.bucketBy(buckets, column).sortBy(column).saveAsTable(table)
+        elif not self.spark.catalog.tableExists(table):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY ({column}) INTO {buckets} BUCKETS LOCATION '{target}'")
+        return self.spark.table(table)
 
     def export_csv(self, df: DataFrame, name: str, one_file: bool = True) -> str:
         """Export a report as CSV with a header, for a spreadsheet.

@@ -27,6 +27,7 @@ from ordermill.sources.store import TableStore
 from ordermill.sources.tables import read_table, table_path
 from ordermill.streaming.common import (
     batch_version,
+    current_stream,
     previous_version,
     run_until_caught_up,
     stream_key,
@@ -73,13 +74,8 @@ def merge_alerts(store: TableStore, name: str, history: str, holders: DataFrame,
             "id_transaction", "id_client", "paid_at", "transaction_sum"
         )
         bucket = F.pmod(F.xxhash64("id_client"), F.lit(HISTORY_BUCKETS))
-        prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         logged = accepted.withColumn("bucket", bucket).withColumn("batch", F.lit(batch_id))
-        try:
-            logged.write.mode("overwrite").partitionBy("bucket", "batch").parquet(history)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
+        logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(history)
         prev = previous_version(store, name, batch_id)
         alerts = store.read_path(store.path(name, prev)) if prev else spark.createDataFrame([], ALERT_SCHEMA)
         written = spark.read.schema(logged.schema).parquet(history).where(F.col("batch") == batch_id)
@@ -121,9 +117,10 @@ def run_card_alerts(spark: SparkSession, raw_stream: DataFrame, holders: DataFra
 def stream_card_limit_alerts(spark: SparkSession, base_dir: str, pct: float = 70,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Limit alerts of the payment stream under ``base_dir`` against its card holders."""
-    store = TableStore(spark)
+    store = TableStore(spark, TableStore(spark).path("streams"))
     key = stream_key("stream_card_limit_alerts", table_path(base_dir, "card_payments"),
                      table_path(base_dir, "card_holders"), str(pct))
+    key = current_stream(store, key, [table_path(base_dir, "card_payments"), table_path(base_dir, "card_holders")])
     raw = stream_source(spark, base_dir, "card_payments", max_files_per_trigger)
     holders = read_table(spark, base_dir, "card_holders")
-    return run_card_alerts(spark, raw, holders, TableStore(spark, store.path("streams")), key, pct)
+    return run_card_alerts(spark, raw, holders, store, key, pct)

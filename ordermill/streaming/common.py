@@ -11,11 +11,12 @@ a failure finds its version already committed and writes nothing twice.
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.sources.code import code_version
-from ordermill.sources.store import TableStore
+from ordermill.sources.store import TableStore, file_states
 from ordermill.sources.tables import SCHEMAS, table_path
 
 
@@ -38,12 +39,29 @@ def stream_key(name: str, *parts: str) -> str:
     return f"{name}-" + hashlib.sha256("|".join([code_version(), *parts]).encode()).hexdigest()[:12]
 
 
+def current_stream(store: TableStore, key: str, paths: list[str]) -> str:
+    """Folder of the stream to go on with: the last one, or a fresh one if a file at ``paths`` that it knew has changed or gone.
+
+    Files that were only added are read by the stream that is there.
+    """
+    note = store.path(key, "_INPUT")
+    known = json.loads(store.read_text(note) or '{"run": 0, "files": {}}')
+    now = file_states(store.spark, paths)
+    changed = any(now.get(path) != state for path, state in known["files"].items())
+    run = known["run"] + changed
+    store.write_text_atomic(note, json.dumps({"run": run, "files": now}))
+    return f"{key}/run{run}"
+
+
 def batch_version(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
 
 def previous_version(store: TableStore, name: str, batch_id: int) -> str | None:
     """The latest committed version written by an earlier micro-batch."""
+    latest = store.current_version(name)
+    if latest and latest < batch_version(batch_id):
+        return latest
     older = [v for v in store.versions(name) if v.startswith("b") and v < batch_version(batch_id)]
     return older[-1] if older else None
 

@@ -23,6 +23,7 @@ from ordermill.sources.store import TableStore
 from ordermill.sources.tables import table_path
 from ordermill.streaming.common import (
     batch_version,
+    current_stream,
     previous_version,
     run_until_caught_up,
     stream_key,
@@ -70,7 +71,8 @@ def run_daily_orders(spark: SparkSession, raw_stream: DataFrame, store: TableSto
 
 def stream_daily_orders(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily orders and revenue of the archive stream under ``base_dir``."""
-    store = TableStore(spark)
+    store = TableStore(spark, TableStore(spark).path("streams"))
     key = stream_key("stream_daily_orders", table_path(base_dir, "order_archive"))
+    key = current_stream(store, key, [table_path(base_dir, "order_archive")])
     raw = stream_source(spark, base_dir, "order_archive", max_files_per_trigger)
-    return run_daily_orders(spark, raw, TableStore(spark, store.path("streams")), key)
+    return run_daily_orders(spark, raw, store, key)

@@ -26,6 +26,7 @@ from ordermill.sources.store import TableStore
 from ordermill.sources.tables import table_path
 from ordermill.streaming.common import (
     batch_version,
+    current_stream,
     previous_version,
     run_until_caught_up,
     stream_key,
@@ -89,7 +90,8 @@ def run_new_buyers(spark: SparkSession, raw_stream: DataFrame, store: TableStore
 
 def stream_new_buyers(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New buyers per month of the export stream under ``base_dir``."""
-    store = TableStore(spark)
+    store = TableStore(spark, TableStore(spark).path("streams"))
     key = stream_key("stream_new_buyers", table_path(base_dir, "order_dump"))
+    key = current_stream(store, key, [table_path(base_dir, "order_dump")])
     raw = stream_source(spark, base_dir, "order_dump", max_files_per_trigger)
-    return run_new_buyers(spark, raw, TableStore(spark, store.path("streams")), key)
+    return run_new_buyers(spark, raw, store, key)

@@ -6,10 +6,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from ordermill.operators import forecast, segments
+from ordermill.operators import forecast, retention, segments
 from ordermill.plans import baskets, cards, reports, travel
-from ordermill.plans.analysis import build_analysis_orders
+from ordermill.plans.analysis import analysis_user_days, build_analysis_orders, clean_user_days
 
 
 def plan_of(df) -> str:
@@ -53,3 +54,29 @@ def test_snapshot_count_does_not_multiply_scans(spark, sf001):
     assert six.count("FileScan") == many.count("FileScan") == 1
     for plan in (six, many):
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("job", [
+    lambda spark, base: retention.second_order_gap(None, days=clean_user_days(spark, base)),
+    lambda spark, base: segments.rfm_scores(None, "2017-12-31", days=analysis_user_days(spark, base)),
+    lambda spark, base: segments.customer_profile(None, "2017-12-31", analysis_user_days(spark, base)),
+    lambda spark, base: retention.user_months_of_days(analysis_user_days(spark, base)),
+], ids=["second order gap", "rfm scores", "customer profile", "cohort months"])
+def test_per_user_jobs_do_not_shuffle(spark, sf001, job):
+    plan = plan_of(job(spark, sf001))
+    assert "Exchange" not in plan and "Bucketed: true" in plan, plan
+
+
+def test_a_heavy_account_has_one_row_a_day_in_its_bucket(spark, sf001):
+    days = clean_user_days(spark, sf001)
+    heaviest = days.groupBy("user_id").agg(F.count("*").alias("rows"), F.sum("n").alias("orders"), F.count_distinct("o_date").alias("days")).orderBy(F.desc("orders")).first()
+    assert heaviest["rows"] == heaviest["days"] < heaviest["orders"]
+
+
+def test_another_session_finds_the_buckets(spark, sf001):
+    rows = analysis_user_days(spark, sf001).count()
+    for table in spark.catalog.listTables():
+        if table.name.startswith("analysis_user_days"):
+            spark.sql(f"DROP TABLE {table.name}")  # of a table with a path of its own only the name is forgotten
+    again = analysis_user_days(spark, sf001)
+    assert again.count() == rows and "Bucketed: true" in plan_of(again.groupBy("user_id").count())

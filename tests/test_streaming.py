@@ -4,7 +4,9 @@ arrival order, or on a restart, and must equal the batch computation."""
 from __future__ import annotations
 
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, rows_of
@@ -12,10 +14,10 @@ from ordermill.operators.cleaning import classify_archive_rows, classify_dump_ro
 from ordermill.operators.transactions import accepted_payments
 from ordermill.sources.store import TableStore
 from ordermill.sources.tables import read_table
-from ordermill.streaming.card_alerts import first_limit_crossing, run_card_alerts
+from ordermill.streaming.card_alerts import first_limit_crossing, run_card_alerts, stream_card_limit_alerts
 from ordermill.streaming.common import stream_source
-from ordermill.streaming.daily_orders import run_daily_orders
-from ordermill.streaming.new_buyers import run_new_buyers
+from ordermill.streaming.daily_orders import run_daily_orders, stream_daily_orders
+from ordermill.streaming.new_buyers import run_new_buyers, stream_new_buyers
 
 
 def split_into_files(spark, df, folder, table, parts):
@@ -92,3 +94,23 @@ def test_first_crossing_brute_force(spark, sf001):
                 break
     got = first_limit_crossing(accepted_payments(pays, holders), holders, 70)
     assert sorted((r.id_client, r.limit_sum, r.id_transaction, r.running_sum) for r in got.collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("job,table,total", [
+    (stream_daily_orders, "order_archive", lambda rows: sum(r.n_orders for r in rows)),
+    (stream_new_buyers, "order_dump", lambda rows: sum(r.new_users for r in rows)),
+    (stream_card_limit_alerts, "card_payments", len),
+], ids=["daily orders", "new buyers", "card alerts"])
+def test_a_replaced_file_starts_afresh_and_an_added_one_goes_on(spark, sf001, sf0001, tmp_path, job, table, total):
+    base, folder = str(tmp_path), tmp_path / f"{table}.parquet"
+    folder.mkdir()
+    shutil.copy(os.path.join(sf001, "card_holders.parquet"), base)
+    whole = total(job(spark, sf001).collect())
+    shutil.copy(os.path.join(sf0001, f"{table}.parquet"), folder / "a.parquet")
+    small = total(job(spark, base).collect())
+    shutil.copy(os.path.join(sf001, f"{table}.parquet"), folder / "b.parquet")
+    assert total(job(spark, base).collect()) >= whole > small  # both files
+    assert total(job(spark, base).collect()) >= whole
+    (folder / "b.parquet").unlink()
+    shutil.copy(os.path.join(sf001, f"{table}.parquet"), folder / "a.parquet")
+    assert total(job(spark, base).collect()) == whole
