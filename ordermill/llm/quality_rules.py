@@ -32,8 +32,12 @@ def with_measures(docs: DataFrame) -> DataFrame:
     Windows are compared by 64-bit hashes. Sorting them beside their positions finds the repeats, so the
     work per text grows hardly faster than the text.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    df = docs.select(F.struct("*").alias("row"), "lang", "source", text.alias("text"))
+    return _measured(docs.select(F.struct("*").alias("row"), "lang", "source", "text"))
+
+
+def _measured(df: DataFrame) -> DataFrame:
+    """``row``, ``lang`` and ``source`` of ``df``, and the measures ``m`` of its ``text``."""
+    df = df.withColumn("text", F.coalesce("text", F.lit("")))
     has_word = lambda line: line.rlike(r"[^\x20\x09-\x0D]")
     df = df.select(
         "row", "lang", "source", words(F.col("text")).alias("w"),
@@ -105,9 +109,13 @@ def judge(measured: DataFrame, limits: Column) -> DataFrame:
 
 
 def filter_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns. Measures are taken again rather than kept beside the texts."""
-    measured = with_measures(with_limits(docs, fit_limits(with_measures(docs))))
-    return judge(measured, F.col("row._limits")).where("kept").select("row.*").drop("_limits")
+    """The documents that pass, with their own columns, whatever these are called.
+
+    Measures are taken again rather than kept beside the texts.
+    """
+    packed = with_limits(docs.select(F.struct("*").alias("doc"), "lang", "source"), fit_limits(with_measures(docs)))
+    measured = _measured(packed.select(F.struct("doc", "_limits").alias("row"), "lang", "source", "doc.text"))
+    return judge(measured, F.col("row._limits")).where("kept").select("row.doc.*")
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ nothing about the others, and only the reviewers' labels count.
 from __future__ import annotations
 
 import string
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,6 @@ from ordermill.llm.common import checkpoint, join_groups
 
 #: Verdicts for a host with its subdomains and a path prefix; the longest rule that fits a page decides.
 RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
-#: Path segments told apart; what lies deeper belongs to its fourth segment.
-DEPTH = 4
 #: Pages that always make a segment literal, and the share of its parent's pages that one with fewer needs.
 MIN_PAGES, MIN_SHARE = 10, 0.02
 #: Branches merge if their blocked share is within so many standard errors of the common one.
@@ -53,20 +52,24 @@ def with_templates(pages: DataFrame) -> DataFrame:
     """Add ``template``, the page's host and path with variable segments as ``*``, to rows of ``host`` and ``path``.
 
     Each level counts the pages per parent and segment, which sums large hosts before the shuffle. What is joined back are
-    the literal segments, and the parents themselves for pages that end there.
+    the literal segments, and the parents themselves for pages that end there. Levels go on as long as two pages of one
+    parent have a further segment; all segments of a page that is left alone are variable.
     """
     df = pages.withColumn("template", F.col("host")).withColumn("_segments", F.array_remove(F.split("path", "/"), ""))
-    for depth in range(DEPTH):
+    for depth in count():
         df = df.withColumn("_segment", F.get("_segments", F.lit(depth)))
         counts = checkpoint(df.groupBy("template", "_segment").agg(F.count(F.lit(1)).alias("_pages")))
-        totals = counts.where("_segment is not null").groupBy("template").agg(F.sum("_pages").alias("total"), F.count(F.lit(1)).alias("segments"))
+        totals = counts.where("_segment is not null").groupBy("template").agg(F.sum("_pages").alias("total"), F.sum("_pages").alias("size"), F.count(F.lit(1)).alias("segments"))
+        totals = checkpoint(totals)
+        if (totals.agg(F.max("total")).first()[0] or 0) < 2:
+            left = F.greatest(F.size("_segments") - depth, F.lit(0))
+            return df.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), left))).drop("_segments", "_segment")
         few = (2 * F.col("segments") <= F.col("total")) & (F.col("_pages") >= MIN_SHARE * F.col("total"))
-        common = counts.join(totals, "template").where((F.col("_pages") >= MIN_PAGES) | few).select("template", "_segment", "_pages", F.lit(True).alias("_literal"))
+        common = join_groups(counts, totals, ["template"], "size").where((F.col("_pages") >= MIN_PAGES) | few).select("template", "_segment", "_pages", F.lit(True).alias("_literal"))
         common = common.where("_segment is not null").unionByName(counts.where("_segment is null").withColumn("_literal", F.lit(False)))
         df = join_groups(df, checkpoint(common), ["template", "_segment"], "_pages")
         step = F.when(F.col("_segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.when(F.col("_literal"), F.col("_segment")).otherwise("*")))
         df = checkpoint(df.withColumn("template", F.concat("template", step)).drop("_segment", "_literal"))
-    return df.drop("_segments")
 
 
 def template_verdicts(pages: DataFrame) -> DataFrame:

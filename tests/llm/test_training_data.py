@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.llm import byte_bpe, chat_tree, embedding_dedup, mixing, pu_classifier, quality_rules, sentencepiece_lattice, sharding, simhash_dedup, token_files, url_filter
-from ordermill.llm.components import components
+from ordermill.operators.components import components
 
 DOCS = "doc_id long, text string, lang string, source string, n_words string"  # the last is an extra column with a clashing name
 
@@ -216,3 +216,31 @@ def test_shards_are_even_and_stay_when_one_goes(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c")], "k long, slot string")
     placed = sharding.place(rows, "k", names, 1009).collect()
     assert len(placed) == 3 and len({r["shard"] for r in placed if r["k"] == 1}) == 1
+
+
+def test_url_templates_go_to_the_deepest_segment(spark):
+    urls = [f"http://a.org/x/y/z/w/{'ads' if i % 2 else 'news'}/v/{i}" for i in range(60)] + ["http://a.org/" + "/".join(map(str, range(500))), "http://a.org"]
+    pages = spark.createDataFrame([(i, u, i < 60 and i % 2 == 1 if i % 3 else None) for i, u in enumerate(urls)], "page_id long, url string, bad boolean")
+    found = url_filter.judge_urls(pages, [], F.col("bad")).collect()
+    assert {r["page_id"] for r in found if r["verdict"] == "block"} == {i for i in range(60) if i % 2}
+    assert {r["template"] for r in found if r["page_id"] < 60} == {"a.org/x/y/z/w/ads/v/*", "a.org/x/y/z/w/news/v/*"}
+
+
+def test_url_templates_find_held_out_labels_of_rules(spark):
+    pick = random.Random(8)
+    urls = [f"http://h{pick.randint(0, 9)}.{pick.choice(['net', 'org'])}/{pick.choice(['en', 'es', 'fr', 'de'])}/{i}" for i in range(4000)]
+    bad = [".net/es/" in u or ".net/fr/" in u for u in urls]
+    shown = [b if pick.random() < 0.8 else None for b in bad]
+    pages = spark.createDataFrame(list(zip(range(4000), urls, shown)), "page_id long, url string, bad boolean")
+    verdict = {r["page_id"]: r["verdict"] == "block" for r in url_filter.judge_urls(pages, [], F.col("bad")).collect()}
+    held_out = [i for i in range(4000) if shown[i] is None]
+    assert sum(verdict[i] == bad[i] for i in held_out) >= 0.99 * len(held_out)
+
+
+def test_filters_take_columns_with_the_names_of_their_own(spark, docs):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    clashing = "row doc m w h at lines kept n_docs _limits n own of size n_words fp component_id keep id node component score x label hash taken target copies bucket".split()
+    table = docs.drop("n_words").withColumns({c: F.lit("mine") for c in clashing})
+    for stage in (quality_rules.filter_documents, lambda d: pu_classifier.filter_documents(d, labels, d), simhash_dedup.drop_near_duplicates, mixing.mix_documents):
+        kept = stage(table)
+        assert kept.columns == table.columns and all(r["n_docs"] == r["row"] == "mine" for r in kept.collect())
