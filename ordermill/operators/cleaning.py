@@ -142,18 +142,25 @@ def resolve_repeats(rows: DataFrame, key: str = "id_o", compare: list[str] | Non
 
     Returns one row per distinct content of the ``compare`` columns with
     ``n_copies`` (summed when the input already carries it) and ``conflict``
-    (true when the key has more than one distinct content). Copies collapse
-    in a map-side partial aggregate first, so even a row repeated millions
-    of times never lands whole in one task; the per-key check is a second
-    aggregate over distinct contents, joined back on the key.
+    (true when the key has more than one distinct content). A key's rows agree
+    if the smallest and the largest value of every column are the same, which
+    one aggregate over plain values tells; it is combined map-side, so a row
+    repeated millions of times reaches the shuffle as one. Only rows of keys in
+    conflict are looked at again.
     """
     compare = compare or ORDER_COLUMNS
-    weight = F.col("n_copies") if "n_copies" in rows.columns else F.lit(1)
-    distinct = rows.groupBy(*compare).agg(F.sum(weight).cast("bigint").alias("n_copies"))
-    per_key = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_n_versions"))
     others = [c for c in compare if c != key]
-    joined = distinct.join(per_key, key)
-    return joined.select(key, *others, "n_copies", (F.col("_n_versions") > 1).alias("conflict"))
+    weight = F.col("n_copies") if "n_copies" in rows.columns else F.lit(1)
+    total = F.sum(weight).cast("bigint").alias("n_copies")
+    per_key = rows.groupBy(key).agg(
+        total, F.count(F.lit(1)).alias("_rows"), *[F.min(c).alias(c) for c in others],
+        *[F.max(c).alias(f"_max_{c}") for c in others], *[F.count(c).alias(f"_known_{c}") for c in others])
+    differs = reduce(lambda a, b: a | b, [
+        ~F.col(c).eqNullSafe(F.col(f"_max_{c}")) | ((F.col(f"_known_{c}") > 0) & (F.col(f"_known_{c}") < F.col("_rows"))) for c in others])
+    agreed = per_key.where(~differs).select(key, *others, "n_copies", F.lit(False).alias("conflict"))
+    disputed = per_key.where(differs).select(F.col(key).alias("_key"))
+    versions = rows.join(disputed, F.col(key).eqNullSafe(F.col("_key")), "left_semi").groupBy(*compare).agg(total)
+    return agreed.unionByName(versions.select(key, *others, "n_copies", F.lit(True).alias("conflict")))
 
 
 def filter_price_band(orders: DataFrame, lo: float, hi: float) -> DataFrame:
@@ -197,7 +204,3 @@ def drop_heavy_users(orders: DataFrame, max_orders: int = 2000, user_col: str =
         .select(user_col)
     )
     return orders.join(heavy, user_col, "left_anti").select(*orders.columns)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

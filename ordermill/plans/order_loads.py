@@ -151,19 +151,16 @@ def load_order_dump_job(spark: SparkSession, raw: DataFrame, store: TableStore,
     )
     valid = staged.where(F.col("reject_rule").isNull())
     resolved = resolve_repeats(valid.select(*ORDER_COLUMNS, "n_copies"), "id_o", ORDER_COLUMNS)
-    in_band = ~F.col("conflict") & (F.col("price") >= F.lit(min_price))
-    dearest = (
-        resolved.where(in_band).orderBy(F.col("price").desc(), F.col("id_o")).limit(drop_dearest)
-        .select("id_o", F.lit(True).alias("_dearest"))
-    )
     outcome = (
         F.when(F.col("conflict"), "conflicting_id")
         .when(F.col("price") < F.lit(min_price), "price_below_min")
-        .when(F.col("_dearest"), "dearest_order")
         .otherwise("kept")
     )
-    marked = resolved.join(F.broadcast(dearest), "id_o", "left").withColumn("outcome", outcome).drop("_dearest")
-    resolved_t = _stage(store, marked, "order_dump_resolved", fingerprint, stop_after)
+    resolved_t = _stage(store, resolved.withColumn("outcome", outcome), "order_dump_resolved", fingerprint, stop_after)
+    kept = F.col("outcome") == "kept"
+    dearest = resolved_t.where(kept).orderBy(F.col("price").desc(), F.col("id_o")).limit(drop_dearest)
+    dearest_ids = [r.id_o for r in dearest.select("id_o").collect()]  # at most drop_dearest
+    resolved_t = resolved_t.withColumn("outcome", F.when(kept & F.col("id_o").isin(dearest_ids), "dearest_order").otherwise(F.col("outcome")))
     rule = F.col("reject_rule")
     steps = [
         ("raw_rows", F.lit(True)),

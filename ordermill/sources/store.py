@@ -33,8 +33,8 @@ def work_root(spark: SparkSession) -> str:
     (on a cluster, shared storage), not in the per-application subfolder
     Spark creates under it, so committed tables are found again by later
     applications. Without that setting, the folder of a checkpoint directory
-    set on the context is used; failing both, one is set under the SQL
-    warehouse directory.
+    set on the context is used; failing both, a local session gets one under
+    the SQL warehouse directory.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -42,6 +42,8 @@ def work_root(spark: SparkSession) -> str:
         if current:
             base = current.rstrip("/").rsplit("/", 1)[0]
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
