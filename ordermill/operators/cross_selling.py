@@ -42,3 +42,17 @@ def also_bought(lines: DataFrame, top: int = 10, part: int = PART) -> DataFrame:
     share = F.col("n_orders") / F.col("n")
     return rated.crossJoin(F.broadcast(every)).select(
         "id_prod", "position", "other_id_prod", "n_orders", share.alias("share"), (share / (F.col("n_other") / F.col("n_all"))).alias("lift"))
+
+
+def recommendations(bought: DataFrame, together: DataFrame, top: int = 10) -> DataFrame:
+    """Up to ``top`` products per buyer that they have not bought, by what goes with their purchases.
+
+    ``bought`` holds distinct ``user_id`` and ``id_prod``; ``together`` the rows of ``also_bought``, whose shares add up to a
+    product's score. They are summed as decimals, so the order of rows can't change a ranking.
+    """
+    share = F.sum(F.col("share").cast("decimal(28,18)"))
+    scores = bought.join(together.select("id_prod", "other_id_prod", "share"), "id_prod").groupBy("user_id", F.col("other_id_prod").alias("id_prod")).agg(
+        F.round(share, 9).cast("double").alias("score"))
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "id_prod")
+    ranked = scores.join(bought, ["user_id", "id_prod"], "left_anti").withColumn("position", F.row_number().over(order))
+    return ranked.where(F.col("position") <= top).select("user_id", "position", "id_prod", "score")

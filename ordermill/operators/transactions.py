@@ -8,7 +8,7 @@ the map-side partial aggregate before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import packed_timestamp
@@ -108,3 +108,25 @@ def change_client_ids(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
     given = rows.withColumnRenamed("id_client", "old_id_client").join(moved, "old_id_client", "left")
     rest = [c for c in rows.columns if c != "id_client"]
     return given.select(F.coalesce("new_id", "old_id_client").alias("id_client"), *rest, "old_id_client")
+
+
+def repeated_charges(payments: DataFrame, gap_minutes: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Groups of payments that were probably charged more than once, and the surplus payments with the one each repeats.
+
+    Payments of one holder and sum belong together while each comes at most ``gap_minutes`` after the one before. They are
+    first counted per moment, so the windows hold at most one row a minute, even for a card with very many payments.
+    """
+    alike = ["id_client", "transaction_sum"]
+    paid = payments.where("transaction_sum > 0")
+    moments = paid.groupBy(*alike, "paid_at").agg(F.min("id_transaction").alias("first"), F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy(*alike).orderBy("paid_at")
+    starts = F.lag("paid_at").over(in_order) >= F.col("paid_at") - F.expr(f"interval {gap_minutes} minutes")
+    runs = moments.withColumn("new", (~F.coalesce(starts, F.lit(False))).cast("int")).withColumn("run", F.sum("new").over(in_order))
+    groups = runs.groupBy(*alike, "run").agg(
+        F.min_by("first", "paid_at").alias("id_transaction"), F.min("paid_at").alias("first_paid_at"),
+        F.max("paid_at").alias("last_paid_at"), F.sum("n").alias("n_payments")).where("n_payments > 1")
+    charged = groups.select("id_transaction", *alike, "first_paid_at", "last_paid_at", "n_payments",
+                            (F.col("transaction_sum") * (F.col("n_payments") - 1)).alias("overcharged"))
+    marked = runs.join(groups.select(*alike, "run", F.col("id_transaction").alias("repeats")), [*alike, "run"]).select(*alike, "paid_at", "repeats")
+    surplus = paid.join(marked, [*alike, "paid_at"]).where("id_transaction <> repeats")
+    return charged, surplus.select("id_transaction", "repeats", *alike, "paid_at")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.exact_sql import trim_white_space
-from ordermill.operators import baskets, cross_selling
+from ordermill.operators import baskets, catalog, cross_selling
+from ordermill.operators.sequences import materialize
 from ordermill.plans.order_loads import CLEAN_ARCHIVE_SQL, clean_archive
+from ordermill.sources.store import TableStore
 from ordermill.sources.tables import read_table
 
 
@@ -39,6 +41,21 @@ def also_bought(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
     return cross_selling.also_bought(read_table(spark, base_dir, "basket_lines"), top)
 
 
+def recommend_products(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
+    """Products that each buyer of the clean archive has not bought but that go with what they have."""
+    orders, lines = clean_archive(spark, base_dir).clean, read_table(spark, base_dir, "basket_lines")
+    bought = materialize(lines.where("q > 0").select("id_o", "id_prod").join(orders.select("id_o", "user_id"), "id_o").select("user_id", "id_prod").distinct())
+    return cross_selling.recommendations(bought, also_bought(spark, base_dir), top)
+
+
+def build_product_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One typed row per product, written; unusable and conflicting values are set aside with the reason."""
+    values, store = read_table(spark, base_dir, "attr_values"), TableStore(spark)
+    typed = catalog.typed_values(values, read_table(spark, base_dir, "attributes"))
+    store.publish(catalog.set_aside(typed), "catalog_values_set_aside")
+    return store.publish_and_read(catalog.product_catalog(typed, values), "product_catalog")
+
+
 def weight_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return baskets.weight_value_profile(read_table(spark, base_dir, "attr_values"), read_table(spark, base_dir, "attributes"))
 
@@ -105,3 +122,25 @@ SELECT r.id_prod, r.position, r.other AS other_id_prod, r.n_orders, r.n_orders /
        (r.n_orders / a.n) / (o.n / (SELECT count(DISTINCT id_o) FROM b)) AS lift
 FROM r JOIN n a ON a.id_prod = r.id_prod JOIN n o ON o.id_prod = r.other WHERE r.position <= 10
 """
+
+RECOMMEND_PRODUCTS_SQL = f"""
+WITH clean AS ({CLEAN_ARCHIVE_SQL}), together AS ({ALSO_BOUGHT_SQL}),
+b AS (SELECT DISTINCT user_id, id_prod FROM basket_lines JOIN clean USING (id_o) WHERE q > 0),
+s AS (SELECT user_id, other_id_prod AS id_prod, round(sum(CAST(share AS DECIMAL(28,18))), 9) AS score FROM b JOIN together USING (id_prod) GROUP BY 1, 2)
+SELECT user_id, position, id_prod, CAST(score AS DOUBLE) AS score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, id_prod) AS position
+  FROM s ANTI JOIN b USING (user_id, id_prod)) WHERE position <= 10
+"""
+
+_CATALOG_NUMBERS = [("weight", "kg"), ("length", "cm"), ("volume", "l")]
+_CATALOG_COLUMNS = [f"{n}_{u}" for n, u in _CATALOG_NUMBERS] + ["colour", "material", "origin"]
+BUILD_PRODUCT_CATALOG_SQL = trim_white_space(f"""
+WITH t AS (SELECT id_prod, name, lower(trim(value)) AS v FROM attr_values LEFT JOIN attributes USING (id_prop)),
+u AS (SELECT id_prod, {", ".join(
+    f"CASE WHEN name = '{n}' AND regexp_full_match(v, '[0-9]+([.,][0-9]+)?([[:space:]]+{u})?') "
+    f"THEN CAST(replace(regexp_extract(v, '^[0-9.,]+'), ',', '.') AS DOUBLE) END AS {n}_{u}" for n, u in _CATALOG_NUMBERS)},
+  {", ".join(f"CASE WHEN name = '{n}' AND v NOT IN ('', 'n/a') THEN v END AS {n}" for n in _CATALOG_COLUMNS[3:])} FROM t)
+SELECT id_prod, {", ".join(f"CASE WHEN count(DISTINCT {c}) = 1 THEN min({c}) END AS {c}" for c in _CATALOG_COLUMNS)},
+       {" + ".join(f"CAST(count(DISTINCT {c}) > 1 AS INTEGER)" for c in _CATALOG_COLUMNS)} AS n_conflicts
+FROM u GROUP BY id_prod
+""")

@@ -68,6 +68,13 @@ def card_payment_refunds(spark: SparkSession, base_dir: str) -> DataFrame:
     return tx.monthly_refunds(load_payments(spark, base_dir)[0])
 
 
+def double_charges(spark: SparkSession, base_dir: str, gap_minutes: int = 5) -> DataFrame:
+    """Payments probably charged more than once; the surplus payments are written with the one each repeats."""
+    charged, surplus = tx.repeated_charges(load_payments(spark, base_dir)[0], gap_minutes)
+    TableStore(spark).publish(surplus, "surplus_payments")
+    return charged
+
+
 def change_holder_ids(spark: SparkSession, base_dir: str, changes: DataFrame) -> DataFrame:
     """Give card holders new ids (``changes``: ``id_client``, ``new_id``) and carry them to their payments.
 
@@ -135,3 +142,13 @@ SELECT *, spent - refunded AS net_spent, CASE WHEN spent > 0 THEN refunded / spe
   FROM ({LOAD_CARD_PAYMENTS_SQL}) GROUP BY 1, 2
 )
 """
+
+DOUBLE_CHARGES_SQL = f"""
+WITH p AS (SELECT * FROM ({LOAD_CARD_PAYMENTS_SQL}) WHERE transaction_sum > 0),
+o AS (SELECT *, coalesce(lag(paid_at) OVER w >= paid_at - INTERVAL 5 MINUTE, false) AS again FROM p
+      WINDOW w AS (PARTITION BY id_client, transaction_sum ORDER BY paid_at, id_transaction)),
+r AS (SELECT *, count(*) FILTER (WHERE NOT again) OVER (PARTITION BY id_client, transaction_sum ORDER BY paid_at, id_transaction) AS run FROM o)
+SELECT arg_min(id_transaction, (paid_at, id_transaction)) AS id_transaction, id_client, transaction_sum, min(paid_at) AS first_paid_at,
+       max(paid_at) AS last_paid_at, count(*) AS n_payments, transaction_sum * (count(*) - 1) AS overcharged
+FROM r GROUP BY id_client, transaction_sum, run HAVING count(*) > 1
+"""

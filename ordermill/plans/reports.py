@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ordermill.functions.exact_sql import trim_white_space
 from ordermill.functions.dates import russian_day_label
 from ordermill.functions.exact_sql import half_up_ratio as _hr
-from ordermill.operators import cleaning, forecast, kpi, propensity, retention, segments
+from ordermill.operators import cleaning, clusters, forecast, kpi, odd_days, propensity, retention, segments
 from ordermill.operators.corrections import correction_log
+from ordermill.operators.sequences import materialize
 from ordermill.plans.analysis import analysis_user_days, analysis_user_months, build_analysis_orders, clean_user_days
 from ordermill.plans.order_loads import CLEAN_ARCHIVE_SQL, CLEAN_DUMP_SQL, clean_archive, clean_dump, input_fingerprint
 from ordermill.sources.store import TableStore
@@ -263,6 +264,13 @@ def purchase_propensity(spark: SparkSession, base_dir: str, cutoff: str = "2017-
     return propensity.purchase_propensity(build_analysis_orders(spark, base_dir), cutoff, months)
 
 
+def buyer_clusters(spark: SparkSession, base_dir: str, k: int = 5, as_of: str = "2017-12-31") -> DataFrame:
+    """Natural segments of buyers; each one's size and means are written."""
+    members, means = clusters.buyer_clusters(segments.customer_profile(None, as_of, analysis_user_days(spark, base_dir)), k)
+    TableStore(spark).publish(means, "buyer_cluster_means")
+    return members
+
+
 def cohort_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue by cohort and order month; the matrix is exported as CSV."""
     out = retention.cohort_revenue(None, facts=analysis_user_months(spark, base_dir))
@@ -454,6 +462,13 @@ def impute_period(spark: SparkSession, base_dir: str, year: int = 2018) -> DataF
     return _filled_archive(spark, base_dir, year)[0]
 
 
+def monthly_correction_factors(spark: SparkSession, base_dir: str, first: str = "2013-01-01", last: str = "2018-12-31") -> DataFrame:
+    """Factor by which missing and broken days distort each month; these days are written with their expected revenue."""
+    days = materialize(odd_days.day_revenue(_archive(spark, base_dir), first, last))
+    TableStore(spark).publish(days.where("odd").drop("odd"), "odd_revenue_days")
+    return odd_days.monthly_correction_factors(days)
+
+
 def annual_forecast(spark: SparkSession, base_dir: str, base_year: int = 2018) -> DataFrame:
     """Damped-growth forecast for the year after ``base_year``, after filling the year-end gap."""
     return _publish(spark, forecast.annual_forecast(_filled_archive(spark, base_dir, base_year)[1], base_year),
@@ -1034,3 +1049,15 @@ LEFT JOIN seg ON seg.as_of = s.as_of AND seg.category = c.category
 LEFT JOIN rev ON rev.as_of = seg.as_of AND rev.user_id = seg.user_id
 GROUP BY 1, 2
 """.replace("\n, seg AS", "SELECT * FROM (WITH seg AS", 1) + ")")
+
+MONTHLY_CORRECTION_FACTORS_SQL = _archive_sql("""
+, d AS (SELECT CAST(d AS DATE) AS d FROM range(DATE '2013-01-01', DATE '2019-01-01', INTERVAL 1 DAY) t(d)),
+r AS (SELECT d, coalesce(sum(price), 0) AS revenue FROM d LEFT JOIN clean ON o_date = d GROUP BY d),
+e AS (SELECT a.d, any_value(a.revenue) AS revenue, median(CAST(b.revenue AS DOUBLE)) AS expected
+      FROM r a JOIN r b ON abs(a.d - b.d) IN (7, 14, 21, 28) GROUP BY a.d),
+o AS (SELECT *, expected > 0 AND (revenue < expected / 4 OR revenue > 4 * expected) AS odd FROM e)
+SELECT CAST(date_trunc('month', d) AS DATE) AS month, sum(revenue) AS revenue, count(*) FILTER (WHERE odd) AS n_odd_days,
+       sum(CASE WHEN odd THEN expected ELSE revenue END) AS corrected_revenue,
+       sum(CASE WHEN odd THEN expected ELSE revenue END) / nullif(sum(revenue), 0) AS factor
+FROM o GROUP BY 1
+""".replace("\n, d AS", "SELECT * FROM (WITH d AS", 1) + ")")

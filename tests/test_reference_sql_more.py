@@ -37,6 +37,10 @@ CASES = [
     ("channel_sales", T.channel_sales, T.CHANNEL_SALES_SQL),
     ("merge_travellers", T.merge_travellers, T.MERGE_TRAVELLERS_SQL),
     ("also_bought", B.also_bought, B.ALSO_BOUGHT_SQL),
+    ("double_charges", C.double_charges, C.DOUBLE_CHARGES_SQL),
+    ("recommend_products", B.recommend_products, B.RECOMMEND_PRODUCTS_SQL),
+    ("build_product_catalog", B.build_product_catalog, B.BUILD_PRODUCT_CATALOG_SQL),
+    ("monthly_correction_factors", R.monthly_correction_factors, R.MONTHLY_CORRECTION_FACTORS_SQL),
     ("lifecycle_reconciliation", R.lifecycle_reconciliation, R.LIFECYCLE_RECONCILIATION_SQL),
     ("lifecycle_transitions", R.lifecycle_transitions, R.LIFECYCLE_TRANSITIONS_SQL),
     ("lifecycle_month_end_history", R.lifecycle_month_end_history, R.LIFECYCLE_MONTH_END_HISTORY_SQL),
@@ -68,6 +72,7 @@ def test_job_matches_reference_sql(spark, sf001, duck, name, job, sql):
     "client_transaction_summary", "order_weights", "basket_integrity", "key_violations", "domain_violations",
     "traveller_dedup", "monthly_buyer_mix", "forecast_backtest", "apply_corrections", "orphan_rows",
     "load_travel_bookings", "channel_sales", "merge_travellers", "also_bought",
+    "double_charges", "recommend_products", "build_product_catalog", "monthly_correction_factors",
 }], ids=lambda x: x if isinstance(x, str) else "")
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     from conftest import duck_for
