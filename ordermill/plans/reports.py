@@ -440,15 +440,15 @@ def forecast_backtest(spark: SparkSession, base_dir: str, first_target: str = "2
 
 
 def _filled_archive(spark: SparkSession, base_dir: str, year: int = 2018) -> tuple[DataFrame, DataFrame, str]:
-    """Estimate of the archive's missing year-end days, the archive filled with it, and the version of both.
+    """Estimate of the archive's missing year-end days (written once), the archive filled with it, and the version of both.
 
-    They are written once per clean archive and year.
+    The filled archive is a plan over the clean one, so that date filters still reach its scan.
     """
     load, store = clean_archive(spark, base_dir), TableStore(spark)
     version = f"{load.clean_path.rsplit('/', 1)[1]}-{year}"
     est = store.publish_and_read(forecast.impute_period(load.clean, "12-28", "12-31", year), "year_end_estimate", version)
     filled = forecast.with_imputed_period(load.clean, est, f"{year}-12-28", f"{year}-12-31")
-    return est, store.publish_and_read(filled, "archive_filled", version), version
+    return est, filled, version
 
 
 def _archive_user_months(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -458,8 +458,10 @@ def _archive_user_months(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def impute_period(spark: SparkSession, base_dir: str, year: int = 2018) -> DataFrame:
-    """Estimate of the archive's missing year-end days; the filled archive is written."""
-    return _filled_archive(spark, base_dir, year)[0]
+    """Estimate of the archive's missing year-end days; the filled archive is written, once per clean archive and year."""
+    est, filled, version = _filled_archive(spark, base_dir, year)
+    TableStore(spark).publish(filled, "archive_filled", version)
+    return est
 
 
 def monthly_correction_factors(spark: SparkSession, base_dir: str, first: str = "2013-01-01", last: str = "2018-12-31") -> DataFrame:
