@@ -8,7 +8,6 @@ Python per row.
 from ordermill.functions.dates import (
     day_first_date,
     month_start,
-    packed_date,
     packed_timestamp,
     russian_day_label,
     yyyymm,
@@ -16,25 +15,18 @@ from ordermill.functions.dates import (
 from ordermill.functions.money import (
     MONEY,
     SUM_MONEY,
-    money_sum,
     parse_decimal_text,
-    pct_change,
     ratio,
-    round_half_up,
 )
 
 __all__ = [
     "MONEY",
     "SUM_MONEY",
     "day_first_date",
-    "money_sum",
     "month_start",
-    "packed_date",
     "packed_timestamp",
     "parse_decimal_text",
-    "pct_change",
     "ratio",
-    "round_half_up",
     "russian_day_label",
     "yyyymm",
 ]

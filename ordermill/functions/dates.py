@@ -28,11 +28,6 @@ def day_first_date(text: Column | str) -> Column:
     return F.when(t.rlike(DAY_FIRST_PATTERN), F.try_to_date(t, "d.M.yyyy"))
 
 
-def packed_date(value: Column | str) -> Column:
-    """``yyyymmdd`` packed into an integer, to a date; NULL if not a real date."""
-    return F.to_date(packed_timestamp(value, F.lit(0)))
-
-
 def packed_timestamp(date_value: Column | str, time_value: Column | str) -> Column:
     """Local timestamp from ``yyyymmdd`` and ``hhmm`` integers.
 

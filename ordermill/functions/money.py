@@ -38,11 +38,6 @@ def parse_decimal_text(text: Column | str, scale: int = 2) -> Column:
     return F.when(t.rlike(PRICE_TEXT_PATTERN), rounded)
 
 
-def round_half_up(value: Column | str, scale: int = 0) -> Column:
-    """Round a decimal half away from zero (Spark's decimal ``round``)."""
-    return F.round(_col(value), scale)
-
-
 def ratio(num: Column | str, den: Column | str) -> Column:
     """Exact decimal quotient ``num / den``; NULL when ``den`` is 0 or NULL.
 
@@ -54,13 +49,3 @@ def ratio(num: Column | str, den: Column | str) -> Column:
     divide = lambda n, d: F.try_divide(n, F.when(d != 0, d))
     exact = divide(*[_col(c).try_cast(DecimalType(26, 4)) for c in (num, den)])
     return F.coalesce(exact, divide(_col(num).cast("double"), _col(den).cast("double")).try_cast(DecimalType(38, 12)))
-
-
-def pct_change(current: Column | str, previous: Column | str, scale: int = 2) -> Column:
-    """``(current / previous - 1) * 100`` rounded half away from zero."""
-    return F.round((ratio(current, previous) - 1) * 100, scale)
-
-
-def money_sum(c: Column | str) -> Column:
-    """Exact sum of a money column as ``decimal(20,2)``-or-wider."""
-    return F.sum(_col(c).cast(MONEY))

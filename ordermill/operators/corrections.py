@@ -43,13 +43,3 @@ def correction_log(fixes: DataFrame, orders_raw: DataFrame) -> DataFrame:
     return resolved.join(known, "id_o", "left").select(
         "id_o", "price", "fixed_at", "n_fixes", F.coalesce(F.col("matched"), F.lit(False)).alias("matched")
     )
-
-
-def apply_corrections(orders: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Overwrite order prices with resolved fixes by ``id_o``; other orders unchanged."""
-    return (
-        orders.join(resolved.select("id_o", F.col("price").alias("_fix")), "id_o", "left")
-        .withColumn("price", F.coalesce(F.col("_fix"), F.col("price")))
-        .drop("_fix")
-        .select(*orders.columns)
-    )
