@@ -124,6 +124,17 @@ class TableStore:
         opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
         ctx.rename(tmp, self._hpath(p), opts)
 
+    def _take_name(self, private: str, target: str) -> None:
+        """Rename the folder ``private``, which this call's job wrote, to ``target``, or drop it if another job was first."""
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._hpath(target).toUri(), self._conf)
+        options = self.spark.sparkContext._gateway.new_array(self._jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        try:
+            context.rename(self._hpath(private), self._hpath(target), options)
+        except Exception:
+            if not self.committed(target):
+                raise
+            self._fs(private).delete(self._hpath(private), True)
+
     # -- tables ------------------------------------------------------------
     def current_version(self, name: str) -> str | None:
         return self.read_text(self.path(name, POINTER))
@@ -133,23 +144,25 @@ class TableStore:
         """Write ``df`` as a new version of table ``name`` and switch readers to it.
 
         A given ``version`` that is already committed is not written again,
-        which lets a restarted job skip work it finished before it stopped.
+        which lets a restarted job skip work it finished before it stopped. It is
+        written to a folder of its own and then renamed, so two applications
+        that write the same version don't mix their files.
         """
         version = version or f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         target = self.path(name, version)
-        written = self.committed(target)
-        if not written:
-            writer = df.write.mode("overwrite")
+        if not self.committed(target):
+            private = self.path(name, f"_writing-{uuid.uuid4().hex}")
+            writer = df.write
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
-            writer.parquet(target)
-        if not written or not self.exists(f"{target}/{SCHEMA_FILE}"):
+            writer.parquet(private)
             schema = df.schema
             if partition_by:
                 data = [f for f in schema.fields if f.name not in partition_by]
                 parts = [schema[c] for c in partition_by]
                 schema = StructType(data + parts)
-            self.write_text_atomic(f"{target}/{SCHEMA_FILE}", schema.json())
+            self.write_text_atomic(f"{private}/{SCHEMA_FILE}", schema.json())
+            self._take_name(private, target)
         if self.current_version(name) != version:
             self.write_text_atomic(self.path(name, POINTER), version)
         return target

@@ -90,3 +90,20 @@ def test_recorded_schema_matches_what_spark_infers(spark, scratch):
     # A version written before schemas were recorded is still readable.
     os.remove(os.path.join(flat, "_schema.json"))
     assert store.read_path(flat).count() == 2
+
+
+def test_two_writers_of_one_version_leave_one_whole_table(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch)
+    rows = spark.range(100)
+    committed, first = store.committed, []
+
+    def late(path):
+        """Says that nothing is there the first time, as for a writer that started before the other had finished."""
+        first.append(path)
+        return len(first) > 1 and committed(path)
+
+    store.publish(rows, "t", "v1")
+    monkeypatch.setattr(store, "committed", late)
+    store.publish(rows, "t", "v1")
+    assert store.read("t").count() == 100 and store.versions("t") == ["v1"]
+    assert not [f for f in os.listdir(f"{scratch}/t") if f.startswith("_writing")]
