@@ -2,21 +2,30 @@
 
 The tokenizer cuts a text into words before it merges bytes, and always cuts before a space that a visible character
 follows. A text's ids are thus those of its space-separated parts in turn. Most parts are frequent words: each worker
-remembers their ids and passes only new ones to the library.
+remembers their ids. New ones are cut into runs of letters, digits, signs or white space, which are remembered too, and
+only runs not met before are passed to the library's model. Words with characters that Unicode versions class
+differently are left to the library as they are.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
-#: Words to remember; beyond that a worker starts afresh.
+#: Words, and runs, to remember; beyond that a worker starts afresh.
 REMEMBER = 600_000
+#: Below are Latin, Greek and Cyrillic characters, whose classes are the same in all versions of Unicode in use.
+SETTLED = 0x530
+_UNSETTLED = re.compile(f"[^\0-{chr(SETTLED - 1)}]").search
+#: Where the tokenizer cuts a text before it merges bytes.
+_RUNS = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+").findall
 _SPACE_RUN = re.compile(r" (?:\s|$)").search
 
 
@@ -29,6 +38,8 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.sizes = np.array([len(x) for x in byte_values(model)])
         self.known: dict[str, bytes] = {}  # ids of a space and the word
+        self.runs: dict[str, bytes] = {}
+        self.signs = [(chr(b), c) for c, b in byte_signs().items() if chr(b) != c]
 
     def _words(self, text: str) -> list[str]:
         """What stands before the first cut, then every part without the space that it starts with."""
@@ -39,13 +50,33 @@ class WordEncoder:
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn_runs(self, runs: list[str]) -> None:
+        """Write every byte as the sign that stands for it in the vocabulary, and merge these."""
+        text = "\udcff".join(runs).encode("utf-8", "surrogateescape").decode("latin-1")  # no text holds the byte 255, which parts the runs
+        for byte, sign in self.signs:
+            text = text.replace(byte, sign)
+        merge = self.tokenizer.model.tokenize
+        self.runs.update(zip(runs, [array("I", [x.id for x in merge(run)]).tobytes() for run in text.split("\xff")]))
+
+    def _by_runs(self, text: str) -> bytes:
+        runs = _RUNS(text)
+        if len(self.runs) > REMEMBER:
+            self.runs.clear()
+        if new := list(set(runs).difference(self.runs)):
+            self._learn_runs(new)
+        return b"".join(map(self.runs.__getitem__, runs))
+
     def _learn(self, words: list[str]) -> None:
         """Encode all words as one text, and find each word's ids by the number of bytes that they stand for."""
-        ids = self._ids(["".join([" " + x for x in words])])[0]
-        ends = np.cumsum([1 + len(x.encode()) for x in words])
-        upto = (4 * (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1)).tolist()
-        data = ids.tobytes()
-        self.known.update(zip(words, map(data.__getitem__, map(slice, [0, *upto], upto))))
+        unsettled: list[str] = []
+        if np.frombuffer("".join(words).encode("utf-32-le"), "<u4").max(initial=0) >= SETTLED:
+            unsettled = list(filter(_UNSETTLED, words))
+            words = list(set(words).difference(unsettled))
+        for part, encode in ((words, self._by_runs), (unsettled, lambda text: self._ids([text])[0].tobytes())):
+            data = encode("".join([" " + x for x in part]))
+            ends = np.cumsum([1 + len(x.encode()) for x in part])
+            upto = (4 * (np.searchsorted(np.cumsum(self.sizes[np.frombuffer(data, "<u4")]), ends) + 1)).tolist()
+            self.known.update(zip(part, map(data.__getitem__, map(slice, [0, *upto], upto))))
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         cut = [self._words(x or "") for x in texts]
@@ -63,11 +94,16 @@ def word_encoder(model: str) -> WordEncoder:
     return WordEncoder(model)
 
 
-def byte_values(model: str) -> list[bytes]:
-    """The bytes that each id stands for."""
+def byte_signs() -> dict[str, int]:
+    """The byte that each sign of the vocabulary stands for: printable ones stand for themselves."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
-    of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def byte_values(model: str) -> list[bytes]:
+    """The bytes that each id stands for."""
+    of = byte_signs()
     tokenizer = Tokenizer.from_str(model)
     special = {i: x.content for i, x in tokenizer.get_added_tokens_decoder().items()}
     return [special[i].encode() if i in special else bytes(of[c] for c in tokenizer.id_to_token(i)) for i in range(tokenizer.get_vocab_size())]

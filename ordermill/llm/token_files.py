@@ -28,8 +28,8 @@ from ordermill.llm.common import checkpoint, shared_folder
 END = 0
 #: Ids in a block, unless a single document has more.
 BLOCK = 1 << 20
-#: Rounds of replacement, new symbols in each, and how often a pair must occur.
-ROUNDS, PER_ROUND, LEAST = 4, 512, 8
+#: New symbols in a round of replacement at most, and how often a pair must occur. Rounds go on until no pair does.
+PER_ROUND, LEAST = 4096, 8
 _HASH_BITS = 17
 SCHEMA = "shard int, block int, doc_ids binary, ends binary, first_rule long, rules binary, lengths binary, symbols binary"
 
@@ -47,7 +47,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.nda
     last[ends - 1] = True
     rules: list[np.ndarray] = []
     n_rules = 0
-    for _ in range(ROUNDS):
+    while True:
         if len(seq) < 2:
             break
         at = candidates(seq, ~last[:-1])
