@@ -79,7 +79,7 @@ def build_trees(conversations: DataFrame, model: str) -> tuple[DataFrame, DataFr
 
     nodes = convs.groupBy("tree", "node").agg(F.first("path").alias("path"), F.first("turn").alias("turn"))
     nodes = nodes.withColumn("t", tokenize(F.col("turn.head"), F.col("turn.text"), model))
-    nodes = nodes.select("tree", "node", "path", "turn.learn", "t.*", F.size("t.ids").cast("long").alias("n"))
+    nodes = checkpoint(nodes.select("tree", "node", "path", "turn.learn", "t.*", F.size("t.ids").cast("long").alias("n")))  # sorting reads them twice
     nodes = running_sum(nodes, "tree", ["path"], "n", "end").withColumn("start", F.col("end") - F.col("n"))
     nodes = checkpoint(nodes.select("tree", "node", "learn", "ids", "text_from", "text_to", "start", "end"))
 
