@@ -6,7 +6,9 @@ some shard. A shard searches its fingerprints with a BK-tree: children are keyed
 only edges within the radius of the query's own distance are followed.
 
 Equal fingerprints are merged before the search, and a shard reports one link per fingerprint it could attach, not all
-pairs, so a large group of copies costs no more than its number of different fingerprints.
+pairs, so a large group of copies costs no more than its number of different fingerprints. A shard that holds very many,
+such as a large family of edited copies, is dealt into parts by hash, and every two parts are searched together in a
+task of their own.
 """
 
 from __future__ import annotations
@@ -21,13 +23,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from ordermill.llm.common import checkpoint
+from ordermill.llm.common import checkpoint, join_groups
 from ordermill.operators.components import components
 
 SHINGLE = 4
 RADIUS = 4
 #: Expected fingerprints in a shard, above which they are cut into more and smaller blocks.
 SHARD = 512
+#: Fingerprints that one part of a shard holds, about; a search takes one or two parts.
+PART = 1 << 14
 _CHUNK = 1 << 16
 
 
@@ -113,13 +117,26 @@ def _search(radius: int):
     return of
 
 
+def _with_parts(members: DataFrame) -> DataFrame:
+    """``members`` (``fp``, ``node``, ``key``) once per search that they take part in, named by ``pair``: the two parts searched."""
+    large = checkpoint(members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > PART))
+    if large.isEmpty():
+        return members.withColumn("pair", F.lit(0).cast("long"))
+    members = join_groups(members, large.withColumn("parts", F.ceil(F.col("size") / PART)), ["key"], "size")
+    part = F.pmod(F.xxhash64("fp"), F.col("parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: other != part)
+    pairs = F.transform(others, lambda other: F.least(part, other) * F.col("parts") + F.greatest(part, other))
+    return members.select("fp", "node", "key", F.explode(F.when(F.col("parts") > 1, pairs).otherwise(F.array(F.lit(0).cast("long")))).alias("pair"))
+
+
 def link(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """``fp`` and ``component_id`` for every distinct fingerprint of ``prints`` (``doc_id``, ``fp``): the smallest id reachable by links."""
     nodes = checkpoint(prints.where("doc_id is not null").groupBy("fp").agg(F.min("doc_id").alias("node")))
     masks = _masks(nodes.count(), radius)
     keys = F.explode(F.array(*[F.struct(F.lit(i).alias("block"), F.col("fp").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(masks)]))
+    members = nodes.select("fp", "node", keys.alias("key"))
     shards = (
-        nodes.select("fp", "node", keys.alias("key")).groupBy("key").agg(F.collect_list(F.struct("fp", "node")).alias("members"))
+        _with_parts(members).groupBy("key", "pair").agg(F.sort_array(F.collect_list(F.struct("node", "fp"))).alias("members"))
         .where(F.size("members") > 1).select(F.col("members.fp").alias("codes"), F.col("members.node").alias("nodes"))
     )
     found = components(shards.mapInPandas(_search(radius), "a long, b long"))
