@@ -10,6 +10,7 @@ vector, never all pairs. Vectors without a label, and null, zero or non-finite o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,38 +22,53 @@ from ordermill.llm.common import checkpoint
 from ordermill.operators.components import components
 
 SIMILAR = 0.98
-#: Vectors a cell should hold, and the most cells; vectors beyond that make cells larger, and more blocks.
-CELL, MAX_CELLS = 4096, 512
+#: Vectors a cell should hold. Beyond the square of this number cells hold as many vectors as there are cells, so that
+#: finding a vector's cell and comparing it there cost the same, and centroids stay small enough for every task.
+CELL = 4096
 ROUNDS = 2
 #: Own and other vectors in one comparison.
 BLOCK = 1024, 4096
 
 
+#: Cosines of vectors with centroids held at once.
+_AT_ONCE = 1 << 24
+
+
+def n_cells(n: int) -> int:
+    return max(1, min(-(-n // CELL), math.isqrt(n)))
+
+
 def _units(vectors: pd.Series) -> np.ndarray:
     x = np.stack(vectors).astype(float)
     return x / np.linalg.norm(x, axis=1)[:, None]
 
 
+def _chunks(batches: Iterator[pd.DataFrame], cells: int) -> Iterator[pd.DataFrame]:
+    step = max(1, _AT_ONCE // cells)
+    for batch in batches:
+        for at in range(0, len(batch), step):
+            yield batch.iloc[at : at + step]
+
+
 def fit_cells(vectors: DataFrame, n: int, size: int) -> np.ndarray:
     """Unit centroids for ``n`` vectors of ``size`` components, by k-means rounds over all of them from a start chosen by hash."""
-    k = int(np.clip(-(-n // CELL), 1, MAX_CELLS))
+    k = n_cells(n)
     start = vectors.orderBy(F.xxhash64("node"), "node").limit(k).select("v").toPandas()["v"]
     centroids = _units(start)
     for _ in range(ROUNDS if k > 1 else 0):
         def sums(batches: Iterator[pd.DataFrame], centroids=centroids) -> Iterator[pd.DataFrame]:
             total = np.zeros((len(centroids), size))
-            for batch in batches:
-                if len(batch):
-                    x = _units(batch["v"])
-                    np.add.at(total, (x @ centroids.T).argmax(1), x)
+            for batch in _chunks(batches, len(centroids)):
+                x = _units(batch["v"])
+                np.add.at(total, (x @ centroids.T).argmax(1), x)
             full = total.any(axis=1)
             yield pd.DataFrame({"cell": np.flatnonzero(full), "total": list(total[full])})
 
         parts = vectors.select("v").mapInPandas(sums, "cell int, total array<double>")
-        means = parts.select("cell", F.posexplode("total")).groupBy("cell", "pos").agg(F.sum("col").alias("x")).collect()
+        sums_by_place = parts.select("cell", F.posexplode("total")).groupBy("cell", "pos").agg(F.sum("col").alias("x"))
+        means = sums_by_place.groupBy("cell").agg(F.sort_array(F.collect_list(F.struct("pos", "x")))["x"].alias("x")).toPandas()
         moved = np.zeros_like(centroids)
-        for cell, i, x in means:
-            moved[cell, i] = x
+        moved[means["cell"]] = np.stack(means["x"])
         norms = np.linalg.norm(moved, axis=1)[:, None]
         centroids = np.where(norms > 1e-9, moved / np.maximum(norms, 1e-9), centroids)
     return centroids
@@ -60,16 +76,15 @@ def fit_cells(vectors: DataFrame, n: int, size: int) -> np.ndarray:
 
 def _visits(centroids: np.ndarray, threshold: float):
     """Rows of ``cell`` and ``home`` for each vector: its own cell and those it visits."""
-    reach = np.sqrt(2 - 2 * threshold) * np.linalg.norm(centroids[:, None] - centroids[None], axis=2) + 1e-9
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if batch.empty:
-                continue
+        for batch in _chunks(batches, len(centroids)):
             near = _units(batch["v"]) @ centroids.T
-            home = near.argmax(1)
-            row, cell = np.nonzero(near.max(1)[:, None] - near <= reach[home])
-            yield batch.iloc[row].assign(cell=cell, home=cell == home[row])
+            home, at = np.unique(near.argmax(1), return_inverse=True)
+            apart = np.sqrt(np.maximum(2 - 2 * centroids[home] @ centroids.T, 0))  # of unit vectors
+            reach = np.sqrt(2 - 2 * threshold) * apart + 1e-7
+            row, cell = np.nonzero(near.max(1)[:, None] - near <= reach[at])
+            yield batch.iloc[row].assign(cell=cell, home=cell == home[at[row]])
 
     return of
 

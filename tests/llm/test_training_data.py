@@ -80,6 +80,26 @@ def test_near_duplicates_match_all_pairs(docs):
     assert sorted(x for x in kept if x is not None) == sorted({v for v in group.values()}) and kept.count(None) == 1
 
 
+def test_a_large_family_of_edited_copies_is_searched_in_parts(spark, docs, monkeypatch):
+    base = prose(7, 300)
+    family = [(i, f"{base} {i}", "en", "s0", "x") for i in range(100, 220)]
+    table = docs.unionByName(spark.createDataFrame(family, DOCS)).cache()
+    whole = sorted(simhash_dedup.with_components(table).collect(), key=str)
+    monkeypatch.setattr(simhash_dedup, "PART", 9)
+    assert sorted(simhash_dedup.with_components(table).collect(), key=str) == whole
+    assert len({r["component_id"] for r in whole if (r["doc_id"] or 0) >= 100}) < 60
+
+
+def test_fingerprints_match_a_bit_by_bit_count(docs):
+    import xxhash
+
+    for r in simhash_dedup.with_components(docs).join(docs, "doc_id").collect():
+        words = "".join(c.lower() if c.isascii() else c for c in r["text"] or "").split()
+        hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 4]), seed=42) for i in range(max(1, len(words) - 3))] if words else []
+        if r["doc_id"] != 3:  # two different texts have this id
+            assert r["fp"] & (1 << 64) - 1 == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
 def test_components_of_a_chain_in_any_order(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 101), (101, 101)]
     random.Random(5).shuffle(links)
@@ -158,7 +178,23 @@ def test_encoder_cuts_spaces_as_the_tokenizer_does():
     assert [x.tolist() for x in encoder.encode(texts)] == [x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
-def test_embedding_links_match_all_pairs(spark):
+def test_encoder_classes_settled_characters_as_the_tokenizer_does():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = byte_bpe.WordEncoder(f.read())
+    every = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    text = "".join(f"a{c}1" for c in every if not byte_bpe._UNSETTLED(c))
+    assert byte_bpe._RUNS(text) == [text[a:b] for _, (a, b) in encoder.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+    words = [f"a{c}1b" for c in every[::7] if not c.isspace()]
+    assert np.concatenate(encoder.encode(words[:9] + [" ".join(words)])).tolist() == [i for x in encoder.tokenizer.encode_batch(words[:9] + [" ".join(words)], add_special_tokens=False) for i in x.ids]
+
+
+def test_cells_grow_with_the_vectors():
+    assert [embedding_dedup.n_cells(n) for n in (0, 5000, 4096 * 4096, 10**9)] == [1, 2, 4096, 31622]
+
+
+@pytest.mark.parametrize("cell", [4096, 4])
+def test_embedding_links_match_all_pairs(spark, monkeypatch, cell):
+    monkeypatch.setattr(embedding_dedup, "CELL", cell)
     pick = np.random.default_rng(2)
     base = pick.normal(size=(60, 8))
     vectors = [v.tolist() for v in np.concatenate([base, base[:20] + 0.05 * pick.normal(size=(20, 8)), base[:3]])]
