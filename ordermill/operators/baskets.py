@@ -24,18 +24,24 @@ def attribute_rows(values: DataFrame, attributes: DataFrame, name: str) -> DataF
 
 
 def product_weights(values: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Sum of usable weight values per product (repeated weight rows each count)."""
+    """Sum of usable weight values per product (repeated weight rows each count), in two parts.
+
+    ``kg`` adds up exactly what a decimal with six places holds, so that an order's weight does not depend on the order
+    of its lines. ``rest`` is what very long numbers have beyond that.
+    """
     w = attribute_rows(values, attributes, "weight")
     num = trimmed(F.col("value"))
-    usable = w.where(num.rlike(PLAIN_NUMBER)).select("id_prod", num.cast("decimal(24,6)").alias("kg"))
-    return usable.groupBy("id_prod").agg(F.sum("kg").alias("kg"))
+    exact = F.coalesce(num.try_cast("decimal(24,6)"), F.lit(0).cast("decimal(24,6)"))
+    usable = w.where(num.rlike(PLAIN_NUMBER)).select("id_prod", exact.alias("kg"), (num.try_cast("double") - exact.cast("double")).alias("rest"))
+    return usable.groupBy("id_prod").agg(F.sum("kg").alias("kg"), F.sum("rest").alias("rest"))
 
 
 def order_weights(lines: DataFrame, values: DataFrame, attributes: DataFrame) -> DataFrame:
     """Total weight per order: ``sum(weight * q)`` over (line, weight row) pairs with a known ``q``."""
     weights = product_weights(values, attributes)
     j = lines.where(F.col("q").isNotNull()).select("id_o", "id_prod", "q").join(weights, "id_prod")
-    return j.groupBy("id_o").agg(F.sum(F.col("kg") * F.col("q")).cast("double").alias("weight"))
+    total = F.sum(F.col("kg") * F.col("q")).cast("double") + F.sum(F.col("rest") * F.col("q"))
+    return j.groupBy("id_o").agg(total.alias("weight"))
 
 
 def heavy_order_users(weights: DataFrame, orders: DataFrame, threshold: float = 10) -> DataFrame:

@@ -22,6 +22,13 @@ def test_order_weights(spark):
     assert got == pytest.approx({501: 10.5, 502: 40, 503: 2, 504: 40})
 
 
+def test_weights_of_any_length_count(spark):
+    attributes, values, lines, _ = frames(spark)
+    extra = spark.createDataFrame([(6, 12, 7, "0.0000004"), (7, 13, 7, "3" + "0" * 24), (8, 11, 7, "1" * 30 + "x")], values.schema)
+    got = {r.id_o: r.weight for r in baskets.order_weights(lines, values.unionByName(extra), attributes).collect()}
+    assert got == pytest.approx({501: 10.5000008, 502: 3e24, 503: 2.0000032, 504: 40}, rel=1e-12)
+
+
 def test_an_order_at_the_threshold_is_heavy(spark):
     attributes, values, lines, orders = frames(spark)
     weights = baskets.order_weights(lines, values, attributes)
