@@ -4,16 +4,15 @@ Each step is a ``DataFrame -> DataFrame`` function. Steps that reject rows
 can also label them with the rule that failed (``reject_rule``), so a job
 can write the rejects to a quarantine table instead of losing them.
 
-None of these steps groups an unbounded set of rows into one task: repeated
-rows and per-user counts are found with partial (map-side) aggregation, and
-the few rows to remove are matched back with joins whose small side is
-bounded by a parameter or sized by adaptive execution.
+None of these steps holds an unbounded set of rows in one task: repeated rows
+are dealt by their content before they are counted, per-user counts are found
+with partial (map-side) aggregation, and the few rows to remove are matched
+back with joins whose small side is bounded by a parameter or sized by
+adaptive execution.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -21,6 +20,7 @@ from pyspark.sql.types import LongType
 from ordermill.functions.dates import day_first_date
 from ordermill.functions.money import MONEY, parse_decimal_text
 from ordermill.functions.text import trimmed
+from ordermill.operators.sequences import dealt
 
 ORDER_COLUMNS = ["id_o", "user_id", "price", "o_date"]
 ZERO_DATE = "00.00.0000"
@@ -137,30 +137,35 @@ def classify_archive_rows(raw: DataFrame, first_day: str = "2013-01-01",
 # ---------------------------------------------------------------------------
 # Repeats and conflicting ids
 # ---------------------------------------------------------------------------
-def resolve_repeats(rows: DataFrame, key: str = "id_o", compare: list[str] | None = None) -> DataFrame:
+def distinct_rows(rows: DataFrame, deal_by: list[str]) -> DataFrame:
+    """One row per distinct content with its number of copies, ``n_copies``.
+
+    Nearly all rows of an extract differ, so they are dealt by the columns ``deal_by`` before they are collapsed.
+    """
+    return dealt(rows, *deal_by).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+
+
+def disputed_keys(distinct: DataFrame, key: str = "id_o") -> DataFrame:
+    """Keys that have more than one of the ``distinct`` rows."""
+    return dealt(distinct.select(key), key).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
+
+
+def resolve_repeats(rows: DataFrame, key: str = "id_o", compare: list[str] | None = None,
+                    disputed: DataFrame | None = None) -> DataFrame:
     """Collapse repeated rows and flag keys whose rows disagree.
 
     Returns one row per distinct content of the ``compare`` columns with
-    ``n_copies`` (summed when the input already carries it) and ``conflict``
-    (true when the key has more than one distinct content). A key's rows agree
-    if the smallest and the largest value of every column are the same, which
-    one aggregate over plain values tells; it is combined map-side, so a row
-    repeated millions of times reaches the shuffle as one. Only rows of keys in
-    conflict are looked at again.
+    ``n_copies`` and ``conflict`` (true when the key has more than one distinct
+    content). Rows that carry ``n_copies`` are distinct already. ``disputed``
+    may pass their ``disputed_keys`` as a written table: if it is small, the
+    rows then meet it without a shuffle.
     """
     compare = compare or ORDER_COLUMNS
-    others = [c for c in compare if c != key]
-    weight = F.col("n_copies") if "n_copies" in rows.columns else F.lit(1)
-    total = F.sum(weight).cast("bigint").alias("n_copies")
-    per_key = rows.groupBy(key).agg(
-        total, F.count(F.lit(1)).alias("_rows"), *[F.min(c).alias(c) for c in others],
-        *[F.max(c).alias(f"_max_{c}") for c in others], *[F.count(c).alias(f"_known_{c}") for c in others])
-    differs = reduce(lambda a, b: a | b, [
-        ~F.col(c).eqNullSafe(F.col(f"_max_{c}")) | ((F.col(f"_known_{c}") > 0) & (F.col(f"_known_{c}") < F.col("_rows"))) for c in others])
-    agreed = per_key.where(~differs).select(key, *others, "n_copies", F.lit(False).alias("conflict"))
-    disputed = per_key.where(differs).select(F.col(key).alias("_key"))
-    versions = rows.join(disputed, F.col(key).eqNullSafe(F.col("_key")), "left_semi").groupBy(*compare).agg(total)
-    return agreed.unionByName(versions.select(key, *others, "n_copies", F.lit(True).alias("conflict")))
+    distinct = rows if "n_copies" in rows.columns else distinct_rows(rows.select(*compare), compare)
+    disputed = disputed if disputed is not None else disputed_keys(distinct, key)
+    flags = disputed.select(F.col(key).alias("_key"), F.lit(True).alias("_disputed"))
+    return distinct.join(flags, F.col(key).eqNullSafe(F.col("_key")), "left").select(
+        *compare, F.col("n_copies").cast("bigint"), F.coalesce("_disputed", F.lit(False)).alias("conflict"))
 
 
 def filter_price_band(orders: DataFrame, lo: float, hi: float) -> DataFrame:

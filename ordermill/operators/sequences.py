@@ -29,6 +29,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def dealt(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` dealt by ``columns`` over as many partitions as the session's ``spark.sql.shuffle.partitions``.
+
+    Grouping by columns that rarely repeat fills a task's memory with all its rows. Where rows are dealt by these columns
+    first, a task holds one such partition, and not whatever share of a file it happens to read. The number is given, so
+    that adaptive execution doesn't join partitions which are small only while compressed.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def running_sum(df: DataFrame, key: str, order_cols: list[str], value: str, out: str = "running",
                 partitions: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.

@@ -1,7 +1,6 @@
 """Load jobs that turn raw order extracts into clean order tables.
 
-Each job stages the classified raw rows once (exact copies collapsed by a
-map-side aggregate), derives the clean table, the quarantine table (every
+Each job stages the classified raw rows once (repeated rows collapsed), derives the clean table, the quarantine table (every
 rejected row with the rule it broke and its copy count) and the per-step
 row counts from that stage, and publishes them with an atomic pointer
 switch. Versions are named by a fingerprint of the input files and the
@@ -26,6 +25,8 @@ from ordermill.operators.cleaning import (
     ORDER_COLUMNS,
     classify_archive_rows,
     classify_dump_rows,
+    disputed_keys,
+    distinct_rows,
     resolve_repeats,
 )
 from ordermill.operators.corrections import resolve_price_fixes
@@ -61,6 +62,19 @@ def _stage(store: TableStore, df: DataFrame, name: str, version: str, stop_after
     return store.read_path(path)
 
 
+def _distinct_classified(classified: DataFrame) -> DataFrame:
+    """Classified rows with their number of copies. Only rejected rows keep their raw text; the typed columns say all about the others."""
+    rejected = F.col("reject_rule").isNotNull()
+    slim = classified.withColumns({c: F.when(rejected, F.col(c)) for c in ("raw_price", "raw_o_date")})
+    return distinct_rows(slim, [*ORDER_COLUMNS, "raw_o_date"])
+
+
+def _resolve(store: TableStore, staged: DataFrame, name: str, version: str) -> DataFrame:
+    """The valid staged rows, flagged where an id has several; these few ids are written first."""
+    valid = staged.where(F.col("reject_rule").isNull()).select(*ORDER_COLUMNS, "n_copies")
+    return resolve_repeats(valid, disputed=store.publish_and_read(disputed_keys(valid), name, version))
+
+
 def by_date(orders: DataFrame) -> DataFrame:
     """Lay order rows out by date: each file covers a narrow, sorted date range, and a busy day may fill several.
 
@@ -149,8 +163,7 @@ def load_order_dump_job(spark: SparkSession, raw: DataFrame, store: TableStore,
         classified.groupBy(*classified.columns).agg(F.count(F.lit(1)).alias("n_copies")),
         "order_dump_staged", fingerprint, stop_after,
     )
-    valid = staged.where(F.col("reject_rule").isNull())
-    resolved = resolve_repeats(valid.select(*ORDER_COLUMNS, "n_copies"), "id_o", ORDER_COLUMNS)
+    resolved = _resolve(store, staged, "order_dump_disputed_ids", fingerprint)
     outcome = (
         F.when(F.col("conflict"), "conflicting_id")
         .when(F.col("price") < F.lit(min_price), "price_below_min")
@@ -191,11 +204,10 @@ def load_order_archive_job(spark: SparkSession, raw: DataFrame, fixes: DataFrame
     classified = classify_archive_rows(raw, first_day, last_day)
     staged = _stage(
         store,
-        classified.groupBy(*classified.columns).agg(F.count(F.lit(1)).alias("n_copies")),
+        _distinct_classified(classified),
         "order_archive_staged", fingerprint, stop_after,
     )
-    valid = staged.where(F.col("reject_rule").isNull())
-    resolved = resolve_repeats(valid.select(*ORDER_COLUMNS, "n_copies"), "id_o", ORDER_COLUMNS)
+    resolved = _resolve(store, staged, "order_archive_disputed_ids", fingerprint)
     fixed = (
         resolved.join(resolve_price_fixes(fixes).select("id_o", F.col("price").alias("_fix")), "id_o", "left")
         .withColumn("price", F.when(~F.col("conflict"), F.coalesce(F.col("_fix"), F.col("price")))
