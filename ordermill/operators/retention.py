@@ -1,7 +1,7 @@
 """Repeat purchase, new versus returning buyers, and cohorts.
 
 Per-user work first collapses orders to one row per (user, day) or
-(user, month) with a partial aggregate. A user's rows then number at most
+(user, month), dealt by both. A user's rows then number at most
 the days or months in the data's span, so the windows partitioned by user
 that follow are bounded by the calendar, even for an account that holds a
 third of all orders.
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_start, yyyymm
 from ordermill.functions.money import SUM_MONEY, ratio
+from ordermill.operators.sequences import dealt
 
 
 def user_days(orders: DataFrame) -> DataFrame:
@@ -30,7 +31,8 @@ def user_months(orders: DataFrame) -> DataFrame:
     This is the shared intermediate of the cohort, new-buyer and forecast
     jobs; the per-user window runs over at most one row per month.
     """
-    um = orders.groupBy("user_id", month_start("o_date").alias("month")).agg(
+    dated = orders.select("user_id", month_start("o_date").alias("month"), "o_date", "price")
+    um = dealt(dated, "user_id", "month").groupBy("user_id", "month").agg(
         F.count(F.lit(1)).alias("n"), F.sum("price").alias("revenue"),
         F.min("o_date").alias("first_date"), F.max("o_date").alias("last_date"),
     )

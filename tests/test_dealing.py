@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ordermill.operators import cleaning
+from ordermill.operators import cleaning, retention
 
 ORDERS = "id_o long, user_id long, price decimal(18,2), o_date date"
 
@@ -17,3 +17,7 @@ def test_distinct_orders_and_disputed_ids_are_dealt_first(spark):
     orders = spark.createDataFrame([], ORDERS)
     assert not grouped_where_read(cleaning.distinct_rows(orders, ["id_o"]))
     assert not grouped_where_read(cleaning.disputed_keys(orders))
+
+
+def test_buyer_months_are_dealt_first(spark):
+    assert not grouped_where_read(retention.user_months(spark.createDataFrame([], ORDERS)))
