@@ -19,7 +19,7 @@ from ordermill.operators.sequences import dealt
 
 def user_days(orders: DataFrame) -> DataFrame:
     """One row per (user, day) with the day's order count and revenue."""
-    return orders.groupBy("user_id", "o_date").agg(
+    return dealt(orders.select("user_id", "o_date", "price"), "user_id", "o_date").groupBy("user_id", "o_date").agg(
         F.count(F.lit(1)).alias("n"), F.sum("price").alias("revenue")
     )
 

@@ -21,3 +21,7 @@ def test_distinct_orders_and_disputed_ids_are_dealt_first(spark):
 
 def test_buyer_months_are_dealt_first(spark):
     assert not grouped_where_read(retention.user_months(spark.createDataFrame([], ORDERS)))
+
+
+def test_buyer_days_are_dealt_first(spark):
+    assert not grouped_where_read(retention.user_days(spark.createDataFrame([], ORDERS)))
