@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import trimmed
+from ordermill.operators.sequences import dealt
 
 # A plain decimal number with "." as separator, e.g. "2" or "2.5".
 PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?\z"
@@ -39,7 +40,7 @@ def product_weights(values: DataFrame, attributes: DataFrame) -> DataFrame:
 def order_weights(lines: DataFrame, values: DataFrame, attributes: DataFrame) -> DataFrame:
     """Total weight per order: ``sum(weight * q)`` over (line, weight row) pairs with a known ``q``."""
     weights = product_weights(values, attributes)
-    j = lines.where(F.col("q").isNotNull()).select("id_o", "id_prod", "q").join(weights, "id_prod")
+    j = dealt(lines.where(F.col("q").isNotNull()).select("id_o", "id_prod", "q").join(weights, "id_prod").drop("id_prod"), "id_o")
     total = F.sum(F.col("kg") * F.col("q")).cast("double") + F.sum(F.col("rest") * F.col("q"))
     return j.groupBy("id_o").agg(total.alias("weight"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ordermill.operators import cleaning, retention
+from ordermill.operators import baskets, cleaning, retention
 
 ORDERS = "id_o long, user_id long, price decimal(18,2), o_date date"
 
@@ -25,3 +25,11 @@ def test_buyer_months_are_dealt_first(spark):
 
 def test_buyer_days_are_dealt_first(spark):
     assert not grouped_where_read(retention.user_days(spark.createDataFrame([], ORDERS)))
+
+
+def test_order_weights_are_dealt_first(spark):
+    lines = spark.createDataFrame([], "id_o long, id_prod long, q int")
+    values = spark.createDataFrame([], "id_prod long, id_prop int, value string")
+    plan = baskets.order_weights(lines, values, spark.createDataFrame([], "id_prop int, name string"))
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [id_o" in text
