@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.sequences import materialize
+from ordermill.operators.sequences import dealt, materialize
 
 #: Products of an order that one task pairs with as many others.
 PART = 500
@@ -15,14 +15,14 @@ def pair_counts(bought: DataFrame, part: int = PART) -> DataFrame:
     """Orders that hold both products, for every pair ``a < b`` of ``bought`` (distinct ``id_o``, ``id_prod``).
 
     An order of more than ``part`` products is cut into parts by hash, and every two parts meet under a key of their own, so
-    the pairs of a very large order spread over many tasks. Pairs are counted in each task before they are shuffled.
+    the pairs of a very large order spread over many tasks. Most pairs are rare, so they are dealt before they are counted.
     """
     sizes = bought.groupBy("id_o").agg(F.ceil(F.count(F.lit(1)) / part).cast("int").alias("parts"), F.count(F.lit(1)).alias("n"))
     placed = bought.join(sizes.where("n > 1").drop("n"), "id_o").withColumn("at", F.pmod(F.xxhash64("id_prod"), "parts").cast("int"))
     left = placed.select("id_o", F.col("id_prod").alias("x"), F.col("at").alias("i"), F.explode(F.sequence("at", F.col("parts") - 1)).alias("j"))
     right = placed.select("id_o", F.col("id_prod").alias("y"), F.col("at").alias("j"), F.explode(F.sequence(F.lit(0), "at")).alias("i"))
-    pairs = left.join(right, ["id_o", "i", "j"]).where("i < j or x < y")
-    return pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count(F.lit(1)).alias("n_orders"))
+    pairs = dealt(left, "id_o", "i", "j").join(dealt(right, "id_o", "i", "j"), ["id_o", "i", "j"]).where("i < j or x < y")
+    return dealt(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")), "a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_orders"))
 
 
 def also_bought(lines: DataFrame, top: int = 10, part: int = PART) -> DataFrame:
@@ -31,7 +31,7 @@ def also_bought(lines: DataFrame, top: int = 10, part: int = PART) -> DataFrame:
     ``lines`` (``id_o``, ``id_prod``, ``q``): a line counts if ``q`` is above 0; repeated lines add nothing. Ties go to
     the smaller id.
     """
-    bought = materialize(lines.where("q > 0").select("id_o", "id_prod").distinct())
+    bought = materialize(dealt(lines.where("q > 0").select("id_o", "id_prod"), "id_o", "id_prod").distinct())
     orders = bought.groupBy("id_prod").agg(F.count(F.lit(1)).alias("n"))
     every = bought.agg(F.count_distinct("id_o").alias("n_all"))
     both_ways = F.array(F.struct(F.col("a").alias("id_prod"), F.col("b").alias("other_id_prod")), F.struct(F.col("b").alias("id_prod"), F.col("a").alias("other_id_prod")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ordermill.operators import baskets, cleaning, retention
+from ordermill.operators import baskets, cleaning, cross_selling, retention
 
 ORDERS = "id_o long, user_id long, price decimal(18,2), o_date date"
 
@@ -33,3 +33,10 @@ def test_order_weights_are_dealt_first(spark):
     plan = baskets.order_weights(lines, values, spark.createDataFrame([], "id_prop int, name string"))
     text = plan._jdf.queryExecution().optimizedPlan().toString()
     assert "RepartitionByExpression [id_o" in text
+
+
+def test_products_of_orders_are_dealt_first(spark):
+    bought = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2), (2, 3)], "id_o long, id_prod long")
+    pairs = cross_selling.pair_counts(bought)
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 3
+    assert {tuple(r) for r in pairs.collect()} == {(1, 2, 2), (1, 3, 1), (2, 3, 1)}
