@@ -48,11 +48,16 @@ def recommendations(bought: DataFrame, together: DataFrame, top: int = 10) -> Da
     """Up to ``top`` products per buyer that they have not bought, by what goes with their purchases.
 
     ``bought`` holds distinct ``user_id`` and ``id_prod``; ``together`` the rows of ``also_bought``, whose shares add up to a
-    product's score. They are summed as decimals, so the order of rows can't change a ranking.
+    product's score. They are summed as decimals, so the order of rows can't change a ranking. Each purchase takes its
+    product's short list to the buyer, where the lists are added up and bought products left out in one grouping.
     """
+    goes_with = together.groupBy("id_prod").agg(F.collect_list(F.struct(F.col("other_id_prod").alias("id_prod"), "share")).alias("others"))
+    lists = dealt(bought.join(goes_with, "id_prod", "left").select("user_id", F.col("id_prod").alias("own"), "others"), "user_id")
+    own = F.array(F.struct(F.col("own").alias("id_prod"), F.lit(None).cast("double").alias("share")))
+    entries = lists.select("user_id", F.inline(F.concat(own, F.coalesce("others", F.slice(own, 1, 0)))))
     share = F.sum(F.col("share").cast("decimal(28,18)"))
-    scores = bought.join(together.select("id_prod", "other_id_prod", "share"), "id_prod").groupBy("user_id", F.col("other_id_prod").alias("id_prod")).agg(
-        F.round(share, 9).cast("double").alias("score"))
+    scores = entries.groupBy("user_id", "id_prod").agg(
+        F.round(share, 9).cast("double").alias("score"), F.count_if(F.col("share").isNull()).alias("_bought"))
     order = Window.partitionBy("user_id").orderBy(F.desc("score"), "id_prod")
-    ranked = scores.join(bought, ["user_id", "id_prod"], "left_anti").withColumn("position", F.row_number().over(order))
+    ranked = scores.where("_bought = 0").withColumn("position", F.row_number().over(order))
     return ranked.where(F.col("position") <= top).select("user_id", "position", "id_prod", "score")

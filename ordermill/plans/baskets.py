@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.exact_sql import trim_white_space
 from ordermill.operators import baskets, catalog, cross_selling
-from ordermill.operators.sequences import materialize
+from ordermill.operators.sequences import dealt, materialize
 from ordermill.plans.order_loads import CLEAN_ARCHIVE_SQL, clean_archive
 from ordermill.sources.store import TableStore
 from ordermill.sources.tables import read_table
@@ -44,7 +44,8 @@ def also_bought(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
 def recommend_products(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
     """Products that each buyer of the clean archive has not bought but that go with what they have."""
     orders, lines = clean_archive(spark, base_dir).clean, read_table(spark, base_dir, "basket_lines")
-    bought = materialize(lines.where("q > 0").select("id_o", "id_prod").join(orders.select("id_o", "user_id"), "id_o").select("user_id", "id_prod").distinct())
+    owned = lines.where("q > 0").select("id_o", "id_prod").join(orders.select("id_o", "user_id"), "id_o").select("user_id", "id_prod")
+    bought = materialize(dealt(owned, "user_id", "id_prod").distinct())
     return cross_selling.recommendations(bought, also_bought(spark, base_dir), top)
 
 

@@ -40,3 +40,11 @@ def test_products_of_orders_are_dealt_first(spark):
     pairs = cross_selling.pair_counts(bought)
     assert pairs._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 3
     assert {tuple(r) for r in pairs.collect()} == {(1, 2, 2), (1, 3, 1), (2, 3, 1)}
+
+
+def test_recommendations_group_scores_and_purchases_at_once(spark):
+    bought = spark.createDataFrame([(7, 1), (7, 2), (8, 4)], "user_id long, id_prod long")
+    together = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.25), (2, 3, 0.5), (2, 5, 0.75)], "id_prod long, other_id_prod long, share double")
+    found = cross_selling.recommendations(bought, together)
+    assert {tuple(r) for r in found.collect()} == {(7, 1, 3, 0.75), (7, 2, 5, 0.75)}
+    assert "LeftAnti" not in found._jdf.queryExecution().optimizedPlan().toString()
