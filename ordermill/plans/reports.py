@@ -954,12 +954,10 @@ SELECT o_date, count(*) AS n_orders, sum(price) AS revenue FROM (
 ) WHERE o_date BETWEEN DATE '2013-01-01' AND DATE '2018-12-31' GROUP BY o_date
 """
 
-STREAM_NEW_BUYERS_SQL = f"""
-SELECT CAST(date_trunc('month', first_date) AS DATE) AS month, count(*) AS new_users FROM (
-  SELECT user_id, min(o_date) AS first_date FROM ({TYPED_DUMP_SQL}) t
-  WHERE id_o IS NOT NULL AND user_id IS NOT NULL AND price IS NOT NULL AND o_date IS NOT NULL
-    AND id_o IN (SELECT id_o FROM order_dump) GROUP BY user_id
-) GROUP BY 1
+# The valid rows of the export, before repeats, disputed ids and prices are looked at.
+STREAM_NEW_BUYERS_SQL = CLEAN_DUMP_SQL.split(", u AS (")[0] + """
+SELECT CAST(date_trunc('month', first_date) AS DATE) AS month, count(*) AS new_users
+FROM (SELECT user_id, min(o_date) AS first_date FROM v GROUP BY user_id) GROUP BY 1
 """
 
 

@@ -1,21 +1,22 @@
 """First-time buyers per month from the text export read as a stream.
 
 A user's first month is the month of their earliest valid order (the export
-load's validation, no price band). Each user's first date is kept as
-streaming state (``applyInPandasWithState``); when a batch lowers it, a change
-row ``(old month, new month)`` is emitted. The month table, one row per month,
-then moves the user from the old month to the new one, so late orders with
+load's validation, no price band). Users' first dates are kept as streaming
+state (``applyInPandasWithState``); when a batch lowers one, the user moves
+from the old month to the new one in the month table, so late orders with
 earlier dates correct the months they affect.
 
-The state function sees one user's rows of one micro-batch, in Arrow
-batches, and only takes their minimum date; nothing accumulates per user
-except that date.
+Users are dealt into groups by a hash, and one call of the state function
+updates the first dates of a whole group with array operations. It takes a
+batch's rows in Arrow batches and keeps only one date per user of the group,
+however many orders a user has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,38 +35,53 @@ from ordermill.streaming.common import (
 )
 
 OUTPUT = "new_buyers"
-CHANGE_SCHEMA = "user_id long, old_first date, new_first date"
-STATE_SCHEMA = "first_date date"
+#: Groups of users that share a row of state: 12 bytes a user, so 10 million users make rows of 30 kB.
+GROUPS = 4096
+CHANGE_SCHEMA = "month_day int, d long"
+STATE_SCHEMA = "users binary, days binary"
 
 
-def track_first_date(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the user's earliest date; emit a change row when this batch lowers it."""
-    batch_min = None
-    for pdf in batches:
-        m = pdf["o_date"].min()
-        if pd.notna(m) and (batch_min is None or m < batch_min):
-            batch_min = m
-    if batch_min is None:
-        return
-    old = state.get[0] if state.exists else None
-    if old is None or batch_min < old:
-        state.update((batch_min,))
-        yield pd.DataFrame({"user_id": [key[0]], "old_first": [old], "new_first": [batch_min]})
+def earliest(users: np.ndarray, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every user once, ascending, with their earliest day."""
+    order = np.lexsort((days, users))
+    users, days = users[order], days[order]
+    first = np.r_[True, users[1:] != users[:-1]][: len(users)]
+    return users[first], days[first]
 
 
-def first_date_changes(raw_stream: DataFrame) -> DataFrame:
-    valid = classify_dump_rows(raw_stream).where(F.col("reject_rule").isNull()).select("user_id", "o_date")
-    return valid.groupBy("user_id").applyInPandasWithState(
-        track_first_date, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def track_first_days(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the earliest day of each user of a group; emit by how many users each month grows or shrinks."""
+    users, days = np.empty(0, "<i8"), np.empty(0, "<i4")
+    for pdf in batches:
+        users, days = earliest(np.r_[users, pdf["user_id"].to_numpy("<i8")], np.r_[days, pdf["day"].to_numpy("<i4")])
+    known, known_days = (np.frombuffer(x, t) for x, t in zip(state.get if state.exists else (b"", b""), ("<i8", "<i4")))
+    _, at, old = np.intersect1d(users, known, assume_unique=True, return_indices=True)
+    lowered = days[at] < known_days[old]
+    changed = np.ones(len(users), bool)
+    changed[at] = lowered
+    if not changed.any():
+        return
+    kept = earliest(np.r_[known, users[changed]], np.r_[known_days, days[changed]])
+    state.update(tuple(x.tobytes() for x in kept))
+    moves = np.r_[days[changed], known_days[old[lowered]]].astype("datetime64[D]").astype("datetime64[M]")
+    months, month = np.unique(moves, return_inverse=True)
+    d = np.bincount(month, np.where(np.arange(len(moves)) < changed.sum(), 1, -1)).astype("int64")
+    yield pd.DataFrame({"month_day": months.astype("datetime64[D]").astype("int32"), "d": d})
+
+
+def month_changes(raw_stream: DataFrame) -> DataFrame:
+    """By how many first-time buyers each micro-batch changes a month, given by its first day since 1970."""
+    valid = classify_dump_rows(raw_stream).where(F.col("reject_rule").isNull())
+    rows = valid.select("user_id", F.unix_date("o_date").alias("day"), F.pmod(F.xxhash64("user_id"), F.lit(GROUPS)).alias("group"))
+    return rows.groupBy("group").applyInPandasWithState(
+        track_first_days, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
 def merge_month_changes(store: TableStore, name: str):
-    """``foreachBatch`` sink: apply +1 / -1 month moves to the month table."""
+    """``foreachBatch`` sink: apply the changes to the month table."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        moves = F.array(F.struct(F.trunc("new_first", "month").alias("month"), F.lit(1).alias("d")),
-                        F.struct(F.trunc("old_first", "month").alias("month"), F.lit(-1).alias("d")))
-        deltas = batch.select(F.inline(moves)).where(F.col("month").isNotNull()).groupBy("month").agg(F.sum("d").alias("d"))
+        deltas = batch.groupBy(F.date_from_unix_date("month_day").alias("month")).agg(F.sum("d").alias("d"))
         prev = previous_version(store, name, batch_id)
         if prev is None:
             merged = deltas.select("month", F.col("d").alias("new_users"))
@@ -81,7 +97,7 @@ def merge_month_changes(store: TableStore, name: str):
 
 def run_new_buyers(spark: SparkSession, raw_stream: DataFrame, store: TableStore, key: str) -> DataFrame:
     name = f"{key}/{OUTPUT}"
-    writer = first_date_changes(raw_stream).writeStream.outputMode("append").foreachBatch(merge_month_changes(store, name))
+    writer = month_changes(raw_stream).writeStream.outputMode("append").foreachBatch(merge_month_changes(store, name))
     run_until_caught_up(writer, store.path(key, "_checkpoint"))
     if store.current_version(name) is None:
         return spark.createDataFrame([], "month date, new_users bigint")

@@ -17,7 +17,7 @@ from ordermill.sources.tables import read_table
 from ordermill.streaming.card_alerts import first_limit_crossing, run_card_alerts, stream_card_limit_alerts
 from ordermill.streaming.common import stream_source
 from ordermill.streaming.daily_orders import run_daily_orders, stream_daily_orders
-from ordermill.streaming.new_buyers import run_new_buyers, stream_new_buyers
+from ordermill.streaming.new_buyers import GROUPS, run_new_buyers, stream_new_buyers
 
 
 def split_into_files(spark, df, folder, table, parts):
@@ -63,6 +63,16 @@ def test_new_buyers_stream_moves_users_on_late_orders(spark, sf001, scratch):
     assert_same_rows(rows_of(got.collect(), got.columns), rows_of(expected.collect(), expected.columns), "new buyers")
 
 
+def test_new_buyers_share_rows_of_state(spark, scratch):
+    """Many buyers are updated by one call of the state function, which takes long to call."""
+    orders = spark.range(3 * GROUPS).select("id", F.col("id").alias("user_id"), F.lit("100").alias("price"), F.lit("05.03.2017").alias("o_date"))
+    orders.withColumnRenamed("id", "id_o").write.parquet(os.path.join(scratch, "order_dump.parquet"))
+    store = TableStore(spark, os.path.join(scratch, "out"))
+    got = run_new_buyers(spark, stream_source(spark, scratch, "order_dump"), store, "k")
+    assert [r.new_users for r in got.collect()] == [3 * GROUPS]
+    assert 0 < spark.read.format("statestore").load(store.path("k", "_checkpoint")).count() <= GROUPS
+
+
 def test_card_alerts_stream_equals_batch(spark, sf001, scratch):
     pays = read_table(spark, sf001, "card_payments")
     holders = read_table(spark, sf001, "card_holders")
@@ -104,13 +114,13 @@ def test_first_crossing_brute_force(spark, sf001):
 def test_a_replaced_file_starts_afresh_and_an_added_one_goes_on(spark, sf001, sf0001, tmp_path, job, table, total):
     base, folder = str(tmp_path), tmp_path / f"{table}.parquet"
     folder.mkdir()
-    shutil.copy(os.path.join(sf001, "card_holders.parquet"), base)
+    shutil.copyfile(os.path.join(sf001, "card_holders.parquet"), tmp_path / "card_holders.parquet")
     whole = total(job(spark, sf001).collect())
-    shutil.copy(os.path.join(sf0001, f"{table}.parquet"), folder / "a.parquet")
+    shutil.copyfile(os.path.join(sf0001, f"{table}.parquet"), folder / "a.parquet")
     small = total(job(spark, base).collect())
-    shutil.copy(os.path.join(sf001, f"{table}.parquet"), folder / "b.parquet")
+    shutil.copyfile(os.path.join(sf001, f"{table}.parquet"), folder / "b.parquet")
     assert total(job(spark, base).collect()) >= whole > small  # both files
     assert total(job(spark, base).collect()) >= whole
     (folder / "b.parquet").unlink()
-    shutil.copy(os.path.join(sf001, f"{table}.parquet"), folder / "a.parquet")
+    shutil.copyfile(os.path.join(sf001, f"{table}.parquet"), folder / "a.parquet")
     assert total(job(spark, base).collect()) == whole
