@@ -177,13 +177,13 @@ def _lifecycle_state(orders: DataFrame, as_of_dates: list[str], rules: Lifecycle
     return snapshot_states(per_bucket, as_of_dates, rules)
 
 
-def snapshot_states(per_bucket: DataFrame, as_of_dates: list[str], rules: LifecycleRules = LifecycleRules()) -> DataFrame:
-    """Segment, and revenue to date, of every buyer at every snapshot from one row per (user, ``bucket``).
+def running_states(per_bucket: DataFrame, rules: LifecycleRules = LifecycleRules()) -> DataFrame:
+    """What each row says of its user until the next one's ``bucket``: revenue to date, the segment, and its one change as time passes.
 
-    Such a row sums up the orders since the user's previous one, dated up to the day ``bucket``: their number ``n`` and
-    revenue ``rev``, ``first_date``, ``last_date``, and ``p_first``, the price of the earliest.
+    A row sums up the orders since the user's previous one, dated up to the day ``bucket``: their number ``n`` and
+    revenue ``rev``, ``first_date``, ``last_date``, and ``p_first``, the price of the earliest. Without another order,
+    the segment is ``before`` up to the day ahead of ``turns``, and ``after`` from then on.
     """
-    snaps = _snapshot_array(as_of_dates)
     w = Window.partitionBy("user_id").orderBy("bucket")
     running = w.rowsBetween(Window.unboundedPreceding, 0)
     state = per_bucket.select(
@@ -194,22 +194,26 @@ def snapshot_states(per_bucket: DataFrame, as_of_dates: list[str], rules: Lifecy
         F.sum("rev").over(running).alias("revenue"),
         F.lead("bucket").over(w).alias("next_bucket"),
     )
+    once, cheap = F.col("n") == 1, F.col("p") <= F.lit(rules.vip_price)
+    # round(days / n - 1) exceeds the bound from days = n * (bound + 1.5) on
+    slow = F.least(F.ceil(F.col("n") * (2 * rules.supervip_cadence + 3) / 2), F.lit(1_000_000)).cast("int")
+    return state.select(
+        "user_id", "bucket", "next_bucket", "revenue",
+        F.when(once, "new").when(cheap, "regular").otherwise("supervip").alias("before"),
+        F.when(once | cheap, "lost").otherwise("vip").alias("after"),
+        F.when(once, F.date_add("last_date", rules.new_days + 1)).when(cheap, F.date_add("last_date", rules.lost_days))
+        .otherwise(F.date_add("first_date", slow)).alias("turns"),
+    )
+
+
+def snapshot_states(per_bucket: DataFrame, as_of_dates: list[str], rules: LifecycleRules = LifecycleRules()) -> DataFrame:
+    """Segment, and revenue to date, of every buyer at every snapshot from one row per (user, ``bucket``), as in ``running_states``."""
     valid = F.filter(
-        snaps,
+        _snapshot_array(as_of_dates),
         lambda d: (d >= F.col("bucket")) & (F.col("next_bucket").isNull() | (d < F.col("next_bucket"))),
     )
-    snap = state.select("*", F.explode(valid).alias("as_of"))
-    days = F.datediff("as_of", "last_date")
-    cadence = F.round(ratio(F.datediff("as_of", "first_date"), F.col("n")) - 1, 0)
-    dear = F.col("p") > F.lit(rules.vip_price)
-    category = (
-        F.when((F.col("n") == 1) & (days <= rules.new_days), "new")
-        .when(F.col("n") == 1, "lost")
-        .when(~dear & (days >= rules.lost_days), "lost")
-        .when(~dear, "regular")
-        .when(cadence <= rules.supervip_cadence, "supervip")
-        .otherwise("vip")
-    )
+    snap = running_states(per_bucket, rules).select("*", F.explode(valid).alias("as_of"))
+    category = F.when(F.col("as_of") < F.col("turns"), F.col("before")).otherwise(F.col("after"))
     return snap.select("as_of", F.col("user_id").cast("bigint"), category.alias("category"), "revenue")
 
 

@@ -18,12 +18,15 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 POINTER = "_CURRENT"
 # Schema of a committed version, kept beside its data files. Reading with it
 # spares the job Spark otherwise runs to infer the schema from Parquet footers.
 SCHEMA_FILE = "_schema.json"
+# What is known of a table that grows by parts: its columns, its buckets and the parts written to the end.
+PARTS_FILE = "_PARTS"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -214,6 +217,43 @@ class TableStore:
             self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY ({column}) INTO {buckets} BUCKETS LOCATION '{target}'")
         return self.spark.table(table)
 
+    def _parts_of(self, name: str) -> dict:
+        return json.loads(self.read_text(self.path(name, PARTS_FILE)) or '{"parts": []}')
+
+    def _parts_table(self, name: str, about: dict) -> str:
+        target = self.path(name, "parts")
+        table = f"{name}_{hashlib.sha256(target.encode()).hexdigest()[:16]}"
+        if not self.spark.catalog.tableExists(table):
+            self.spark.sql(f"CREATE TABLE {table} ({about['columns']}, part string) USING parquet PARTITIONED BY (part) "
+                           f"CLUSTERED BY ({about['column']}) INTO {about['buckets']} BUCKETS LOCATION '{target}'")
+            if about["parts"]:
+                self.spark.catalog.recoverPartitions(table)
+        return table
+
+    def parts(self, name: str) -> list[str]:
+        """The parts of a table that grows by ``add_part``, oldest first."""
+        return self._parts_of(name)["parts"]
+
+    def add_part(self, df: DataFrame, name: str, part: str, column: str, buckets: int) -> None:
+        """Add ``df`` to table ``name``, whose rows lie in buckets by ``column``, without writing its earlier rows again.
+
+        The first part sets the number of buckets. Rows should come dealt by ``column`` over as many partitions. A part counts once it is recorded; what a stopped job left is never read.
+        """
+        about = self._parts_of(name)
+        if not about["parts"]:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+            about |= {"columns": columns, "column": column, "buckets": buckets}
+        part = f"{part}-{uuid.uuid4().hex[:8]}"
+        df.withColumn("part", F.lit(part)).write.insertInto(self._parts_table(name, about))
+        about["parts"].append(part)
+        self.write_text_atomic(self.path(name, PARTS_FILE), json.dumps(about))
+
+    def read_parts(self, name: str, parts: list[str] | None = None) -> DataFrame:
+        """The rows of some or all parts. Spark knows their buckets, so grouping and joins by that column need no shuffle."""
+        about = self._parts_of(name)
+        rows = self.spark.table(self._parts_table(name, about))
+        return rows.where(F.col("part").isin(about["parts"] if parts is None else parts)).drop("part")
+
     def export_csv(self, df: DataFrame, name: str, one_file: bool = True) -> str:
         """Export a report as CSV with a header, for a spreadsheet.
 

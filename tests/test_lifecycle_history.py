@@ -60,3 +60,12 @@ def test_time_passes_without_orders(spark, orders, expected, scratch):
     assert max(r.last_as_of for r in history.read().collect()).isoformat() == "2016-11-30"
     history.deliver(orders.limit(0), "2017-03-31")
     assert {tuple(r) for r in history.read().collect()} == expected
+
+
+def test_a_delivery_writes_only_the_history_of_its_buyers(spark, orders, expected, scratch):
+    history = LifecycleHistory(spark, f"h{uuid.uuid4().hex}", DATES, TableStore(spark, scratch))
+    buyer = orders.agg(F.max("user_id")).first()[0]
+    history.deliver(orders.where(F.col("user_id") != buyer), "2017-03-31")
+    history.deliver(orders.where(F.col("user_id") == buyer), "2017-03-31")
+    assert {r.user_id for r in history.store.read(history.history).collect()} == {buyer}
+    assert {tuple(r) for r in history.read().collect()} == expected
