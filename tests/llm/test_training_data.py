@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -188,6 +189,45 @@ def test_encoder_classes_settled_characters_as_the_tokenizer_does():
     assert np.concatenate(encoder.encode(words[:9] + [" ".join(words)])).tolist() == [i for x in encoder.tokenizer.encode_batch(words[:9] + [" ".join(words)], add_special_tokens=False) for i in x.ids]
 
 
+def test_encoder_looks_up_a_word_once_for_many_texts():
+    class Counted(defaultdict):
+        lookups = 0
+
+        def __getitem__(self, key):
+            Counted.lookups += 1
+            return super().__getitem__(key)
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = byte_bpe.WordEncoder(f.read())
+    encoder.runs = Counted(encoder.runs.default_factory)
+    texts = ["the river, the stone and the cloud " * 20] * 50
+    assert [x.tolist() for x in encoder.encode(texts)] == [x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert 0 < Counted.lookups < 20
+
+
+def test_encoder_keeps_neighbouring_texts_apart():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = byte_bpe.WordEncoder(f.read())
+    texts = ["", "a  ", "b", " ", " ", "  c", None, "d'", "s e\n", "\n f", " 日本 g", "", "<|endoftext|> h", "\u00a0", "i \u3000j", None]
+    expected = [encoder.tokenizer.encode(x or "", add_special_tokens=False).ids for x in texts]
+    assert [x.tolist() for x in encoder.encode(texts)] == expected
+    assert [x.tolist() for x in encoder.encode(texts[3:7])] == expected[3:7] and encoder.encode([]) == []
+
+
+@pytest.mark.parametrize("slot_bits", [18, 2])
+def test_no_frequent_pair_is_left(monkeypatch, slot_bits):
+    monkeypatch.setattr(token_files, "_SLOT_BITS", slot_bits)
+    ids = np.r_[np.random.default_rng(1).integers(0, 12, 3000), np.full(500, 7), 5].astype("<u4")
+    ends = np.r_[np.arange(50, 3000, 50), len(ids) - 1, len(ids)]
+    rules, symbols, upto = token_files.compress(ids, ends, 12)
+    last = np.isin(np.arange(1, len(symbols) + 1), upto)
+    pairs = np.stack([symbols[:-1], symbols[1:]], 1)[~last[:-1]]
+    assert np.unique(pairs, axis=0, return_counts=True)[1].max() < token_files.LEAST
+    lengths = token_files.rule_lengths(rules, 12)
+    assert token_files.expand_all(symbols, rules, lengths, 12).tolist() == token_files.expand(symbols, rules, 12).tolist() == ids.tolist()
+    assert len(token_files.expand_all(symbols[: upto[-3]], rules, lengths, 12)) == ends[-3]
+
+
 def test_cells_grow_with_the_vectors():
     assert [embedding_dedup.n_cells(n) for n in (0, 5000, 4096 * 4096, 10**9)] == [1, 2, 4096, 31622]
 
